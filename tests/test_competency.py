@@ -4,7 +4,7 @@ import pytest
 
 from campusflow.operators import division
 from campusflow.plans import competency as cp
-from conftest import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
+from helpers import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
 
 CASES = [
     (cp.employee_competencies_job, cp.EMPLOYEE_COMPETENCIES_SQL),

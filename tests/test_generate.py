@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from campusflow.plans import generate as gen
 from campusflow.sources.tables import read_table
-from conftest import data_dir, rows_of_spark
+from helpers import data_dir, rows_of_spark
 
 
 @pytest.fixture(scope="module")

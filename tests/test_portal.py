@@ -3,7 +3,7 @@
 import pytest
 
 from campusflow.plans import loading, portal
-from conftest import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
+from helpers import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
 
 CASES = [
     (loading.load_user_logs_job, loading.LOAD_USER_LOGS_SQL),

@@ -3,7 +3,7 @@
 import pytest
 
 from campusflow.plans import quality
-from conftest import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
+from helpers import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
 
 CASES = [
     (quality.dq_duplicates_job, quality.DQ_DUPLICATES_SQL),
