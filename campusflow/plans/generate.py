@@ -19,6 +19,7 @@ from campusflow.functions import vocab
 from campusflow.functions.draws import (
     choice, date_between, digits, draw, uniform_int, weighted,
 )
+from campusflow.operators.numbering import start_offsets
 from campusflow.operators.quality import dq_duplicates, dq_orphans, require_empty
 from campusflow.sources.catalog import write_csv
 from campusflow.sources.tables import read_table
@@ -141,10 +142,9 @@ def gen_salary_history(employees: DataFrame, seed: int = DEFAULT_SEED,
     Each employee draws k changes (chances 0.2/0.3/0.3/0.1/0.1 for 0..4).
     k = 0 gives one row (hire date, current salary); otherwise k+1 rows whose
     last salary is the current one. ``history_id`` numbers all rows 1..total
-    by employee then date without gaps: row counts are summed per block of
-    employee ids, block offsets come from a running sum over the (few)
-    blocks, and rows are numbered inside their block, so no step gathers all
-    rows into one task.
+    by employee then date without gaps; the numbering works block by block of
+    employee ids (see :func:`campusflow.operators.numbering.start_offsets`),
+    so no step gathers all rows into one task.
     """
     eid = F.col("employee_id")
     k = weighted(seed, "changes", [eid], CHANGE_COUNTS, CHANGE_WEIGHTS).cast("int")
@@ -162,17 +162,8 @@ def gen_salary_history(employees: DataFrame, seed: int = DEFAULT_SEED,
         F.when(F.col("k") == 0, F.array(F.col("salary")))
         .otherwise(F.concat(F.array_sort(raises), F.array(F.col("salary"))))
         .alias("salaries"))
-    per = per.withColumn("__rows", F.size("dates")).withColumn(
-        "__block", F.floor(F.col("employee_id") / HISTORY_BLOCK))
-    blocks = per.groupBy("__block").agg(F.sum("__rows").alias("__block_rows"))
-    offsets = blocks.select(
-        "__block",
-        (F.sum("__block_rows").over(Window.orderBy("__block")) - F.col("__block_rows"))
-        .alias("__offset"))
-    in_block = Window.partitionBy("__block").orderBy("employee_id")
-    numbered = (per.join(F.broadcast(offsets), "__block")
-                .withColumn("__start", F.col("__offset")
-                            + F.sum("__rows").over(in_block) - F.col("__rows")))
+    per = per.withColumn("__rows", F.size("dates"))
+    numbered = start_offsets(per, "employee_id", "__rows", HISTORY_BLOCK)
     return (numbered.select("employee_id", "__start",
                             F.posexplode(F.arrays_zip("dates", "salaries")).alias("pos", "z"))
             .select((F.col("__start") + F.col("pos") + 1).cast("bigint").alias("history_id"),

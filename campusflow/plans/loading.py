@@ -299,3 +299,9 @@ FROM closes WHERE loaded_at > close_at GROUP BY num_week
 """
 
 LOAD_DEPARTMENTS_SQL = "SELECT id, name FROM departments"
+
+
+def read_portal_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """The raw activity log as the portal holds it (from the folder when no database is given)."""
+    from campusflow.sources.tables import read_portal_table
+    return read_portal_table(spark, "user_logs", root=root)

@@ -151,3 +151,18 @@ def read_jdbc_table(spark: SparkSession, table: str, host: str, port: int, datab
                   .option("upperBound", upper_bound)
                   .option("numPartitions", num_partitions))
     return reader.load()
+
+
+def read_portal_table(spark: SparkSession, table: str, *, root: str | None = None,
+                      jdbc: dict | None = None) -> DataFrame:
+    """Read a portal or mart table from the database (``jdbc`` options) or a Parquet folder.
+
+    ``jdbc`` holds the :func:`read_jdbc_table` keyword arguments (host, port,
+    database, user, password, partition column and bounds); without it the
+    table is read from ``root`` with its declared schema.
+    """
+    if jdbc is not None:
+        return read_jdbc_table(spark, table, **jdbc)
+    if root is None:
+        raise ValueError("give either jdbc options or a root folder")
+    return read_table(spark, root, table)
