@@ -49,36 +49,54 @@ def blank_to_null(c: str | Column) -> Column:
 
 
 def department_text(c: str | Column) -> Column:
-    """Department id text with every '"' removed and blanks trimmed; '' becomes NULL."""
-    return blank_to_null(F.trim(F.regexp_replace(_col(c), '"', "")))
+    """Department id text with every '"' removed and spaces trimmed ('' stays '')."""
+    return F.trim(F.replace(_col(c), F.lit('"'), F.lit("")))
+
+
+def parse_int_text(text: str | Column) -> Column:
+    """Normalised text -> int; NULL unless it is a whole number that fits an int.
+
+    Blank text never matches the pattern, so it needs no separate test.
+    """
+    text = _col(text)
+    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
 
 
 def clean_int(c: str | Column) -> Column:
     """Quoted integer text -> int; NULL when empty or not a whole number in range."""
-    text = department_text(c)
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
+    return parse_int_text(department_text(c))
+
+
+def present_but_unparsed(text: str | Column, parsed: str | Column) -> Column:
+    """True where normalised text is non-blank but did not parse (never NULL)."""
+    text, parsed = _col(text), _col(parsed)
+    return F.coalesce(text != "", F.lit(False)) & parsed.isNull()
 
 
 def is_bad_int(c: str | Column) -> Column:
     """True where the text is present but is not a whole number that fits an int."""
-    return department_text(c).isNotNull() & clean_int(c).isNull()
+    return present_but_unparsed(department_text(c), clean_int(c))
 
 
 def average_text(c: str | Column) -> Column:
-    """Average text trimmed with the decimal comma turned into a point; '' -> NULL."""
-    return F.replace(blank_to_null(F.trim(_col(c))), F.lit(","), F.lit("."))
+    """Average text trimmed with the decimal comma turned into a point ('' stays '')."""
+    return F.replace(F.trim(_col(c)), F.lit(","), F.lit("."))
+
+
+def parse_decimal_text(text: str | Column) -> Column:
+    """Normalised decimal text -> float; NULL when blank or not a number."""
+    text = _col(text)
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("float"))
 
 
 def decimal_comma_float(c: str | Column) -> Column:
     """Decimal-comma text -> float; NULL when empty or not a number."""
-    text = average_text(c)
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("float"))
+    return parse_decimal_text(average_text(c))
 
 
 def is_bad_decimal(c: str | Column) -> Column:
     """True where the text is present but not a decimal number."""
-    text = average_text(c)
-    return text.isNotNull() & ~text.rlike(DECIMAL_TEXT)
+    return present_but_unparsed(average_text(c), decimal_comma_float(c))
 
 
 def fix_decimal_comma(c: str | Column) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.functions.cleaning import (
-    AVERAGE_COLUMNS, clean_int, decimal_comma_float, is_bad_decimal, is_bad_int,
+    AVERAGE_COLUMNS, average_text, decimal_comma_float, department_text, parse_decimal_text,
+    parse_int_text, present_but_unparsed,
 )
 from campusflow.operators.joins import bounded_broadcast
 from campusflow.sources.tables import read_table
@@ -44,29 +45,44 @@ def classify_logs(raw: DataFrame, departments: DataFrame) -> DataFrame:
     number), ``bad_average`` (an average text not a number), ``unknown_depart``
     (a number missing from the department list). The department ids are a
     size-checked broadcast, so the check is a map-side hash lookup.
+
+    Each text column is normalised once and parsed once, in two stacked
+    projections, and the reason refers only to their results: written as one
+    nested expression, the optimizer would inline the normalising steps into
+    every branch of the reason and of the filters above it.
     """
     ids = departments.select(F.col("id").alias("__dep_id")).distinct()
-    dep_id = clean_int("depart")
+    texts = raw.select(
+        *raw.columns, department_text("depart").alias("__dep_text"),
+        *[average_text(c).alias(f"__t_{c}") for c in AVERAGE_COLUMNS])
+    parsed = texts.select(
+        *raw.columns, "__dep_text", *[f"__t_{c}" for c in AVERAGE_COLUMNS],
+        parse_int_text("__dep_text").alias("__depart_int"),
+        *[parse_decimal_text(f"__t_{c}").alias(f"__f_{c}") for c in AVERAGE_COLUMNS])
+    joined = parsed.join(bounded_broadcast(ids), F.col("__depart_int") == F.col("__dep_id"),
+                         "left")
     bad_avg = None
     for c in AVERAGE_COLUMNS:
-        bad_avg = is_bad_decimal(c) if bad_avg is None else (bad_avg | is_bad_decimal(c))
-    with_id = raw.withColumn("__depart_int", dep_id)
-    joined = with_id.join(bounded_broadcast(ids), F.col("__depart_int") == F.col("__dep_id"),
-                          "left")
-    reason = (F.when(is_bad_int("depart"), F.lit(BAD_DEPART))
+        bad = present_but_unparsed(f"__t_{c}", f"__f_{c}")
+        bad_avg = bad if bad_avg is None else (bad_avg | bad)
+    reason = (F.when(present_but_unparsed("__dep_text", "__depart_int"), F.lit(BAD_DEPART))
               .when(bad_avg, F.lit(BAD_AVERAGE))
               .when(F.col("__depart_int").isNotNull() & F.col("__dep_id").isNull(),
                     F.lit(UNKNOWN_DEPART)))
-    return joined.withColumn("reason", reason).drop("__dep_id")
+    return joined.select(*raw.columns, "__depart_int",
+                         *[f"__f_{c}" for c in AVERAGE_COLUMNS], reason.alias("reason"))
 
 
 def _cleaned_projection(classified: DataFrame) -> DataFrame:
+    """The cleaned log columns; parsed averages are reused where already present."""
+    present = set(classified.columns)
     cols = []
     for c in CLEAN_LOG_COLUMNS:
         if c == "depart":
             cols.append(F.col("__depart_int").alias("depart"))
         elif c in AVERAGE_COLUMNS:
-            cols.append(decimal_comma_float(c).alias(c))
+            parsed = f"__f_{c}"
+            cols.append((F.col(parsed) if parsed in present else decimal_comma_float(c)).alias(c))
         else:
             cols.append(F.col(c))
     return classified.select(*cols)
