@@ -215,6 +215,35 @@ def repeated_log_rows_job(spark: SparkSession, root: str) -> DataFrame:
     return repeated_log_rows(read_table(spark, root, "user_logs"))
 
 
+def load_audit(raw: DataFrame, departments: DataFrame) -> DataFrame:
+    """Per week: lines read, kept, rejected per reason, and repeated lines.
+
+    ``repeated_lines`` counts the lines beyond the first for their (course,
+    student, week) key, exact copies and re-deliveries alike. Two aggregation
+    levels: lines collapse to their key first (map-side partial counts, so a
+    key holding a large share of the log is reduced before the shuffle), then
+    the per-key counts add up per week.
+    """
+    reason = F.col("reason")
+    per_key = classify_logs(raw, departments).groupBy("courseid", "userid", "num_week").agg(
+        F.count("*").alias("__lines"),
+        F.count_if(reason.isNull()).alias("__kept"),
+        F.count_if(reason == BAD_DEPART).alias("__bad_depart"),
+        F.count_if(reason == BAD_AVERAGE).alias("__bad_average"),
+        F.count_if(reason == UNKNOWN_DEPART).alias("__unknown_depart"))
+    return per_key.groupBy("num_week").agg(
+        F.sum("__lines").alias("lines"),
+        F.sum("__kept").alias("kept"),
+        F.sum("__bad_depart").alias(BAD_DEPART),
+        F.sum("__bad_average").alias(BAD_AVERAGE),
+        F.sum("__unknown_depart").alias(UNKNOWN_DEPART),
+        F.sum(F.col("__lines") - 1).alias("repeated_lines"))
+
+
+def load_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    return load_audit(read_table(spark, root, "user_logs"), read_table(spark, root, "departments"))
+
+
 def week_close(num_week: str = "num_week") -> Column:
     """00:00 UTC of the Tuesday after ISO week ``num_week``.
 
@@ -314,6 +343,20 @@ SELECT num_week, COUNT(*) AS late_rows,
 FROM closes WHERE loaded_at > close_at GROUP BY num_week
 """
 
+LOAD_AUDIT_SQL = KEPT_LOGS_SQL + """
+, per_key AS (
+  SELECT num_week, COUNT(*) AS n,
+    COUNT(*) FILTER (WHERE reason IS NULL) AS k,
+    COUNT(*) FILTER (WHERE reason = 'bad_depart') AS bd,
+    COUNT(*) FILTER (WHERE reason = 'bad_average') AS ba,
+    COUNT(*) FILTER (WHERE reason = 'unknown_depart') AS ud
+  FROM classified GROUP BY courseid, userid, num_week
+)
+SELECT num_week, SUM(n) AS lines, SUM(k) AS kept, SUM(bd) AS bad_depart,
+  SUM(ba) AS bad_average, SUM(ud) AS unknown_depart, SUM(n - 1) AS repeated_lines
+FROM per_key GROUP BY num_week
+"""
+
 LOAD_DEPARTMENTS_SQL = "SELECT id, name FROM departments"
 
 
