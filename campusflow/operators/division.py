@@ -100,26 +100,51 @@ def _contains_all_by_join(have, requires, subjects, targets, who, target, elemen
 
 def missing_elements(have: DataFrame, requires: DataFrame, subjects: DataFrame,
                      targets: DataFrame, who: str, target: str, element: str,
-                     bound: int = DEFAULT_REQUIREMENT_BOUND) -> DataFrame:
+                     bound: int = DEFAULT_REQUIREMENT_BOUND,
+                     salts: int = DEFAULT_SALTS) -> DataFrame:
     """(who, target, element) for every required element the subject lacks.
 
     The result has one row per (subject, unmet requirement edge), so its size
     is that of the answer itself. With requirement lists within ``bound`` it
-    is produced map-side from each subject's held array; beyond it the
-    requirement edges are paired with every subject and the held edges are
-    removed with an anti join.
+    is produced map-side from each subject's held array. Beyond it the
+    requirement edges are split into chunks of at most ``bound`` edges, each
+    packed into one row, and every subject's held array meets every chunk
+    through an equi-join on (chunk, salt): a chunk row is copied to ``salts``
+    buckets and each subject goes to one of them, so no task receives all
+    subjects and no row holds more than ``bound`` edges.
     """
     if row_count_bounded(requires.select(target, element), bound):
         have_sets = element_sets(have, subjects, who, element)
         req_lists = requirement_lists(requires, targets, target, element)
-        gaps = F.transform("__reqs", lambda r: F.struct(
-            r["t"].alias("t"), F.array_except(r["need"], F.col("__have")).alias("miss")))
-        return (_with_requirements(have_sets, req_lists, target)
-                .select(who, F.explode(gaps).alias("__g"))
-                .select(who, F.col("__g.t").alias(target),
-                        F.explode("__g.miss").alias(element)))
+        return _explode_gaps(_with_requirements(have_sets, req_lists, target), who, target,
+                             element)
+    return _missing_by_chunks(have, requires, subjects, targets, who, target, element,
+                              bound, salts)
+
+
+def _explode_gaps(with_reqs: DataFrame, who: str, target: str, element: str) -> DataFrame:
+    gaps = F.transform("__reqs", lambda r: F.struct(
+        r["t"].alias("t"), F.array_except(r["need"], F.col("__have")).alias("miss")))
+    return (with_reqs.select(who, F.explode(gaps).alias("__g"))
+            .select(who, F.col("__g.t").alias(target), F.explode("__g.miss").alias(element)))
+
+
+def _missing_by_chunks(have, requires, subjects, targets, who, target, element, bound, salts):
     req = (requires.filter(F.col(element).isNotNull()).select(target, element).distinct()
            .join(targets.select(target).distinct(), target, "left_semi"))
-    pairs = subjects.select(who).distinct().crossJoin(req)
-    held = have.filter(F.col(element).isNotNull()).select(who, element).distinct()
-    return pairs.join(held, [who, element], "left_anti").select(who, target, element)
+    chunks = -(-req.count() // max(bound, 1))
+    if chunks == 0:
+        return req.select(F.lit(None).cast(subjects.schema[who].dataType).alias(who),
+                          target, element)
+    # A target's edges may land in several chunks; the set difference of each
+    # piece against the held set, taken together, is the whole difference.
+    packed = (req.withColumn("__chunk",
+                             F.pmod(F.xxhash64(target, element), F.lit(chunks)).cast("int"))
+              .groupBy("__chunk", target).agg(F.array_sort(F.collect_set(element)).alias("__need"))
+              .groupBy("__chunk").agg(F.collect_list(F.struct(
+                  F.col(target).alias("t"), F.col("__need").alias("need"))).alias("__reqs"))
+              .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
+    have_sets = (element_sets(have, subjects, who, element)
+                 .withColumn("__salt", F.pmod(F.xxhash64(who), F.lit(salts)).cast("int"))
+                 .withColumn("__chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))))
+    return _explode_gaps(have_sets.join(packed, ["__chunk", "__salt"]), who, target, element)

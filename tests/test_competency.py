@@ -35,12 +35,13 @@ def test_matches_reference_sql(spark, folder, job, sql):
     assert_same_rows(rows_of_spark(job(spark, root)), rows_of_sql(duck(root), sql))
 
 
+@pytest.mark.parametrize("bound", [0, 5])
 @pytest.mark.parametrize("job,sql", [CASES[0], CASES[1], CASES[3]],
                          ids=["competencies", "positions", "gaps"])
-def test_join_form_matches_array_form(spark, monkeypatch, job, sql):
-    """Force the unbounded (salted join) form of the division and compare."""
-    monkeypatch.setattr(division, "DEFAULT_REQUIREMENT_BOUND", 0)
-    monkeypatch.setattr(division.contains_all, "__defaults__", (0, 8))
-    monkeypatch.setattr(division.missing_elements, "__defaults__", (0,))
+def test_join_form_matches_array_form(spark, monkeypatch, job, sql, bound):
+    """Force the unbounded (salted join, chunked lists) form of the division and compare."""
+    monkeypatch.setattr(division, "DEFAULT_REQUIREMENT_BOUND", bound)
+    monkeypatch.setattr(division.contains_all, "__defaults__", (bound, 8))
+    monkeypatch.setattr(division.missing_elements, "__defaults__", (bound, 8))
     root = data_dir("odd")
     assert_same_rows(rows_of_spark(job(spark, root)), rows_of_sql(duck(root), sql))
