@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,16 +12,37 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Offsets that turn a 32-bit integer into a non-negative number, and the
+# widths of the parts packed into one ranking key by arg_max_nulls_first.
+_INT_OFFSET = 2 ** 31
+_VALUE_PART = 2 ** 33
+_BY_PART = 2 ** 32
+
+
+def _dec(v: int) -> Column:
+    return F.lit(decimal.Decimal(v)).cast("decimal(38,0)")
+
+
 def arg_max_nulls_first(value: str | Column, by: str | Column) -> Column:
     """Value of the row with the largest ``by``; a NULL ``by`` ranks above all.
 
-    Ties go to the smallest ``value``. Expressed as ``max(struct(...))`` so it
-    merges map-side like any other aggregate instead of sorting each group.
+    Both columns are 32-bit integers. Ties go to the smallest ``value``, and a
+    NULL ``value`` loses every tie. The ranking (``by`` NULL, then ``by``,
+    then the negated ``value``) is packed into one ``decimal(38,0)`` key whose
+    order is the ranking's order, so the aggregate is a plain MAX over a
+    fixed-width buffer: it runs in hash aggregation, partial map-side, with no
+    sort of the group's rows. The value is decoded from the key's low part.
     """
     value, by = _col(value), _col(by)
-    best = F.max(F.struct(by.isNull().alias("n"), by.alias("b"), (-value).alias("v"),
-                          value.alias("x")))
-    return best.getField("x")
+    value_part = F.when(value.isNull(), F.lit(0)).otherwise(
+        F.lit(_INT_OFFSET).cast("bigint") - value.cast("bigint"))
+    by_part = F.coalesce(by.cast("bigint"), F.lit(0).cast("bigint")) + F.lit(_INT_OFFSET)
+    null_part = by.isNull().cast("int")
+    key = (null_part.cast("decimal(38,0)") * _dec(_BY_PART * _VALUE_PART)
+           + by_part.cast("decimal(38,0)") * _dec(_VALUE_PART)
+           + value_part.cast("decimal(38,0)"))
+    low = F.pmod(F.max(key), _dec(_VALUE_PART)).cast("bigint")
+    return F.when(low > 0, (F.lit(_INT_OFFSET).cast("bigint") - low).cast("int"))
 
 
 def exact_mean(c: str | Column, scale: int = 2) -> Column:
