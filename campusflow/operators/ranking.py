@@ -24,3 +24,18 @@ def top_n(df: DataFrame, by: str, n: int = 1, tiebreak: Sequence[str] = (),
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
     """Any ``n`` rows for a look."""
     return df.limit(n)
+
+
+def text_extreme_by_key(df: DataFrame, key: str, text: str, alias: str | None = None,
+                        largest: bool = False) -> DataFrame:
+    """(key, text): the smallest (or with ``largest`` the largest) non-NULL text per key.
+
+    MIN and MAX over text keep a variable-width buffer, which Spark aggregates
+    by sorting. The rows are first reduced to distinct (key, text) pairs, a
+    hash aggregation with both as grouping keys and partial map-side, so the
+    sort-based step only sees the few spellings each key carries, not every
+    row. Keys whose texts are all NULL get NULL.
+    """
+    pick = F.max(text) if largest else F.min(text)
+    return (df.select(key, text).distinct()
+            .groupBy(key).agg(pick.alias(alias or text)))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from campusflow.operators.division import contains_all, missing_elements
 from campusflow.operators.joins import bounded_broadcast, keep_known, unknown_ends
+from campusflow.operators.ranking import text_extreme_by_key
 from campusflow.sources.tables import read_table
 
 NO_KNOWLEDGE = "нет"
@@ -265,7 +266,7 @@ def specialist_profile(g: CompetencyGraph) -> DataFrame:
     def ids(df: DataFrame, col: str, alias: str) -> DataFrame:
         return df.groupBy("employee_id").agg(F.array_sort(F.collect_set(col)).alias(alias))
 
-    names = g.staff_knowledge.groupBy("employee_id").agg(F.min("full_name").alias("full_name"))
+    names = text_extreme_by_key(g.staff_knowledge, "employee_id", "full_name")
     out = (names.join(ids(g.held_knowledge(), "knowledge_id", "knowledge_ids"), "employee_id",
                       "left")
            .join(ids(comps, "competency_id", "competency_ids"), "employee_id", "left")
@@ -289,8 +290,7 @@ def ontology_nodes(g: CompetencyGraph) -> DataFrame:
         return df.select(F.lit(cls).alias("node_class"), F.col(id_col).alias("node_id"),
                          F.col(label_col).alias("label"))
 
-    specialists = g.staff_knowledge.groupBy("employee_id").agg(
-        F.min("full_name").alias("full_name"))
+    specialists = text_extreme_by_key(g.staff_knowledge, "employee_id", "full_name")
     return (nodes(g.knowledge, "knowledge", "knowledge_id", "knowledge_name")
             .unionByName(nodes(g.competencies, "competency", "competency_id", "competency_name"))
             .unionByName(nodes(g.positions, "position", "position_id", "position_name"))
