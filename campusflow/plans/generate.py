@@ -21,6 +21,7 @@ from campusflow.functions.draws import (
 )
 from campusflow.operators.numbering import start_offsets
 from campusflow.operators.quality import dq_duplicates, dq_orphans, require_empty
+from campusflow.operators.ranking import text_extreme_by_key
 from campusflow.sources.catalog import write_csv
 from campusflow.sources.tables import read_table
 
@@ -47,18 +48,20 @@ def _pick_names(names: DataFrame, n: int, seed: int, column: str, id_col: str) -
     return ranked.select(F.row_number().over(w).cast("bigint").alias(id_col), "word")
 
 
+def _words(df: DataFrame, column: str) -> DataFrame:
+    """(name_key, word): trimmed non-blank names keyed case-blind, smallest spelling kept."""
+    trimmed = F.trim(F.col(column))
+    named = (df.filter(F.col(column).isNotNull() & (trimmed != ""))
+             .select(F.lower(trimmed).alias("name_key"), trimmed.alias("word")))
+    return text_extreme_by_key(named, "name_key", "word")
+
+
 def _department_words(departments: DataFrame) -> DataFrame:
-    trimmed = F.trim(F.col("name"))
-    return (departments.filter(F.col("name").isNotNull() & (trimmed != ""))
-            .groupBy(F.lower(trimmed).alias("name_key"))
-            .agg(F.min(trimmed).alias("word")))
+    return _words(departments, "name")
 
 
 def _position_words(positions: DataFrame) -> DataFrame:
-    trimmed = F.trim(F.col("position_name"))
-    return (positions.filter(F.col("position_name").isNotNull() & (trimmed != ""))
-            .groupBy(F.lower(trimmed).alias("name_key"))
-            .agg(F.min(trimmed).alias("word")))
+    return _words(positions, "position_name")
 
 
 def _pools(departments: DataFrame, positions: DataFrame) -> tuple[DataFrame, DataFrame]:
