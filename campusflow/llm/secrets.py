@@ -92,14 +92,15 @@ def train(samples: DataFrame) -> np.ndarray:
     return shares[1] - shares[0]
 
 
-def labelled_strings(docs: DataFrame, text: str = "text", documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+def labelled_strings(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                     documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Training samples (sample, is_random): words of about ``documents`` texts, and random strings.
 
-    Words with a digit are left out, as they may be secrets. Pairs of words are
+    Texts are chosen by their keys, so copies of one text don't crowd the sample. Words with a digit are left out, as they may be secrets. Pairs of words are
     joined the way identifiers are, some with a number at the end.
     """
     share = min(1.0, documents / max(docs.count(), 1))
-    chosen = docs.where(F.pmod(F.xxhash64(F.col(text)), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = docs.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) < int(share * 1_000_000))
     words = chosen.select(F.explode(F.regexp_extract_all(text, F.lit(r"[A-Za-z]{3,} [A-Za-z]{3,}"), 0)).alias("w"))
     number = F.pmod(F.xxhash64("w"), F.lit(2100)).cast("string")
     joined = F.regexp_replace("w", " ", "_")
