@@ -153,13 +153,13 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     chosen = known.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def of_batch(texts: list[bytes]) -> dict[str, object]:
-        return {"features": [document_features(t)[0].astype(np.float32).ravel().tolist() for t in texts]}
+        return {"features": [document_features(t)[0].astype(np.float32).tobytes() for t in texts]}
 
     rows = docs.select(key, text).join(chosen, key).select(F.struct(key, "label").alias("id"), text)
-    found = map_texts(rows, "id", text, "features array<float>", of_batch).select("id.*", "features").toPandas()
+    found = map_texts(rows, "id", text, "features binary", of_batch).select("id.*", "features").toPandas()
     sequences = []
     for features, known_label in found.sort_values([key, "label"])[["features", "label"]].itertuples(index=False):
-        lines = np.asarray(features).reshape(-1, 3 * LINE_FEATURES)
+        lines = np.frombuffer(features, np.float32).reshape(-1, 3 * LINE_FEATURES)
         sequences += [(lines[i:i + TRAINING_LINES], int(known_label), len(lines)) for i in range(0, len(lines), TRAINING_LINES)]
     return fit(sequences)
 

@@ -55,38 +55,48 @@ def build_tree(points: np.ndarray, rows: np.ndarray | None = None, leaf_rows: in
 
 
 class Search:
-    """The best rows found so far for a block of queries."""
+    """The best rows found so far for a block of queries.
+
+    What is held is one number per row: the squared distance in small steps, then
+    the row. So of equally near rows the first ones stay.
+    """
+
+    EMPTY = np.iinfo(np.int64).max
 
     def __init__(self, points: np.ndarray, queries: np.ndarray, keep: int, factor: float) -> None:
         self.points, self.queries, self.factor = points, queries, factor
-        self.distances = np.full((len(queries), keep), np.inf)
-        self.rows = np.full((len(queries), keep), -1)
+        self.row_bits = len(points).bit_length()
+        longest = [np.sqrt((x ** 2).sum(axis=1).max(initial=0)) for x in (points, queries)]
+        self.step = max(sum(longest) ** 2, 1e-300) / 2 ** (61 - self.row_bits)
+        self.best = np.full((len(queries), keep), self.EMPTY)
+
+    def rows(self) -> list[np.ndarray]:
+        """The rows held for every query."""
+        return [held[held < self.EMPTY] & ((1 << self.row_bits) - 1) for held in self.best]
 
     def visit(self, node: Node, of: np.ndarray) -> None:
         """Search a node for the queries numbered ``of``, the nearer side first."""
         if not len(of):
             return
         if node.rows is not None:
-            found = self._distance(of, node.rows)
-            both = np.hstack([self.distances[of], found])
-            rows = np.hstack([self.rows[of], np.broadcast_to(node.rows, found.shape)])
-            best = np.argpartition(both, self.distances.shape[1] - 1, axis=1)[:, :self.distances.shape[1]]
-            self.distances[of] = np.take_along_axis(both, best, 1)
-            self.rows[of] = np.take_along_axis(rows, best, 1)
+            steps = (self._squares(of, node.rows) / self.step).astype(np.int64)
+            both = np.hstack([self.best[of], steps << self.row_bits | node.rows])
+            keep = self.best.shape[1]
+            self.best[of] = np.partition(both, keep - 1, axis=1)[:, :keep]
             return
-        away = self._distance(of, np.array([node.point]))[:, 0]
+        away = np.sqrt(self._squares(of, np.array([node.point]))[:, 0])
         least = [np.maximum(np.maximum(low - away, away - high), 0) for low, high in node.spans]
         outside = away > node.spans[0][1]
         for first in (0, 1):
             chosen = outside == bool(first)
             for side in (first, 1 - first):
-                worst = self.distances[of].max(axis=1)
-                self.visit(node.sides[side], of[chosen & (least[side] <= self.factor * worst)])
+                worst = self.best[of].max(axis=1)
+                reach = np.where(worst == self.EMPTY, np.inf, np.sqrt(((worst >> self.row_bits) + 1) * self.step))
+                self.visit(node.sides[side], of[chosen & (least[side] <= self.factor * reach + 1e-9 * away)])
 
-    def _distance(self, of: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    def _squares(self, of: np.ndarray, rows: np.ndarray) -> np.ndarray:
         q, x = self.queries[of], self.points[rows]
-        squares = (q ** 2).sum(axis=1)[:, None] + (x ** 2).sum(axis=1)[None, :] - 2 * (q @ x.T)
-        return np.sqrt(np.maximum(squares, 0))
+        return np.maximum((q ** 2).sum(axis=1)[:, None] + (x ** 2).sum(axis=1)[None, :] - 2 * (q @ x.T), 0)
 
 
 def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
@@ -97,9 +107,11 @@ def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries
     """
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
-    distinct, first, member = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
-    by_vector = np.argsort(member.ravel(), kind="stable")
-    ends = np.cumsum(np.bincount(member.ravel()))
+    _, first, member = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
+    by_id = np.argsort(first)  # the distinct vectors in the order of their smallest ids
+    distinct, member = vectors[first[by_id]], np.argsort(by_id)[member.ravel()]
+    by_vector = np.argsort(member, kind="stable")
+    ends = np.cumsum(np.bincount(member))
     members = [ids[by_vector[a:min(b, a + k + 1)]] for a, b in zip([0, *ends[:-1]], ends)]
 
     squares = (distinct ** 2).sum(axis=1)
@@ -107,8 +119,7 @@ def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries
     search = Search(points, np.column_stack([queries, np.zeros(len(queries))]), k + 1 + SPARE, factor)
     search.visit(build_tree(points), np.arange(len(queries)))
     found = []
-    for query, vector, rows in zip(query_ids.tolist(), queries, search.rows):
-        rows = rows[rows >= 0]
+    for query, vector, rows in zip(query_ids.tolist(), queries, search.rows()):
         # Summed row by row in one order, so equal vectors have equal products.
         products = (distinct[rows] * vector).sum(axis=1).tolist()
         ranked = sorted((-p, i) for p, r in zip(products, rows) for i in members[r].tolist() if i != query)
