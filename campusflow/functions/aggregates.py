@@ -45,6 +45,23 @@ def arg_max_nulls_first(value: str | Column, by: str | Column) -> Column:
     return F.when(low > 0, (F.lit(_INT_OFFSET).cast("bigint") - low).cast("int"))
 
 
+# Room for a time in microseconds beside a value in one key.
+_TIME_PART = 2 ** 53
+
+
+def max_since(value: str | Column, at: str | Column) -> Column:
+    """The earliest time at which a group's largest ``value`` was there.
+
+    The value is a 32-bit integer. Value and time are packed into one
+    fixed-width key, the earlier time ranking higher, as in
+    :func:`arg_max_nulls_first`. NULL when all values are.
+    """
+    early = _dec(_TIME_PART - 1) - F.unix_micros(_col(at)).cast("decimal(38,0)")
+    place = (_col(value).cast("bigint") + F.lit(_INT_OFFSET)).cast("decimal(38,0)")
+    low = F.pmod(F.max(place * _dec(_TIME_PART) + early), _dec(_TIME_PART)).cast("bigint")
+    return F.timestamp_micros(F.lit(_TIME_PART - 1) - low)
+
+
 def exact_mean(c: str | Column, scale: int = 2) -> Column:
     """Mean of an integer column in exact decimal arithmetic, rounded half up."""
     c = _col(c)

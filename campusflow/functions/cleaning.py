@@ -42,12 +42,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def blank_to_null(c: str | Column) -> Column:
-    """NULL for NULL or empty text, the text otherwise."""
-    c = _col(c)
-    return F.when(c != "", c)
-
-
 def department_text(c: str | Column) -> Column:
     """Department id text with every '"' removed and spaces trimmed ('' stays '')."""
     return F.trim(F.replace(_col(c), F.lit('"'), F.lit("")))
@@ -73,11 +67,6 @@ def present_but_unparsed(text: str | Column, parsed: str | Column) -> Column:
     return F.coalesce(text != "", F.lit(False)) & parsed.isNull()
 
 
-def is_bad_int(c: str | Column) -> Column:
-    """True where the text is present but is not a whole number that fits an int."""
-    return present_but_unparsed(department_text(c), clean_int(c))
-
-
 def average_text(c: str | Column) -> Column:
     """Average text trimmed with the decimal comma turned into a point ('' stays '')."""
     return F.replace(F.trim(_col(c)), F.lit(","), F.lit("."))
@@ -94,17 +83,6 @@ def decimal_comma_float(c: str | Column) -> Column:
     return parse_decimal_text(average_text(c))
 
 
-def is_bad_decimal(c: str | Column) -> Column:
-    """True where the text is present but not a decimal number."""
-    return present_but_unparsed(average_text(c), decimal_comma_float(c))
-
-
-def fix_decimal_comma(c: str | Column) -> Column:
-    """Replace the decimal comma by a point only (text stays text)."""
-    c = _col(c)
-    return F.when(c.contains(","), F.replace(c, F.lit(","), F.lit("."))).otherwise(c)
-
-
 def digits_only(c: str | Column) -> Column:
     """Guard: the text is one or more digits and nothing else."""
     return _col(c).rlike(DIGITS_ONLY)

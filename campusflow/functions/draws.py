@@ -31,9 +31,11 @@ def draw(seed: int, column: str, *ids) -> Column:
 
 
 def uniform_int(seed: int, column: str, ids: Sequence, lo, hi) -> Column:
-    """Uniform integer in [lo, hi] (bounds may be columns)."""
+    """Uniform integer in [lo, hi] (bounds may be columns). Ranges beyond one draw take two."""
     lo, hi = _col(lo), _col(hi)
-    return (lo + F.pmod(draw(seed, column, *ids), hi - lo + 1)).cast("bigint")
+    span, first = hi - lo + 1, draw(seed, column, *ids)
+    wide = first * (1 << 30) + F.shiftright(draw(seed, f"{column}#low", *ids), 2)
+    return (lo + F.pmod(F.when(span <= DRAW_RANGE, first).otherwise(wide), span)).cast("bigint")
 
 
 def uniform_fraction(seed: int, column: str, ids: Sequence) -> Column:
@@ -52,11 +54,6 @@ def choice(seed: int, column: str, ids: Sequence, values: Sequence) -> Column:
     return F.element_at(arr, (F.pmod(draw(seed, column, *ids), len(values)) + 1).cast("int"))
 
 
-def choice_from(seed: int, column: str, ids: Sequence, arr: Column, size: Column) -> Column:
-    """One element of array column ``arr`` of length ``size``, uniformly."""
-    return F.element_at(arr, (F.pmod(draw(seed, column, *ids), size) + 1).cast("int"))
-
-
 def weighted(seed: int, column: str, ids: Sequence, values: Sequence,
              weights: Sequence[float]) -> Column:
     """One of ``values`` with the given weights (cumulative thresholds on one draw)."""

@@ -1,24 +1,9 @@
 """Relational division: which subjects hold every element a target requires.
 
-``contains_all`` answers "subject s qualifies for target t iff every element
-t requires is held by s"; a target that requires nothing is open to every
-subject. ``missing_elements`` lists, per subject and target, the required
-elements the subject lacks.
-
-Two physical forms give the same rows:
-
-* Requirement lists within a checked bound (the usual case: requirement
-  graphs are small dimensions) are computed once as a scalar subquery and
-  attached to each subject's row; the subject's held elements are grouped
-  into one bounded array per subject; the test is then a map-side array
-  operation. The only shuffle groups the held edges by subject, so a hot
-  element held by most subjects costs nothing extra.
-* Beyond the bound the requirement edges are joined to the held edges on the
-  element and matches are counted per (subject, target). The join key is
-  salted: each held edge goes to one of ``salts`` buckets and each requirement
-  edge is copied to all of them, so an element held by a third of all
-  subjects is split over many tasks. Targets with no requirement are reached
-  through a marker element that every subject holds.
+The held elements are gathered into one set per subject, which is the only
+shuffle of the held edges: an element that most subjects hold makes no task
+larger than another. Everything after it works on the rows of one subject, as
+long as the planner finds the requirement graph small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -26,125 +11,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.operators.joins import row_count_bounded
-
-# Largest requirement graph (edges) handled by the array form.
-DEFAULT_REQUIREMENT_BOUND = 200_000
-DEFAULT_SALTS = 64
-
-
-def element_sets(edges: DataFrame, subjects: DataFrame, who: str, element: str) -> DataFrame:
-    """(who, elements): distinct non-NULL elements per subject, ascending; [] when none."""
-    sets = (edges.filter(F.col(element).isNotNull())
-            .groupBy(who).agg(F.array_sort(F.collect_set(element)).alias("__have")))
-    return (subjects.select(who).distinct().join(sets, who, "left")
-            .select(who, F.coalesce("__have", F.array().cast(sets.schema["__have"].dataType))
-                    .alias("__have")))
-
-
-def requirement_lists(requires: DataFrame, targets: DataFrame, target: str,
-                      element: str) -> DataFrame:
-    """(target, need): distinct required elements per target, ascending; [] when none."""
-    lists = (requires.filter(F.col(element).isNotNull())
-             .groupBy(target).agg(F.array_sort(F.collect_set(element)).alias("__need")))
-    return (targets.select(target).distinct().join(lists, target, "left")
-            .select(target, F.coalesce("__need", F.array().cast(lists.schema["__need"].dataType))
-                    .alias("__need")))
+# Blocks into which requirement lists are dealt when every subject meets every list.
+BLOCKS = 16
 
 
-def _with_requirements(have_sets: DataFrame, req_lists: DataFrame, target: str) -> DataFrame:
-    packed = req_lists.agg(F.collect_list(F.struct(F.col(target).alias("t"),
-                                                   F.col("__need").alias("need"))))
-    return have_sets.withColumn("__reqs", packed.scalar())
+def element_sets(have: DataFrame, subjects: DataFrame, who: str, element: str) -> DataFrame:
+    """(who, __held): the distinct elements of every subject; an empty set when it has none."""
+    nothing = subjects.select(who, F.lit(None).cast(have.schema[element].dataType).alias(element))
+    return (have.select(who, element).unionByName(nothing)
+            .groupBy(who).agg(F.collect_set(element).alias("__held")))
 
 
 def contains_all(have: DataFrame, requires: DataFrame, subjects: DataFrame, targets: DataFrame,
-                 who: str, target: str, element: str,
-                 bound: int = DEFAULT_REQUIREMENT_BOUND, salts: int = DEFAULT_SALTS) -> DataFrame:
+                 who: str, target: str, element: str) -> DataFrame:
     """(who, target) pairs where the subject holds every element the target requires.
 
-    ``have``: (who, element) held edges; ``requires``: (target, element)
-    requirement edges (repeats count once); ``subjects`` and ``targets``: all
-    subjects and targets (a target with no edge requires nothing).
-    """
-    if row_count_bounded(requires.select(target, element), bound):
-        have_sets = element_sets(have, subjects, who, element)
-        req_lists = requirement_lists(requires, targets, target, element)
-        ok = F.filter("__reqs", lambda r: F.size(F.array_except(r["need"], F.col("__have"))) == 0)
-        return (_with_requirements(have_sets, req_lists, target)
-                .select(who, F.explode(ok).alias("__r"))
-                .select(who, F.col("__r.t").alias(target)))
-    return _contains_all_by_join(have, requires, subjects, targets, who, target, element, salts)
-
+    ``have``: (who, element) held edges of the subjects; ``requires``: (target,
+    element) requirement edges; repeats count once in both. ``subjects`` and
+    ``targets`` list all of them, as a target with no edge is open to everybody.
 
-def _contains_all_by_join(have, requires, subjects, targets, who, target, element, salts):
-    marker = F.lit(True)
-    req = (targets.select(target).distinct()
-           .join(requires.filter(F.col(element).isNotNull()).select(target, element).distinct(),
-                 target, "left")
-           .select(target, F.col(element).alias("__e"), F.col(element).isNull().alias("__m")))
-    held = (have.filter(F.col(element).isNotNull()).select(who, F.col(element).alias("__e"))
-            .distinct().withColumn("__m", F.lit(False))
-            .unionByName(subjects.select(who).distinct()
-                         .select(who, F.lit(None).cast(have.schema[element].dataType).alias("__e"),
-                                 marker.alias("__m"))))
-    need = req.groupBy(target).agg(F.count("*").alias("__need"))
-    held = held.withColumn("__salt", F.pmod(F.xxhash64(who), F.lit(salts)).cast("int"))
-    req = req.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    on = ((held["__m"] == req["__m"]) & held["__e"].eqNullSafe(req["__e"])
-          & (held["__salt"] == req["__salt"]))
-    matches = (held.join(req, on).groupBy(who, target).agg(F.count("*").alias("__got")))
-    return (matches.join(need, target).filter(F.col("__got") == F.col("__need"))
-            .select(who, target))
+    Held elements meet the requirements that name them, and a pair counts when
+    it has met as many as the target has. NULL stands for "requires nothing":
+    every subject holds it, and it is all that a target without edges needs.
+    """
+    edges = requires.filter(F.col(element).isNotNull()).select(target, element).distinct()
+    needed = targets.select(target).distinct().join(edges, target, "left").select(
+        target, F.col(element).alias("__needed"))
+    sizes = needed.groupBy(target).agg(F.count("*").alias("__size"))
+    held = element_sets(have, subjects, who, element).select(
+        who, F.explode(F.concat("__held", F.array(F.lit(None)))).alias("__element"))
+    met = held.join(needed.join(sizes, target), F.col("__element").eqNullSafe(F.col("__needed")))
+    return (met.groupBy(who, target, "__size").agg(F.count("*").alias("__met"))
+            .filter(F.col("__met") == F.col("__size")).select(who, target))
 
 
 def missing_elements(have: DataFrame, requires: DataFrame, subjects: DataFrame,
-                     targets: DataFrame, who: str, target: str, element: str,
-                     bound: int = DEFAULT_REQUIREMENT_BOUND,
-                     salts: int = DEFAULT_SALTS) -> DataFrame:
+                     targets: DataFrame, who: str, target: str, element: str) -> DataFrame:
     """(who, target, element) for every required element the subject lacks.
 
-    The result has one row per (subject, unmet requirement edge), so its size
-    is that of the answer itself. With requirement lists within ``bound`` it
-    is produced map-side from each subject's held array. Beyond it the
-    requirement edges are split into chunks of at most ``bound`` edges, each
-    packed into one row, and every subject's held array meets every chunk
-    through an equi-join on (chunk, salt): a chunk row is copied to ``salts``
-    buckets and each subject goes to one of them, so no task receives all
-    subjects and no row holds more than ``bound`` edges.
+    The result itself has a row per subject and unmet requirement, so every
+    subject has to meet every target that requires something. The targets are
+    dealt to blocks and the subjects go to each block.
     """
-    if row_count_bounded(requires.select(target, element), bound):
-        have_sets = element_sets(have, subjects, who, element)
-        req_lists = requirement_lists(requires, targets, target, element)
-        return _explode_gaps(_with_requirements(have_sets, req_lists, target), who, target,
-                             element)
-    return _missing_by_chunks(have, requires, subjects, targets, who, target, element,
-                              bound, salts)
-
-
-def _explode_gaps(with_reqs: DataFrame, who: str, target: str, element: str) -> DataFrame:
-    gaps = F.transform("__reqs", lambda r: F.struct(
-        r["t"].alias("t"), F.array_except(r["need"], F.col("__have")).alias("miss")))
-    return (with_reqs.select(who, F.explode(gaps).alias("__g"))
-            .select(who, F.col("__g.t").alias(target), F.explode("__g.miss").alias(element)))
-
-
-def _missing_by_chunks(have, requires, subjects, targets, who, target, element, bound, salts):
-    req = (requires.filter(F.col(element).isNotNull()).select(target, element).distinct()
-           .join(targets.select(target).distinct(), target, "left_semi"))
-    chunks = -(-req.count() // max(bound, 1))
-    if chunks == 0:
-        return req.select(F.lit(None).cast(subjects.schema[who].dataType).alias(who),
-                          target, element)
-    # A target's edges may land in several chunks; the set difference of each
-    # piece against the held set, taken together, is the whole difference.
-    packed = (req.withColumn("__chunk",
-                             F.pmod(F.xxhash64(target, element), F.lit(chunks)).cast("int"))
-              .groupBy("__chunk", target).agg(F.array_sort(F.collect_set(element)).alias("__need"))
-              .groupBy("__chunk").agg(F.collect_list(F.struct(
-                  F.col(target).alias("t"), F.col("__need").alias("need"))).alias("__reqs"))
-              .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
-    have_sets = (element_sets(have, subjects, who, element)
-                 .withColumn("__salt", F.pmod(F.xxhash64(who), F.lit(salts)).cast("int"))
-                 .withColumn("__chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))))
-    return _explode_gaps(have_sets.join(packed, ["__chunk", "__salt"]), who, target, element)
+    lists = (requires.filter(F.col(element).isNotNull())
+             .join(targets.select(target), target, "left_semi")
+             .groupBy(target).agg(F.collect_set(element).alias("__needed"))
+             .withColumn("__block", F.pmod(F.xxhash64(target), F.lit(BLOCKS)).cast("int")))
+    sets = element_sets(have, subjects, who, element).withColumn(
+        "__block", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))))
+    return sets.join(lists, "__block").select(
+        who, target, F.explode(F.array_except("__needed", "__held")).alias(element))

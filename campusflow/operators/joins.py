@@ -1,55 +1,32 @@
-"""Join helpers: size-checked broadcast and id-resolution joins."""
+"""Joins that resolve ids against a table of known ones.
+
+Which side is broadcast is left to the planner, which knows the sizes when the
+query runs.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is shipped to every task as a broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-_checked_sizes: dict[int, int] = {}
-
-
-def row_count_bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counts only up to ``max_rows + 1`` rows, so the check stays cheap even when
-    the answer is no. Results are remembered per plan within the process.
-    """
-    key = df.semanticHash()
-    if key not in _checked_sizes:
-        _checked_sizes[key] = df.limit(max_rows + 1).count()
-    return _checked_sizes[key] <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only behind a checked row bound.
 
-    Beyond the bound the frame is returned unchanged and the planner picks a
-    shuffle join (adaptive execution still splits skewed partitions).
-    """
-    return F.broadcast(df) if row_count_bounded(df, max_rows) else df
+def _ids(nodes: DataFrame, node_col: str) -> DataFrame:
+    return nodes.select(F.col(node_col).alias("__id"))
 
 
 def keep_known(edges: DataFrame, nodes: DataFrame, edge_col: str, node_col: str) -> DataFrame:
     """Edges whose ``edge_col`` names an existing node (unknown ids skipped)."""
-    ids = nodes.select(F.col(node_col).alias("__id")).distinct()
-    return edges.join(bounded_broadcast(ids), F.col(edge_col) == F.col("__id"), "left_semi")
+    return edges.join(_ids(nodes, node_col), F.col(edge_col) == F.col("__id"), "left_semi")
 
 
 def unknown_ends(edges: DataFrame, nodes: DataFrame, edge_col: str, node_col: str) -> DataFrame:
     """Edges whose non-NULL ``edge_col`` names no node."""
-    ids = nodes.select(F.col(node_col).alias("__id")).distinct()
     return (edges.filter(F.col(edge_col).isNotNull())
-            .join(bounded_broadcast(ids), F.col(edge_col) == F.col("__id"), "left_anti"))
+            .join(_ids(nodes, node_col), F.col(edge_col) == F.col("__id"), "left_anti"))
 
 
-def resolve_edges(edges: DataFrame, nodes: DataFrame, edge_col: str, node_col: str,
-                  strict: bool = True) -> DataFrame:
-    """Edges restricted to known ends; with ``strict`` an unknown end raises."""
-    if strict:
-        orphans = unknown_ends(edges, nodes, edge_col, node_col).limit(5).collect()
-        if orphans:
-            raise ValueError(f"unknown {edge_col} in edges, e.g. {[r.asDict() for r in orphans]}")
-    return keep_known(edges, nodes, edge_col, node_col)
+def require_known(edges: DataFrame, nodes: DataFrame, edge_col: str, node_col: str) -> None:
+    """Raise when an edge names an unknown node; show a few of them."""
+    orphans = unknown_ends(edges, nodes, edge_col, node_col).limit(5).collect()
+    if orphans:
+        raise ValueError(f"unknown {edge_col} in edges, e.g. {[r.asDict() for r in orphans]}")

@@ -15,8 +15,7 @@ def start_offsets(df: DataFrame, key: str, count_col: str, block: int = DEFAULT_
 
     Rows of ``df`` are keys (unique ``key``, integer) that each own
     ``count_col`` rows. Counts are summed per block of keys; block offsets
-    come from a running sum over the blocks (a table of size keys/block,
-    broadcast); keys are then numbered inside their block by a window
+    come from a running sum over the blocks (a table of size keys/block); keys are then numbered inside their block by a window
     partitioned by block. No step sees more than one block of keys.
     """
     blocked = df.withColumn("__block", F.floor(F.col(key) / block))
@@ -26,7 +25,7 @@ def start_offsets(df: DataFrame, key: str, count_col: str, block: int = DEFAULT_
         (F.sum("__block_rows").over(Window.orderBy("__block")) - F.col("__block_rows"))
         .alias("__offset"))
     inside = Window.partitionBy("__block").orderBy(key)
-    return (blocked.join(F.broadcast(offsets), "__block")
+    return (blocked.join(offsets, "__block")
             .withColumn(alias, F.col("__offset") + F.sum(count_col).over(inside)
                         - F.col(count_col))
             .drop("__block", "__offset"))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.operators.joins import bounded_broadcast
+from campusflow.operators.joins import unknown_ends
 
 
 def key_text(keys: Sequence[str]) -> Column:
@@ -39,9 +39,7 @@ def dq_nulls(df: DataFrame, columns: Sequence[str], table_name: str) -> DataFram
 def dq_orphans(fact: DataFrame, fk: Column, dim: DataFrame, pk: str,
                fk_name: str = "fk") -> DataFrame:
     """Non-NULL reference values missing from ``dim.pk``, with their row counts."""
-    ids = dim.select(F.col(pk).alias("__pk")).distinct()
-    refs = fact.select(fk.alias(fk_name)).filter(F.col(fk_name).isNotNull())
-    missing = refs.join(bounded_broadcast(ids), F.col(fk_name) == F.col("__pk"), "left_anti")
+    missing = unknown_ends(fact.select(fk.alias(fk_name)), dim, fk_name, pk)
     return missing.groupBy(fk_name).agg(F.count("*").alias("log_rows"))
 
 

@@ -4,45 +4,32 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-@dataclass(frozen=True)
-class UpsertCounts:
-    inserted: int
-    updated: int
-    retained: int
-
-    @property
-    def rows(self) -> int:
-        return self.inserted + self.updated + self.retained
-
-
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
-           run_ts: dt.datetime, ts_column: str = "last_update") -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], run_ts: dt.datetime,
+           counts: Observation | None = None, ts_column: str = "last_update") -> DataFrame:
     """Every source row stamped with ``run_ts`` plus target rows whose key is absent.
 
-    Source values replace all non-key values of a matching key; target rows
-    with keys missing from the source stay unchanged. The result is a union of
-    the source with a left-anti join of the target, both shuffled on the key.
-    Applying it twice with the same source and timestamp gives the same table.
+    Source values replace all non-key values of a matching key, also by NULL;
+    target rows with keys missing from the source stay unchanged. One full
+    outer join on the key gives the rows, and with ``counts`` also the numbers
+    of inserted, updated and retained keys, which can be read there once the
+    result has been computed. Applying the upsert twice with the same source
+    and timestamp gives the same table.
     """
-    columns = target.columns
-    stamped = source.withColumn(ts_column, F.lit(run_ts).cast("timestamp")).select(*columns)
-    retained = target.join(source.select(*keys), list(keys), "left_anti").select(*columns)
-    return stamped.unionByName(retained)
-
-
-def upsert_counts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> UpsertCounts:
-    """Inserted, updated and retained key counts, from one full outer join of keys."""
-    s = source.select(*keys).withColumn("__s", F.lit(True))
-    t = target.select(*keys).withColumn("__t", F.lit(True))
-    row = (s.join(t, list(keys), "full_outer")
-           .agg(F.count_if(F.col("__s") & F.col("__t").isNull()).alias("inserted"),
-                F.count_if(F.col("__s") & F.col("__t")).alias("updated"),
-                F.count_if(F.col("__s").isNull() & F.col("__t")).alias("retained"))
-           .first())
-    return UpsertCounts(int(row["inserted"]), int(row["updated"]), int(row["retained"]))
+    values = [c for c in target.columns if c not in keys]
+    stamped = source.withColumn(ts_column, F.lit(run_ts))
+    new = stamped.select(*keys, F.struct(*[F.col(c).cast(target.schema[c].dataType).alias(c)
+                                           for c in values]).alias("__new"))
+    old = target.select(*keys, F.struct(*values).alias("__old"))
+    both = new.join(old, list(keys), "full_outer")
+    if counts is not None:
+        is_new, is_old = F.col("__new").isNotNull(), F.col("__old").isNotNull()
+        both = both.observe(counts, F.count_if(is_new & ~is_old).alias("inserted"),
+                            F.count_if(is_new & is_old).alias("updated"),
+                            F.count_if(~is_new).alias("retained"))
+    return both.select(*keys, F.coalesce("__new", "__old").alias("__row")).select(
+        *[F.col(c if c in keys else f"__row.{c}").alias(c) for c in target.columns])

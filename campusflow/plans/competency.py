@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.operators.division import contains_all, missing_elements
-from campusflow.operators.joins import bounded_broadcast, keep_known, unknown_ends
+from campusflow.operators.joins import keep_known, unknown_ends
 from campusflow.operators.ranking import text_extreme_by_key
+from campusflow.session import new_run_folder, stored
 from campusflow.sources.tables import read_table
 
 NO_KNOWLEDGE = "нет"
@@ -56,11 +57,18 @@ class CompetencyGraph:
     def employees(self) -> DataFrame:
         return self.staff_knowledge.select("employee_id").distinct()
 
+    def knowledge_lines(self) -> DataFrame:
+        """(employee_id, knowledge_id) with the id known to the knowledge table; lines may repeat."""
+        return keep_known(self.staff_knowledge.select("employee_id", "knowledge_id"),
+                          self.knowledge, "knowledge_id", "knowledge_id")
+
     def held_knowledge(self) -> DataFrame:
-        """Distinct (employee_id, knowledge_id) with the id known to the knowledge table."""
-        edges = (self.staff_knowledge.filter(F.col("knowledge_id").isNotNull())
-                 .select("employee_id", "knowledge_id").distinct())
-        return keep_known(edges, self.knowledge, "knowledge_id", "knowledge_id")
+        return self.knowledge_lines().distinct()
+
+    def holders(self) -> DataFrame:
+        """Distinct (employee_id, position_id) held now, of known positions."""
+        held = self.staff_positions.select("employee_id", "position_id").distinct()
+        return keep_known(held, self.positions, "position_id", "position_id")
 
     def knowledge_requirements(self) -> DataFrame:
         return self.competency_knowledge.select("competency_id", "knowledge_id").distinct()
@@ -69,10 +77,19 @@ class CompetencyGraph:
         return self.position_competency.select("position_id", "competency_id").distinct()
 
 
-def employee_competencies(g: CompetencyGraph, subjects: DataFrame | None = None) -> DataFrame:
-    """Rule 1: (employee_id, competency_id) where all required knowledge is held."""
+def employee_competencies(g: CompetencyGraph, subjects: DataFrame | None = None,
+                          held: DataFrame | None = None) -> DataFrame:
+    """Rule 1: (employee_id, competency_id) where all required knowledge is held.
+
+    ``subjects`` are the employees asked about, by default those with a line in
+    the knowledge table; ``held`` is what they know, by default the lines there.
+    """
+    if held is None:
+        held = g.knowledge_lines()
+        if subjects is not None:
+            held = held.join(subjects.select("employee_id"), "employee_id", "left_semi")
     subjects = g.employees() if subjects is None else subjects
-    return contains_all(g.held_knowledge(), g.knowledge_requirements(), subjects,
+    return contains_all(held, g.knowledge_requirements(), subjects,
                         g.competencies, "employee_id", "competency_id", "knowledge_id")
 
 
@@ -80,30 +97,26 @@ def employee_positions(g: CompetencyGraph, held_competencies: DataFrame | None =
                        requirements: DataFrame | None = None,
                        subjects: DataFrame | None = None) -> DataFrame:
     """Rule 2: (employee_id, position_id) where all required competencies are held."""
+    held = employee_competencies(g, subjects) if held_competencies is None else held_competencies
     subjects = g.employees() if subjects is None else subjects
-    held = (employee_competencies(g, subjects) if held_competencies is None
-            else held_competencies)
     reqs = g.competency_requirements() if requirements is None else requirements
     return contains_all(held, reqs, subjects, g.positions, "employee_id", "position_id",
                         "competency_id")
 
 
-def assignment_violations(g: CompetencyGraph) -> DataFrame:
+def assignment_violations(g: CompetencyGraph, held_competencies: DataFrame | None = None) -> DataFrame:
     """Rule 3: held (employee, position) pairs with required competencies not held.
 
-    Position holders absent from the knowledge table hold no knowledge; the
-    rules still apply to them.
+    Only the requirements of held positions are looked at. Position holders
+    absent from the knowledge table hold no knowledge; the rules still apply to
+    them. ``held_competencies`` must cover all position holders.
     """
-    holders = (g.staff_positions.select("employee_id", "position_id").distinct()
-               .join(bounded_broadcast(g.positions.select("position_id").distinct()),
-                     "position_id", "left_semi"))
-    subjects = holders.select("employee_id").unionByName(g.employees()).distinct()
-    held = employee_competencies(g, subjects)
-    gaps = missing_elements(held, g.competency_requirements(), subjects, g.positions,
-                            "employee_id", "position_id", "competency_id")
-    return (gaps.join(holders, ["employee_id", "position_id"], "left_semi")
-            .groupBy("employee_id", "position_id")
-            .agg(F.count("*").alias("missing_count")))
+    holders = g.holders()
+    if held_competencies is None:
+        held_competencies = employee_competencies(g, holders.select("employee_id"))
+    return (holders.join(g.competency_requirements(), "position_id")
+            .join(held_competencies, ["employee_id", "competency_id"], "left_anti")
+            .groupBy("employee_id", "position_id").agg(F.count("*").alias("missing_count")))
 
 
 def competency_gaps(g: CompetencyGraph) -> DataFrame:
@@ -119,10 +132,15 @@ def position_gaps(g: CompetencyGraph) -> DataFrame:
                             "employee_id", "position_id", "competency_id")
 
 
-def position_knowledge(g: CompetencyGraph) -> DataFrame:
-    """(position_id, knowledge_id): knowledge needed through the position's competencies."""
-    return (g.competency_requirements()
-            .join(g.positions.select("position_id").distinct(), "position_id", "left_semi")
+def position_knowledge(g: CompetencyGraph, competencies: DataFrame | None = None) -> DataFrame:
+    """(position_id, knowledge_id): knowledge needed through the position's competencies.
+
+    With ``competencies`` only through those listed there.
+    """
+    needed = g.competency_requirements()
+    if competencies is not None:
+        needed = keep_known(needed, competencies, "competency_id", "competency_id")
+    return (needed.join(g.positions.select("position_id").distinct(), "position_id", "left_semi")
             .join(g.knowledge_requirements(), "competency_id")
             .select("position_id", "knowledge_id").distinct())
 
@@ -137,7 +155,7 @@ def knowledge_for_all_positions(g: CompetencyGraph) -> DataFrame:
     """Distinct knowledge needed by any position, with its name (NULL when unknown)."""
     names = g.knowledge.select("knowledge_id", "knowledge_name")
     return (position_knowledge(g).select("knowledge_id").distinct()
-            .join(bounded_broadcast(names), "knowledge_id", "left"))
+            .join(names, "knowledge_id", "left"))
 
 
 def requirements_changed(g: CompetencyGraph,
@@ -166,38 +184,46 @@ def position_readiness(g: CompetencyGraph) -> DataFrame:
 
 
 def run_competency_rules(g: CompetencyGraph) -> DataFrame:
-    """All facts of rules 1-3 as (relation, employee_id, target_id)."""
-    comps = employee_competencies(g)
-    positions = employee_positions(g, held_competencies=comps)
-    violations = assignment_violations(g)
-    return (comps.select(F.lit("holds_competency").alias("relation"), "employee_id",
-                         F.col("competency_id").alias("target_id"))
-            .unionByName(positions.select(F.lit("may_take_position").alias("relation"),
-                                          "employee_id", F.col("position_id").alias("target_id")))
-            .unionByName(violations.select(F.lit("violates_position").alias("relation"),
-                                           "employee_id", F.col("position_id").alias("target_id"))))
+    """All facts of rules 1-3 as (relation, employee_id, target_id).
 
+    Competencies are inferred once, for position holders too, and written; both
+    other rules start from there.
+    """
+    everybody = g.employees().union(g.holders().select("employee_id")).distinct()
+    competencies = stored(employee_competencies(g, everybody, g.knowledge_lines()), "employee_competencies")
+    listed = competencies.join(g.employees(), "employee_id", "left_semi")
 
-def run_competency_rules_to(g: CompetencyGraph, out_dir: str) -> DataFrame:
-    """Write inferred competencies, positions and violations, then return all facts.
+    def facts(relation: str, df: DataFrame, target: str) -> DataFrame:
+        return df.select(F.lit(relation).alias("relation"), "employee_id", F.col(target).alias("target_id"))
 
-    Each relation is written once; the positions are inferred from the written
-    competencies, so no step recomputes an earlier one.
+    return (facts("holds_competency", listed, "competency_id")
+            .unionByName(facts("may_take_position", employee_positions(g, listed), "position_id"))
+            .unionByName(facts("violates_position", assignment_violations(g, competencies), "position_id")))
+
+
+def training_plan(g: CompetencyGraph) -> DataFrame:
+    """(employee_id, to_learn, newly_open) of everybody who holds a position without meeting it.
+
+    ``to_learn`` is the knowledge they lack for those positions, as far as it
+    can be learned; ``newly_open`` are the positions they may take once they
+    know it, and could not before. Both are ascending and may be empty.
     """
-    spark = g.positions.sparkSession
-    employee_competencies(g).write.mode("errorifexists").parquet(f"{out_dir}/competencies")
-    comps = spark.read.parquet(f"{out_dir}/competencies")
-    employee_positions(g, held_competencies=comps).write.mode("errorifexists").parquet(
-        f"{out_dir}/positions")
-    assignment_violations(g).write.mode("errorifexists").parquet(f"{out_dir}/violations")
-    return (comps.select(F.lit("holds_competency").alias("relation"), "employee_id",
-                         F.col("competency_id").alias("target_id"))
-            .unionByName(spark.read.parquet(f"{out_dir}/positions")
-                         .select(F.lit("may_take_position").alias("relation"), "employee_id",
-                                 F.col("position_id").alias("target_id")))
-            .unionByName(spark.read.parquet(f"{out_dir}/violations")
-                         .select(F.lit("violates_position").alias("relation"), "employee_id",
-                                 F.col("position_id").alias("target_id"))))
+    unmet = stored(assignment_violations(g).select("employee_id", "position_id"), "unmet_positions")
+    who = unmet.select("employee_id").distinct()
+    known = stored(g.held_knowledge().join(who, "employee_id", "left_semi"), "held_knowledge")
+    useful = keep_known(position_knowledge(g, g.competencies), g.knowledge, "knowledge_id", "knowledge_id")
+    lessons = stored(unmet.join(useful, "position_id").select("employee_id", "knowledge_id").distinct()
+                     .join(known, ["employee_id", "knowledge_id"], "left_anti"), "lessons")
+
+    def open_to(held: DataFrame) -> DataFrame:
+        return employee_positions(g, employee_competencies(g, who, held), subjects=who)
+
+    opened = open_to(known.unionByName(lessons)).join(open_to(known), ["employee_id", "position_id"], "left_anti")
+    ids = lambda df, column, name: df.groupBy("employee_id").agg(F.array_sort(F.collect_set(column)).alias(name))
+    rows = (who.join(ids(lessons, "knowledge_id", "to_learn"), "employee_id", "left")
+            .join(ids(opened, "position_id", "newly_open"), "employee_id", "left"))
+    return rows.select("employee_id", *[F.coalesce(c, F.array().cast("array<bigint>")).alias(c)
+                                        for c in ("to_learn", "newly_open")])
 
 
 def _names_in_id_order(sep: str = ", ") -> Column:
@@ -212,7 +238,7 @@ def competency_requirements_report(g: CompetencyGraph) -> DataFrame:
     edges = g.knowledge_requirements()
     names = g.knowledge.select(F.col("knowledge_id").alias("__id"),
                                F.col("knowledge_name").alias("__name"))
-    named = edges.join(bounded_broadcast(names), F.col("knowledge_id") == F.col("__id"), "left")
+    named = edges.join(names, F.col("knowledge_id") == F.col("__id"), "left")
     per = named.groupBy("competency_id").agg(
         F.array_sort(F.collect_set("knowledge_id")).alias("required_ids"),
         _names_in_id_order().alias("required_names"))
@@ -228,7 +254,7 @@ def knowledge_map(g: CompetencyGraph) -> DataFrame:
     """Per employee: names of held knowledge in ascending id order, or 'нет'."""
     names = g.knowledge.select(F.col("knowledge_id").alias("__id"),
                                F.col("knowledge_name").alias("__name"))
-    held = g.held_knowledge().join(bounded_broadcast(names),
+    held = g.held_knowledge().join(names,
                                    F.col("knowledge_id") == F.col("__id"))
     per = held.groupBy("employee_id").agg(_names_in_id_order().alias("__names"))
     return (g.employees().join(per, "employee_id", "left")
@@ -242,7 +268,7 @@ def position_requirements_report(g: CompetencyGraph) -> DataFrame:
     edges = g.competency_requirements()
     names = g.competencies.select(F.col("competency_id").alias("__id"),
                                   F.col("competency_name").alias("__name")).distinct()
-    named = edges.join(bounded_broadcast(names), F.col("competency_id") == F.col("__id"), "left")
+    named = edges.join(names, F.col("competency_id") == F.col("__id"), "left")
     per = named.groupBy("position_id").agg(
         F.array_sort(F.collect_set(F.when(F.col("__id").isNotNull(),
                                           F.struct("__id", "__name")))).alias("__known"),
@@ -260,14 +286,14 @@ def position_requirements_report(g: CompetencyGraph) -> DataFrame:
 
 def specialist_profile(g: CompetencyGraph) -> DataFrame:
     """Per employee: a name, held knowledge ids, competency ids and open position ids."""
-    comps = employee_competencies(g)
+    comps = stored(employee_competencies(g), "employee_competencies")
     positions = employee_positions(g, held_competencies=comps)
 
     def ids(df: DataFrame, col: str, alias: str) -> DataFrame:
         return df.groupBy("employee_id").agg(F.array_sort(F.collect_set(col)).alias(alias))
 
     names = text_extreme_by_key(g.staff_knowledge, "employee_id", "full_name")
-    out = (names.join(ids(g.held_knowledge(), "knowledge_id", "knowledge_ids"), "employee_id",
+    out = (names.join(ids(g.knowledge_lines(), "knowledge_id", "knowledge_ids"), "employee_id",
                       "left")
            .join(ids(comps, "competency_id", "competency_ids"), "employee_id", "left")
            .join(ids(positions, "position_id", "position_ids"), "employee_id", "left"))
@@ -419,8 +445,11 @@ def position_readiness_job(spark, root):
 
 
 def run_competency_rules_job(spark, root):
-    from campusflow.session import new_run_folder
-    return run_competency_rules_to(_graph(spark, root), new_run_folder(spark, "competency_rules"))
+    return run_competency_rules(_graph(spark, root))
+
+
+def training_plan_job(spark, root):
+    return training_plan(_graph(spark, root))
 
 
 def competency_requirements_job(spark, root):
@@ -452,7 +481,6 @@ def ontology_triples_job(spark, root):
 
 
 def load_ontology_job(spark, root):
-    from campusflow.session import new_run_folder
     return load_ontology(_graph(spark, root), new_run_folder(spark, "load_ontology"))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,7 +42,10 @@ def _arr(values) -> F.Column:
 
 
 def _pick_names(names: DataFrame, n: int, seed: int, column: str, id_col: str) -> DataFrame:
-    """``n`` names in seeded hash order, numbered 1..n."""
+    """``n`` names in seeded hash order, numbered 1..n; raises when there are fewer."""
+    available = names.count()
+    if available < n:
+        raise ValueError(f"{n} unique names asked for {id_col}, but the lists give {available}")
     ranked = (names.withColumn("__h", draw(seed, column, F.col("name_key")))
               .orderBy("__h", "name_key").limit(n))
     w = Window.orderBy("__h", "name_key")
@@ -195,12 +199,16 @@ def gen_hr(spark: SparkSession, departments: DataFrame, positions: DataFrame,
 def gen_hr_dataset(spark: SparkSession, departments: DataFrame, positions: DataFrame,
                    out_dir: str, sizes: tuple[int, int, int] = DEFAULT_SIZES,
                    seed: int = DEFAULT_SEED, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Generate the four tables, check keys and references, write CSV folders.
+    """Generate the four tables, write CSV folders, check keys and references in them.
 
-    Returns one row per written table with its row count (read back from the
-    written files).
+    Each table is generated once; the checks and the returned row counts read
+    the written files.
     """
-    data = gen_hr(spark, departments, positions, sizes, seed, as_of)
+    made = gen_hr(spark, departments, positions, sizes, seed, as_of)
+    names = ("departments", "positions", "employees", "salary_history")
+    for name in names:
+        write_csv(getattr(made, name), f"{out_dir}/{name}")
+    data = HrDataset(*[spark.read.option("header", True).csv(f"{out_dir}/{name}") for name in names])
     checks = [
         (dq_duplicates(data.departments, ["department_id"], "departments"), "departments key"),
         (dq_duplicates(data.positions, ["position_id"], "positions"), "positions key"),
@@ -215,16 +223,9 @@ def gen_hr_dataset(spark: SparkSession, departments: DataFrame, positions: DataF
     ]
     for findings, what in checks:
         require_empty(findings, what)
-    tables = (("departments", data.departments), ("positions", data.positions),
-              ("employees", data.employees), ("salary_history", data.salary_history))
-    out = None
-    for name, df in tables:
-        write_csv(df, f"{out_dir}/{name}")
-        written = spark.read.option("header", True).csv(f"{out_dir}/{name}")
-        counted = written.agg(F.count("*").alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows")
-        out = counted if out is None else out.unionByName(counted)
-    return out
+    counted = [getattr(data, name).agg(F.lit(name).alias("table_name"), F.count("*").alias("rows"))
+               for name in names]
+    return reduce(DataFrame.unionByName, counted)
 
 
 # Jobs over the tables under a folder -----------------------------------------

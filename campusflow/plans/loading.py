@@ -8,17 +8,19 @@ reason per rejected line. Both come from one pass over the input.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.functions.cleaning import (
-    AVERAGE_COLUMNS, average_text, decimal_comma_float, department_text, parse_decimal_text,
-    parse_int_text, present_but_unparsed,
+    AVERAGE_COLUMNS, average_text, department_text, parse_decimal_text, parse_int_text,
+    present_but_unparsed,
 )
-from campusflow.operators.joins import bounded_broadcast
-from campusflow.sources.tables import read_table
+from campusflow.operators.joins import require_known
+from campusflow.session import new_run_folder
+from campusflow.sources.tables import ONTOLOGY_TABLES, USER_LOGS_RAW, read_csv_table, read_portal_table, read_table
 
 # Column order of the cleaned log: the export's columns with the department id
 # moved to the end, as the retyping step leaves it.
@@ -37,14 +39,15 @@ BAD_DEPART = "bad_depart"
 BAD_AVERAGE = "bad_average"
 UNKNOWN_DEPART = "unknown_depart"
 
+LOG = logging.getLogger(__name__)
+
 
 def classify_logs(raw: DataFrame, departments: DataFrame) -> DataFrame:
     """Raw log lines with a ``reason`` column (NULL for lines that pass).
 
     Reasons, first that applies: ``bad_depart`` (department text not a whole
     number), ``bad_average`` (an average text not a number), ``unknown_depart``
-    (a number missing from the department list). The department ids are a
-    size-checked broadcast, so the check is a map-side hash lookup.
+    (a number missing from the department list).
 
     Each text column is normalised once and parsed once, in two stacked
     projections, and the reason refers only to their results: written as one
@@ -59,7 +62,7 @@ def classify_logs(raw: DataFrame, departments: DataFrame) -> DataFrame:
         *raw.columns, "__dep_text", *[f"__t_{c}" for c in AVERAGE_COLUMNS],
         parse_int_text("__dep_text").alias("__depart_int"),
         *[parse_decimal_text(f"__t_{c}").alias(f"__f_{c}") for c in AVERAGE_COLUMNS])
-    joined = parsed.join(bounded_broadcast(ids), F.col("__depart_int") == F.col("__dep_id"),
+    joined = parsed.join(ids, F.col("__depart_int") == F.col("__dep_id"),
                          "left")
     bad_avg = None
     for c in AVERAGE_COLUMNS:
@@ -73,25 +76,17 @@ def classify_logs(raw: DataFrame, departments: DataFrame) -> DataFrame:
                          *[f"__f_{c}" for c in AVERAGE_COLUMNS], reason.alias("reason"))
 
 
-def _cleaned_projection(classified: DataFrame) -> DataFrame:
-    """The cleaned log columns; parsed averages are reused where already present."""
-    present = set(classified.columns)
-    cols = []
-    for c in CLEAN_LOG_COLUMNS:
-        if c == "depart":
-            cols.append(F.col("__depart_int").alias("depart"))
-        elif c in AVERAGE_COLUMNS:
-            parsed = f"__f_{c}"
-            cols.append((F.col(parsed) if parsed in present else decimal_comma_float(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return classified.select(*cols)
+def cleaned_columns(classified: DataFrame) -> list[Column]:
+    """The cleaned log's columns, as far as the classified lines have them."""
+    typed = {"depart": "__depart_int"} | {c: f"__f_{c}" for c in AVERAGE_COLUMNS}
+    return [F.col(typed.get(c, c)).alias(c) for c in CLEAN_LOG_COLUMNS if c in classified.columns]
 
 
 def kept_logs(raw: DataFrame, departments: DataFrame) -> DataFrame:
     """The cleaned log: lines that pass, retyped, repeats kept."""
     classified = classify_logs(raw, departments)
-    return _cleaned_projection(classified.filter(F.col("reason").isNull()))
+    kept = classified.filter(F.col("reason").isNull())
+    return kept.select(*cleaned_columns(kept))
 
 
 def quarantined_logs(raw: DataFrame, departments: DataFrame) -> DataFrame:
@@ -110,64 +105,78 @@ def log_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
                             read_table(spark, root, "departments"))
 
 
+def load_table(classified: DataFrame) -> DataFrame:
+    """What a load writes: typed columns, the reason, and of rejected lines the raw texts.
+
+    ``load_status`` parts the cleaned log ('kept') from the quarantine. In the
+    cleaned log ``reason`` and ``rejected`` are NULL throughout and take no room.
+    """
+    kept = F.col("reason").isNull()
+    return classified.select(
+        *cleaned_columns(classified), "reason",
+        F.when(~kept, F.struct("depart", *AVERAGE_COLUMNS)).alias("rejected"),
+        F.when(kept, "kept").otherwise("quarantine").alias("load_status"))
+
+
+def quarantine_columns(loaded: DataFrame) -> DataFrame:
+    """The quarantine of a written load, with the texts as they arrived."""
+    return loaded.filter("load_status = 'quarantine'").select(
+        "courseid", "userid", "num_week", "rejected.depart", "rejected.s_all_avg", "reason")
+
+
 @dataclass(frozen=True)
 class LoadReport:
+    """Counts of a load, its cleaned log and its quarantine."""
+
     read: int
     kept: int
     quarantined: int
-    clean_path: str
-    quarantine_path: str
+    logs: DataFrame
+    quarantine: DataFrame
 
 
-def load_user_logs(raw: DataFrame, departments: DataFrame, out_dir: str) -> LoadReport:
+def load_user_logs(raw: DataFrame, departments: DataFrame, out_path: str) -> LoadReport:
     """Clean, check and write the log in one pass over the input.
 
-    The classified lines are written once, partitioned by load status, so the
-    input is scanned a single time; the cleaned table and the quarantine are
-    the two partitions. Counts come from the written files.
+    The lines are written typed, partitioned by load status: the cleaned log is
+    the folder ``load_status=kept``, the quarantine stands beside it. The counts
+    are taken while writing.
     """
-    classified = classify_logs(raw, departments)
-    status = F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("quarantine"))
-    staged = classified.select(
-        *[F.col(c) for c in raw.columns], F.col("__depart_int"), F.col("reason"),
-        status.alias("load_status"))
-    stage_path = f"{out_dir}/classified"
-    staged.write.mode("errorifexists").partitionBy("load_status").parquet(stage_path)
-    spark = raw.sparkSession
-    written = spark.read.parquet(stage_path)
-    counts = {r["load_status"]: r["n"] for r in
-              written.groupBy("load_status").agg(F.count("*").alias("n")).collect()}
-    kept, quarantined = counts.get("kept", 0), counts.get("quarantine", 0)
-    return LoadReport(read=kept + quarantined, kept=kept, quarantined=quarantined,
-                      clean_path=f"{stage_path}/load_status=kept",
-                      quarantine_path=f"{stage_path}/load_status=quarantine")
-
-
-def read_loaded_logs(spark: SparkSession, report: LoadReport) -> DataFrame:
-    """The cleaned log table written by :func:`load_user_logs`."""
-    from campusflow.sources.tables import USER_LOGS_RAW
-    from pyspark.sql import types as T
-    schema = T.StructType(list(USER_LOGS_RAW.fields) + [
-        T.StructField("__depart_int", T.IntegerType()), T.StructField("reason", T.StringType())])
-    if report.kept == 0:
-        return _cleaned_projection(spark.createDataFrame([], schema))
-    return _cleaned_projection(spark.read.schema(schema).parquet(report.clean_path))
-
-
-def read_quarantine(spark: SparkSession, report: LoadReport) -> DataFrame:
-    if report.quarantined == 0:
-        return spark.createDataFrame([], "courseid int, userid int, num_week int, "
-                                         "depart string, s_all_avg string, reason string")
-    return spark.read.parquet(report.quarantine_path).select(*QUARANTINE_COLUMNS)
+    counts = Observation()
+    table = load_table(classify_logs(raw, departments))
+    (table.observe(counts, F.count("*").alias("read"), F.count("reason").alias("quarantined"))
+     .write.mode("errorifexists").partitionBy("load_status").parquet(out_path))
+    read, quarantined = counts.get["read"], counts.get["quarantined"]
+    LOG.info("log load: %d lines read, %d kept, %d quarantined", read, read - quarantined, quarantined)
+    written = raw.sparkSession.read.schema(table.schema).parquet(out_path)
+    logs = written.filter("load_status = 'kept'").drop("reason", "rejected", "load_status")
+    return LoadReport(read, read - quarantined, quarantined, logs, quarantine_columns(written))
 
 
 def load_user_logs_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the log load into a fresh work folder and return the cleaned table."""
-    from campusflow.session import new_run_folder
-    report = load_user_logs(read_table(spark, root, "user_logs"),
-                            read_table(spark, root, "departments"),
-                            new_run_folder(spark, "load_user_logs"))
-    return read_loaded_logs(spark, report)
+    return load_user_logs(read_table(spark, root, "user_logs"), read_table(spark, root, "departments"),
+                          new_run_folder(spark, "load_user_logs")).logs
+
+
+def load_csv_exports(spark: SparkSession, exports: str, out_dir: str, strict: bool = False) -> LoadReport:
+    """Fill the portal's store from the CSV exports in a folder, one folder or file per table.
+
+    Every file is read with its declared columns; a line that doesn't fit them
+    stops the load before anything is written for its table. The log is loaded
+    like any other, the departments and competency tables are written as they
+    are. With ``strict`` a requirement that names an unknown id stops the load.
+    """
+    tables = {name: read_csv_table(spark, f"{exports}/{name}.csv", name) for name in ("departments", *ONTOLOGY_TABLES)}
+    if strict:
+        require_known(tables["competency_knowledge"], tables["knowledge"], "knowledge_id", "knowledge_id")
+        require_known(tables["position_competency"], tables["competencies"], "competency_id", "competency_id")
+    # Texts of the log may hold line breaks, so its files are read whole; they are many.
+    lines = read_csv_table(spark, f"{exports}/user_logs.csv", "user_logs_export", multi_line=True)
+    report = load_user_logs(lines, tables["departments"], f"{out_dir}/user_logs")
+    for name, table in tables.items():
+        table.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    return report
 
 
 def check_departments(departments: DataFrame) -> None:
@@ -190,7 +199,6 @@ def load_departments(departments: DataFrame, out_path: str) -> DataFrame:
 
 
 def load_departments_job(spark: SparkSession, root: str) -> DataFrame:
-    from campusflow.session import new_run_folder
     return load_departments(read_table(spark, root, "departments"),
                             new_run_folder(spark, "load_departments") + "/departments")
 
@@ -253,7 +261,7 @@ def week_close(num_week: str = "num_week") -> Column:
     w = F.col(num_week)
     week1_monday = F.when(w >= 36, F.lit("2024-01-01")).otherwise(F.lit("2024-12-30")).cast("date")
     tuesday_after = F.date_add(week1_monday, (w - 1) * 7 + 8)
-    return F.to_timestamp(tuesday_after)
+    return F.timestamp_seconds(F.unix_date(tuesday_after).cast("bigint") * 86_400)  # UTC in any session
 
 
 def late_log_rows(raw: DataFrame) -> DataFrame:
@@ -362,5 +370,4 @@ LOAD_DEPARTMENTS_SQL = "SELECT id, name FROM departments"
 
 def read_portal_table_job(spark: SparkSession, root: str) -> DataFrame:
     """The raw activity log as the portal holds it (from the folder when no database is given)."""
-    from campusflow.sources.tables import read_portal_table
     return read_portal_table(spark, "user_logs", root=root)

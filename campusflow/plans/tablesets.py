@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -327,7 +328,7 @@ def gen_set_students(spark: SparkSession, scale: float = 1.0,
         uniform_int(seed, "subject_teacher", subid, 1, n_teachers).alias("teacher_id"))
     every = students.select("student_id").withColumn(
         "subject_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(n_subjects))))
-    pairs = every.join(F.broadcast(subjects.select("subject_id", "control_form")), "subject_id")
+    pairs = every.join(subjects.select("subject_id", "control_form"), "subject_id")
     pid = _ids("student_id", "subject_id")
     mark = F.when(F.col("control_form") == "экзамен",
                   weighted(seed, "mark", pid, ("5", "4", "3", "2"), (0.3, 0.4, 0.25, 0.05))
@@ -337,8 +338,11 @@ def gen_set_students(spark: SparkSession, scale: float = 1.0,
         "student_id", "subject_id",
         _date(seed, "graded_on", pid, dt.date(2024, 12, 20), dt.date(2025, 6, 30))
         .alias("graded_on"), mark.alias("mark"))
+    # A group studies what its students are graded in.
+    group_subjects = (students.select("group_id", "student_id").join(grades, "student_id")
+                      .select("group_id", "subject_id").distinct())
     return {"groups": groups, "students": students, "teachers": teachers,
-            "subjects": subjects, "grades": grades}
+            "subjects": subjects, "grades": grades, "group_subjects": group_subjects}
 
 
 # 5. Shop -------------------------------------------------------------------------
@@ -600,6 +604,10 @@ def gen_set_support_desk(spark: SparkSession, scale: float = 1.0,
         F.to_json(F.array_sort(F.collect_list(comment))).alias("comments"))
     tickets = tickets.join(nested, "ticket_id", "left").select(
         *tickets.columns, F.coalesce("comments", F.lit("[]")).alias("comments"))
+    solved = (tickets.filter(F.col("status").isin("решена", "закрыта"))
+              .groupBy("agent_id").agg(F.count("*").alias("solved_tickets")))
+    agents = agents.join(solved, "agent_id", "left").select(
+        *agents.columns, F.coalesce("solved_tickets", F.lit(0)).alias("solved_tickets"))
     return {"users": users, "categories": categories, "agents": agents, "tickets": tickets}
 
 
@@ -647,7 +655,7 @@ def gen_set_food_delivery(spark: SparkSession, scale: float = 1.0,
                  (0.05, 0.05, 0.8, 0.1)).alias("status"),
         choice(seed, "food_pay", oid, ("карта", "наличные", "СБП")).alias("payment_method"),
         uniform_int(seed, "order_lines", oid, 1, 4).cast("int").alias("__k"))
-    orders = orders.join(F.broadcast(menu), "restaurant_id")
+    orders = orders.join(menu, "restaurant_id")
     line = F.transform(F.sequence(F.lit(1), F.col("__k")), lambda i: F.struct(
         (F.col("__first") + F.pmod(uniform_int(seed, "line_dish", [F.col("order_id"), i], 0,
                                                1 << 30), F.col("__count"))).alias("dish_id"),
@@ -696,7 +704,9 @@ FOREIGN_KEYS = {
     "students": [("students", "group_id", "groups", "group_id"),
                  ("subjects", "teacher_id", "teachers", "teacher_id"),
                  ("grades", "student_id", "students", "student_id"),
-                 ("grades", "subject_id", "subjects", "subject_id")],
+                 ("grades", "subject_id", "subjects", "subject_id"),
+                 ("group_subjects", "group_id", "groups", "group_id"),
+                 ("group_subjects", "subject_id", "subjects", "subject_id")],
     "shop": [("orders", "buyer_id", "buyers", "buyer_id"),
              ("order_lines", "order_id", "orders", "order_id"),
              ("order_lines", "good_id", "goods", "good_id"),
@@ -724,7 +734,8 @@ FOREIGN_KEYS = {
 }
 
 # Tables keyed by a pair of references; every other table is keyed by its first column.
-COMPOSITE_KEYS = {"ownership": ["object_id", "owner_id"], "order_lines": ["order_id", "good_id"]}
+COMPOSITE_KEYS = {"ownership": ["object_id", "owner_id"], "order_lines": ["order_id", "good_id"],
+                  "group_subjects": ["group_id", "subject_id"]}
 
 GENERATORS = {
     "ev_rental": gen_set_ev_rental, "bank": gen_set_bank, "clinic": gen_set_clinic,
@@ -736,23 +747,22 @@ GENERATORS = {
 
 def write_table_set(spark: SparkSession, name: str, tables: dict[str, DataFrame],
                     out_dir: str) -> DataFrame:
-    """Check keys and references, write each table as Parquet, return row counts.
+    """Write each table as Parquet, check keys and references in the files, return row counts.
 
     Struct columns stay nested in Parquet; JSON array columns are text.
     """
+    for table, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{out_dir}/{table}")
+    tables = {table: spark.read.parquet(f"{out_dir}/{table}") for table in tables}
     for table, df in tables.items():
         key = COMPOSITE_KEYS.get(table, [df.columns[0]])
         require_empty(dq_duplicates(df, key, table), f"{name}.{table} key")
     for child, col, parent, pk in FOREIGN_KEYS[name]:
         require_empty(dq_orphans(tables[child], F.col(col), tables[parent], pk),
                       f"{name}.{child}.{col} reference")
-    out = None
-    for table, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{out_dir}/{table}")
-        counted = spark.read.parquet(f"{out_dir}/{table}").agg(
-            F.count("*").alias("rows")).select(F.lit(table).alias("table_name"), "rows")
-        out = counted if out is None else out.unionByName(counted)
-    return out
+    counted = [df.agg(F.lit(table).alias("table_name"), F.count("*").alias("rows"))
+               for table, df in tables.items()]
+    return reduce(DataFrame.unionByName, counted)
 
 
 def scale_from_log(spark: SparkSession, root: str) -> float:

@@ -1,47 +1,24 @@
-"""Spark session settings the jobs rely on, and the shared work folder."""
+"""The shared work folder of a session, and stages written to it."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
-
-# Settings every job expects: UTC timestamps, adaptive execution with skew
-# splitting and partition coalescing, no web UI.
-RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.ui.enabled": "false",
-}
-
-
-def build_session(app_name: str = "campusflow", master: str | None = None,
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
-    builder = SparkSession.builder.appName(app_name)
-    if master:
-        builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
-        builder = builder.config(key, value)
-    return builder.getOrCreate()
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for lineage cuts, stream checkpoints and published tables.
+    """Shared folder for lineage cuts and stream checkpoints.
 
-    Taken from ``spark.checkpoint.dir`` as the cluster names it. Where it is
-    unset (local runs), a folder under the SQL warehouse is used and recorded
-    as the checkpoint folder of this session.
+    Taken from ``spark.checkpoint.dir`` as the cluster names it. Only a session
+    that runs on one machine may leave it unset; a folder under the SQL
+    warehouse is then used and recorded as its checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_campusflow_work"
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_campusflow_work"
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -50,3 +27,14 @@ def work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the work root for one run of one job."""
     return f"{work_root(spark)}/{purpose}/run-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back.
+
+    Later steps then start from files that every executor can read, so a lost
+    executor never costs more than the step that was running.
+    """
+    folder = new_run_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -14,14 +14,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from campusflow.session import work_root
 
-
-def ensure_schema(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """Create the namespace ``name`` if it is absent."""
-    if location is None:
-        location = f"{work_root(spark)}/{name}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
+def ensure_schema(spark: SparkSession, name: str) -> None:
+    """Create the namespace ``name`` in the SQL warehouse if it is absent."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
 
 
 def _ddl(schema: T.StructType) -> str:

@@ -57,8 +57,18 @@ PERFORMANCE_MART = _schema(
     ("activity_category", _S), ("last_update", _TS),
 )
 
+# Weekly figures per department.
+DEPARTMENT_WEEK_MART = _schema(
+    ("department_id", _L), ("num_week", _L), ("students", _L), ("events", _L),
+    ("submissions", _L), ("last_update", _TS),
+)
+
+# The CSV export of the log lacks the arrival time, which the portal adds.
+USER_LOGS_EXPORT = T.StructType(USER_LOGS_RAW.fields[:-1])
+
 SCHEMAS: dict[str, T.StructType] = {
     "user_logs": USER_LOGS_RAW,
+    "user_logs_export": USER_LOGS_EXPORT,
     "departments": DEPARTMENTS,
     "knowledge": KNOWLEDGE,
     "competencies": COMPETENCIES,
@@ -69,6 +79,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "staff_positions": STAFF_POSITIONS,
     "analytics_student": STUDENT_MART,
     "analytics_student_performance": PERFORMANCE_MART,
+    "analytics_department_week": DEPARTMENT_WEEK_MART,
 }
 
 ONTOLOGY_TABLES = ("knowledge", "competencies", "positions", "competency_knowledge",
@@ -84,46 +95,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
     """Read a headed CSV export of table ``name`` with its declared schema.
 
     An unquoted empty field is NULL and a quoted empty field ``""`` is the
     empty string, as a relational bulk loader reads them. Rows that do not fit
-    the schema fail the read.
+    the schema, and headers with other names, fail the read. Only exports whose
+    texts hold line breaks need ``multi_line``: their files can't be split.
     """
     return (spark.read.schema(SCHEMAS[name])
             .option("header", True)
+            .option("enforceSchema", False)
             .option("mode", "FAILFAST")
-            .option("quote", '"')
             .option("escape", '"')
-            .option("multiLine", True)
+            .option("multiLine", multi_line)
             .option("nullValue", None)
             .option("emptyValue", "")
             .csv(path))
 
 
-def read_user_logs(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read the raw weekly activity log (Parquet file or headed CSV)."""
-    if fmt == "csv":
-        return read_csv_table(spark, path, "user_logs")
-    return spark.read.schema(USER_LOGS_RAW).parquet(path)
-
-
-def read_departments(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read the department list (Parquet file or headed CSV)."""
-    if fmt == "csv":
-        return read_csv_table(spark, path, "departments")
-    return spark.read.schema(DEPARTMENTS).parquet(path)
-
-
-def read_ontology(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Read the six competency tables under ``root`` (names may hold quoted commas)."""
-    if fmt == "csv":
-        return {name: read_csv_table(spark, f"{root.rstrip('/')}/{name}.csv", name)
-                for name in ONTOLOGY_TABLES}
-    return {name: read_table(spark, root, name) for name in ONTOLOGY_TABLES}
-
-
 def read_jdbc_table(spark: SparkSession, table: str, host: str, port: int, database: str,
                     user: str, password: str | None = None, *,
                     partition_column: str | None = None, lower_bound: int | None = None,

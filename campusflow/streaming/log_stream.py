@@ -1,194 +1,160 @@
 """Structured Streaming jobs over the activity log as it arrives.
 
-Log lines land as Parquet files in an inbox folder. The jobs read that folder
-as a file stream (declared schema, a bounded number of files per
-micro-batch) and keep their outputs current:
+Log lines land as Parquet files. The jobs read them as a file stream (declared
+schema, a bounded number of files per micro-batch) and keep their outputs
+current:
 
 * ``start_log_load`` cleans, checks and appends every micro-batch to the
   cleaned log and the quarantine;
 * ``start_weekly_average`` keeps per-week sums and counts in state;
 * ``start_student_mart`` and ``start_performance_mart`` keep the mart
-  aggregates per (student, course) in state and upsert the changed pairs
-  into the published mart table after every micro-batch.
+  aggregates per (student, course) in state and append the changed pairs
+  after every micro-batch.
 
 No watermark is set: a late line updates its week or pair whenever it
 arrives, and the state is bounded by the number of weeks or pairs, not by
-time. Progress is checkpointed, and every micro-batch write is idempotent
-(a replayed batch rewrites the same partition, or re-applies the same key
-upsert), so a restart neither loses nor repeats a line.
+time. Progress is checkpointed, and every micro-batch writes a folder of its
+own, which a replay of the batch writes again. So a restart neither loses nor
+repeats a line, and a batch costs what it changes, not what a mart holds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from campusflow.plans import marts
-from campusflow.plans.loading import _cleaned_projection, classify_logs
-from campusflow.sources import catalog
-from campusflow.sources.tables import PERFORMANCE_MART, STUDENT_MART, USER_LOGS_RAW
+from campusflow.plans.loading import classify_logs, kept_logs, load_table, quarantine_columns
+from campusflow.session import new_run_folder
+from campusflow.sources.tables import PERFORMANCE_MART, STUDENT_MART, USER_LOGS_RAW, read_table, table_path
 
 DEFAULT_FILES_PER_TRIGGER = 4
 
 
-def log_stream(spark: SparkSession, inbox: str,
+def log_stream(spark: SparkSession, files: str,
                files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    """The raw log lines arriving in ``inbox`` as a stream (oldest files first)."""
+    """The raw log lines arriving in a folder, or in files of a pattern, oldest files first."""
     return (spark.readStream.schema(USER_LOGS_RAW)
             .option("maxFilesPerTrigger", files_per_trigger)
             .option("latestFirst", False)
-            .parquet(inbox))
+            .parquet(files))
+
 
+def _start(stream: DataFrame, mode: str, to: Callable[[DataFrame], DataFrame], out_dir: str, checkpoint: str,
+           available_now: bool) -> StreamingQuery:
+    """Write ``to(batch)`` of every micro-batch to its own folder under ``out_dir``."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        to(batch).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute")
-    return writer.start()
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
-def kept_stream(lines: DataFrame, departments: DataFrame) -> DataFrame:
-    """Cleaned lines of a raw line stream (stream-static join with the departments)."""
-    classified = classify_logs(lines, departments)
-    return _cleaned_projection(classified.filter(F.col("reason").isNull()))
+def _read(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(out_dir)
 
 
 # Log load --------------------------------------------------------------------
 
 def start_log_load(lines: DataFrame, departments: DataFrame, out_dir: str, checkpoint: str,
                    available_now: bool = True) -> StreamingQuery:
-    """Append each micro-batch, classified, to ``out_dir/classified``.
-
-    The batch is written once, partitioned by batch id and load status; a
-    replayed batch overwrites only its own partitions (dynamic partition
-    overwrite), so the table holds every line exactly once.
-    """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_logs(batch, departments)
-        status = F.when(F.col("reason").isNull(), "kept").otherwise("quarantine")
-        (classified.select(*[F.col(c) for c in USER_LOGS_RAW.fieldNames()], "__depart_int",
-                           "reason", F.lit(batch_id).alias("batch_id"),
-                           status.alias("load_status"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", "load_status").parquet(f"{out_dir}/classified"))
-
-    return _run(lines.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+    """Append each micro-batch, cleaned and typed, with rejected lines marked as such."""
+    return _start(lines, "append", lambda batch: load_table(classify_logs(batch, departments)), out_dir, checkpoint, available_now)
 
 
 def read_stream_load(spark: SparkSession, out_dir: str, kept: bool = True) -> DataFrame:
     """The cleaned log (or the quarantine) written by :func:`start_log_load`."""
-    from pyspark.sql import types as T
-    schema = T.StructType(list(USER_LOGS_RAW.fields) + [
-        T.StructField("__depart_int", T.IntegerType()), T.StructField("reason", T.StringType()),
-        T.StructField("batch_id", T.LongType()), T.StructField("load_status", T.StringType())])
-    table = spark.read.schema(schema).parquet(f"{out_dir}/classified")
-    if kept:
-        return _cleaned_projection(table.filter(F.col("load_status") == "kept"))
-    return (table.filter(F.col("load_status") == "quarantine")
-            .select("courseid", "userid", "num_week", "depart", "s_all_avg", "reason"))
+    columns = load_table(classify_logs(spark.createDataFrame([], USER_LOGS_RAW), spark.createDataFrame([], "id bigint")))
+    table = _read(spark, out_dir, columns.schema)
+    if not kept:
+        return quarantine_columns(table)
+    return table.filter("load_status = 'kept'").drop("reason", "rejected", "load_status", "batch_id")
 
 
 # Weekly average --------------------------------------------------------------
 
 def start_weekly_average(lines: DataFrame, departments: DataFrame, out_dir: str,
                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Per-week sum and count of all events in state; the week table is rewritten per batch.
-
-    The state has one row per week number (at most 53), so the complete
-    result is written for every micro-batch under its batch id.
-    """
-    weekly = (kept_stream(lines, departments).groupBy("num_week")
+    """Per-week sum and count of all events in state, at most 53 rows, all written per batch."""
+    weekly = (kept_logs(lines, departments).groupBy("num_week")
               .agg(F.sum("s_all").alias("total"), F.count("s_all").alias("n")))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{out_dir}/weekly"))
-
-    writer = weekly.writeStream.outputMode("complete").foreachBatch(write_batch)
-    return _run(writer, checkpoint, available_now)
+    return _start(weekly, "complete", lambda batch: batch, out_dir, checkpoint, available_now)
 
 
 def read_weekly_average(spark: SparkSession, out_dir: str) -> DataFrame:
     """Latest per-week averages (rounded to 2 places, ties to even)."""
-    table = spark.read.schema("num_week int, total bigint, n bigint, batch_id bigint").parquet(
-        f"{out_dir}/weekly")
+    table = _read(spark, out_dir, T.StructType.fromDDL("num_week int, total bigint, n bigint"))
     last = table.agg(F.max("batch_id")).scalar()
     return (table.filter(F.col("batch_id") == last)
-            .select("num_week",
-                    F.bround(F.col("total").cast("double") / F.nullif(F.col("n"), F.lit(0)), 2)
-                    .alias("avg_events")))
+            .select("num_week", F.bround(F.col("total") / F.nullif(F.col("n"), F.lit(0)), 2).alias("avg_events")))
 
 
 # Marts -----------------------------------------------------------------------
 
-def _upsert_pairs(spark: SparkSession, qualified: str, schema, changed_keys: DataFrame,
-                  new_rows: DataFrame) -> None:
-    """Replace the rows of ``changed_keys`` by ``new_rows`` and publish a new version."""
-    current = catalog.read_current(spark, qualified, schema)
-    kept = current.join(changed_keys, list(marts.MART_KEYS), "left_anti")
-    merged = new_rows.select(*schema.fieldNames()).unionByName(kept)
-    catalog.publish_version(spark, qualified, catalog.write_version(spark, qualified, merged))
+def start_student_mart(lines: DataFrame, departments: DataFrame, out_dir: str, checkpoint: str,
+                       available_now: bool = True) -> StreamingQuery:
+    """Keep the small mart's pairs current; ``last_update`` is the arrival of the line that last changed one."""
+    state = marts.student_aggregates(kept_logs(lines, departments), with_change=True)
 
+    def rows(changed: DataFrame) -> DataFrame:
+        mart = marts.finish_student_mart(changed.withColumn("last_update", F.col("changed_at")), "last_update")
+        return mart.withColumn("passes", F.col("final_grade").isNotNull())
 
-def start_student_mart(lines: DataFrame, departments: DataFrame, base: DataFrame,
-                       qualified: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Keep the small mart current: changed pairs upserted after every micro-batch.
-
-    A changed pair that passes the grade rule is written with the time of its
-    latest line; one that no longer passes returns to its ``base`` row, or is
-    removed when ``base`` has none.
-    """
-    spark = lines.sparkSession
-    state = marts.student_aggregates(kept_stream(lines, departments), with_arrival=True)
-
-    mart_cols = [c for c in STUDENT_MART.fieldNames() if c not in marts.MART_KEYS]
-    before = base.select(*marts.MART_KEYS, *[F.col(c).alias(f"__base_{c}") for c in mart_cols],
-                         F.lit(True).alias("__in_base"))
-
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        current = changed.select(
-            F.col("userid").alias("student_id"), F.col("courseid").alias("course_id"),
-            "department_id", "semester", "course_year",
-            F.col("grade_text").cast("int").alias("final_grade"),
-            F.col("last_loaded").alias("last_update"), marts.student_passes().alias("__ok"))
-        both = current.join(before, list(marts.MART_KEYS), "left")
-        rows = both.filter(F.col("__ok") | F.col("__in_base").isNotNull()).select(
-            *marts.MART_KEYS,
-            *[F.when(F.col("__ok"), F.col(c)).otherwise(F.col(f"__base_{c}")).alias(c)
-              for c in mart_cols])
-        _upsert_pairs(spark, qualified, STUDENT_MART, current.select(*marts.MART_KEYS), rows)
-
-    writer = state.writeStream.outputMode("update").foreachBatch(write_batch)
-    return _run(writer, checkpoint, available_now)
-
-
-def start_performance_mart(lines: DataFrame, departments: DataFrame, qualified: str,
-                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the performance mart current: changed pairs upserted after every micro-batch.
-
-    The streaming aggregation is the batch mart's own aggregation; a changed
-    pair that stops passing the grade filter is removed. ``last_update`` is
-    the arrival time of the pair's latest line.
-    """
-    spark = lines.sparkSession
-    state = marts.performance_aggregates(kept_stream(lines, departments))
-
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        keys = changed.select(F.col("userid").alias("student_id"),
-                              F.col("courseid").alias("course_id"))
-        rows = marts.finish_performance_mart(changed, departments, F.col("last_loaded"))
-        _upsert_pairs(spark, qualified, PERFORMANCE_MART, keys, rows)
-
-    writer = state.writeStream.outputMode("update").foreachBatch(write_batch)
-    return _run(writer, checkpoint, available_now)
-
-
-def prepare_mart(spark: SparkSession, qualified: str, schema, contents: DataFrame | None) -> None:
-    """Create the mart table, publishing ``contents`` as its first version when given."""
-    catalog.ensure_schema(spark, qualified.split(".")[0])
-    catalog.ensure_table(spark, qualified, schema)
-    if contents is not None:
-        marts.replace_table(spark, qualified, schema, contents)
+    return _start(state, "update", rows, out_dir, checkpoint, available_now)
+
+
+def start_performance_mart(lines: DataFrame, departments: DataFrame, out_dir: str, checkpoint: str,
+                           available_now: bool = True) -> StreamingQuery:
+    """Keep the performance mart's pairs current; every line of a pair changes its row."""
+    state = marts.performance_aggregates(kept_logs(lines, departments))
+
+    def rows(changed: DataFrame) -> DataFrame:
+        mart = marts.finish_performance_mart(changed, departments, F.col("last_loaded"), only_passing=False)
+        return mart.withColumn("passes", F.coalesce(F.col("final_grade").isin(*marts.VALID_GRADES), F.lit(False)))
+
+    return _start(state, "update", rows, out_dir, checkpoint, available_now)
+
+
+def read_mart(spark: SparkSession, out_dir: str, schema: T.StructType, base: DataFrame | None = None) -> DataFrame:
+    """The mart as it stands: of every pair the newest row, if it passes, else its row in ``base``, if any."""
+    changes = _read(spark, out_dir, T.StructType([*schema.fields, T.StructField("passes", T.BooleanType())]))
+    newest = (changes.groupBy(*marts.MART_KEYS).agg(F.max_by(F.struct(*changes.columns), "batch_id").alias("row"))
+              .select("row.*").filter("passes").select(*schema.fieldNames()))
+    if base is None:
+        return newest
+    return newest.unionByName(base.join(newest, list(marts.MART_KEYS), "left_anti"))
+
+
+# Jobs over the tables under a folder -------------------------------------------
+
+def _drained(spark: SparkSession, root: str, start: Callable[..., StreamingQuery]) -> str:
+    """Stream the folder's log through a job until nothing is left; returns the job's output folder."""
+    run = new_run_folder(spark, start.__name__)
+    # As a pattern, the path may be a single file.
+    lines = log_stream(spark, table_path(root, "user_logs") + "*")
+    start(lines, read_table(spark, root, "departments"), f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    return f"{run}/out"
+
+
+def streaming_log_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned log after the whole log has streamed in."""
+    return read_stream_load(spark, _drained(spark, root, start_log_load))
+
+
+def streaming_weekly_average_job(spark: SparkSession, root: str) -> DataFrame:
+    """The average per week after the whole log has streamed in."""
+    return read_weekly_average(spark, _drained(spark, root, start_weekly_average))
+
+
+def streaming_student_mart_job(spark: SparkSession, root: str) -> DataFrame:
+    """The earlier small mart, kept current by the streamed log."""
+    return read_mart(spark, _drained(spark, root, start_student_mart), STUDENT_MART, read_table(spark, root, "analytics_student"))
+
+
+def streaming_performance_mart_job(spark: SparkSession, root: str) -> DataFrame:
+    """The performance mart, kept current by the streamed log."""
+    return read_mart(spark, _drained(spark, root, start_performance_mart), PERFORMANCE_MART)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from campusflow.operators import division
+from campusflow.operators.division import contains_all, missing_elements
 from campusflow.plans import competency as cp
 from helpers import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
 
@@ -35,13 +35,38 @@ def test_matches_reference_sql(spark, folder, job, sql):
     assert_same_rows(rows_of_spark(job(spark, root)), rows_of_sql(duck(root), sql))
 
 
-@pytest.mark.parametrize("bound", [0, 5])
-@pytest.mark.parametrize("job,sql", [CASES[0], CASES[1], CASES[3]],
-                         ids=["competencies", "positions", "gaps"])
-def test_join_form_matches_array_form(spark, monkeypatch, job, sql, bound):
-    """Force the unbounded (salted join, chunked lists) form of the division and compare."""
-    monkeypatch.setattr(division, "DEFAULT_REQUIREMENT_BOUND", bound)
-    monkeypatch.setattr(division.contains_all, "__defaults__", (bound, 8))
-    monkeypatch.setattr(division.missing_elements, "__defaults__", (bound, 8))
-    root = data_dir("odd")
-    assert_same_rows(rows_of_spark(job(spark, root)), rows_of_sql(duck(root), sql))
+def test_division_with_a_common_element_and_targets_without_requirements(spark):
+    """Nearly every subject holds element 1, and most targets require nothing."""
+    have = {(s, e) for s in range(300) for e in range(1, 6) if e == 1 and s % 50 or (s * e) % 7 == 0}
+    requires = {(t, e) for t in range(5) for e in range(1, t + 2)} | {(5, 99)}
+    subjects, targets = range(302), range(60)
+    pairs = lambda rows, a, b: spark.createDataFrame([*rows, *list(rows)[:20]], f"{a} bigint, {b} bigint")
+    ids = lambda values, name: spark.createDataFrame([(v,) for v in values], f"{name} bigint")
+    given = (pairs(have, "s", "e"), pairs(requires, "t", "e"), ids(subjects, "s"), ids(targets, "t"), "s", "t", "e")
+    missing = {(s, t, e) for s in subjects for t, e in requires if (s, e) not in have}
+    lacking = {(s, t) for s, t, _ in missing}
+    found = rows_of_spark(contains_all(*given))
+    assert set(found) == {(s, t) for s in subjects for t in targets} - lacking and len(found) == len(set(found))
+    found = rows_of_spark(missing_elements(*given))
+    assert set(found) == missing and len(found) == len(missing)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_training_plan_follows_from_the_rules(spark, folder):
+    con = duck(data_dir(folder))
+    violations = rows_of_sql(con, cp.ASSIGNMENT_VIOLATIONS_SQL)
+    ck, pc, held = ({tuple(r) for r in rows_of_sql(con, sql)} for sql in (
+        "SELECT competency_id, knowledge_id FROM competency_knowledge", "SELECT position_id, competency_id FROM position_competency",
+        "SELECT employee_id, knowledge_id FROM staff_knowledge"))
+    known, competencies, positions = ({r[0] for r in rows_of_sql(con, f"SELECT * FROM {t}")} for t in ("knowledge", "competencies", "positions"))
+
+    def opened(knows: set) -> set:
+        holds = {c for c in competencies if {k for x, k in ck if x == c} <= knows}
+        return {p for p in positions if {c for x, c in pc if x == p} <= holds}
+
+    want = []
+    for who in {r[0] for r in violations}:
+        knows = {k for e, k in held if e == who} & known
+        useful = {k for e, p, _ in violations if e == who for x, c in pc if x == p and c in competencies for y, k in ck if y == c} & known
+        want.append((who, tuple(sorted(useful - knows)), tuple(sorted(opened(knows | useful) - opened(knows)))))
+    assert want and sorted(rows_of_spark(cp.training_plan_job(spark, data_dir(folder)))) == sorted(want)

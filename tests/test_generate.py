@@ -5,6 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from campusflow.functions.draws import uniform_int
+from campusflow.operators.numbering import start_offsets
 from campusflow.plans import generate as gen
 from campusflow.sources.tables import read_table
 from helpers import data_dir, rows_of_spark
@@ -97,3 +99,19 @@ def test_hr_dataset_writes_csv(spark, names, scratch_dir):
     assert counts["salary_history"] == hist.count()
     emps = spark.read.option("header", True).csv(f"{out}/employees")
     assert emps.filter(F.col("address").contains("\n")).count() == 0
+
+
+def test_too_few_names_raise(spark, names):
+    with pytest.raises(ValueError, match="unique names"):
+        gen.gen_positions(*names, n=99)
+
+
+def test_wide_ranges_are_drawn_from_end_to_end(spark):
+    drawn = [r[0] for r in spark.range(400).select(uniform_int(1, "wide", [F.col("id")], 1, 1 << 40)).collect()]
+    assert min(drawn) < 1 << 36 and max(drawn) > 15 << 36 and max(drawn) <= 1 << 40
+
+
+def test_numbering_goes_on_across_blocks(spark):
+    counts = [(k, k % 3) for k in range(40)]
+    rows = start_offsets(spark.createDataFrame(counts, "k bigint, n bigint"), "k", "n", block=7).collect()
+    assert {r.k: r["__start"] for r in rows} == {k: sum(n for _, n in counts[:k]) for k, _ in counts}

@@ -1,9 +1,14 @@
-"""Portal questions and log loading against their reference SQL."""
+"""Portal questions and log loading against reference SQL or plain Python over the same lines."""
+
+from collections import defaultdict
+from statistics import mean
 
 import pytest
 
 from campusflow.plans import loading, portal
+from campusflow.sources.tables import DEPARTMENTS, USER_LOGS_RAW, read_csv_table, read_table
 from helpers import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
+from log_lines import kept_lines, raw_line
 
 CASES = [
     (loading.load_user_logs_job, loading.LOAD_USER_LOGS_SQL),
@@ -21,7 +26,6 @@ CASES = [
     (portal.weekly_average_job, portal.WEEKLY_AVERAGE_SQL),
     (portal.dept_most_excellent_job, portal.DEPT_MOST_EXCELLENT_SQL),
     (portal.dept_most_failing_job, portal.DEPT_MOST_FAILING_SQL),
-    (portal.peak_week_by_base_job, portal.PEAK_WEEK_BY_BASE_SQL),
     (portal.mean_cleaned_column_job, portal.MEAN_CLEANED_COLUMN_SQL),
     (portal.course_weekly_activity_job, portal.COURSE_WEEKLY_ACTIVITY_SQL),
 ]
@@ -32,3 +36,105 @@ CASES = [
 def test_matches_reference_sql(spark, folder, job, sql):
     root = data_dir(folder)
     assert_same_rows(rows_of_spark(job(spark, root)), rows_of_sql(duck(root), sql), tol=1e-5)
+
+
+FOLDERS = pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+
+
+@FOLDERS
+def test_peak_week(spark, folder):
+    groups = defaultdict(list)
+    for line in kept_lines(data_dir(folder)):
+        groups[line["num_week"], line["name_osno"]].append(line)
+    average = lambda rows, c: mean(v) if (v := [x[c] for x in rows if x[c] is not None]) else None
+    by_week = defaultdict(dict)
+    for (week, base), rows in groups.items():
+        by_week[week][base] = [average(rows, c) for c in ("s_all", "s_course_viewed", "s_q_attempt_viewed")]
+    height = {week: mean(v) if (v := [b[0] for b in bases.values() if b[0] is not None]) else float("inf") for week, bases in by_week.items()}
+    peak = min(height, key=lambda w: (-height[w], w))
+    label = {"1": "бюджет", "2": "контракт"}
+    want = [(label.get(base, base), peak, *values) for base, values in by_week[peak].items()]
+    assert_same_rows(rows_of_spark(portal.peak_week_by_base_job(spark, data_dir(folder))),
+                     [tuple(None if v is None else round(v, 2) if isinstance(v, (int, float)) and i > 1 else v for i, v in enumerate(r)) for r in want])
+
+
+@FOLDERS
+def test_activity_drop(spark, folder):
+    place = lambda week: week - 100 if week >= 36 else week
+    events, ends = defaultdict(dict), {}
+    for line in kept_lines(data_dir(folder)):
+        course, week = line["courseid"], line["num_week"]
+        ends[course] = max(ends.get(course, -100), place(week))
+        if line["s_all"] is not None:
+            own = events[course, line["userid"]]
+            own[week] = own.get(week, 0) + line["s_all"]
+    want = []
+    for (course, user), own in events.items():
+        weeks = sorted(own, key=place)
+        active = [w for w in weeks if own[w] > 0]
+        drops = [(w, own[w], m) for i, w in enumerate(weeks) if i and place(w) < ends[course] and own[w] < 0.5 * (m := mean(own[x] for x in weeks[:i]))]
+        if active and (place(active[-1]) < ends[course] or drops):
+            want.append((course, user, place(active[-1]) < ends[course], active[-1], *(drops[0] if drops else (None,) * 3)))
+    assert_same_rows(rows_of_spark(portal.course_activity_drop_job(spark, data_dir(folder))),
+                     [(*r[:-1], None if r[-1] is None else float(r[-1])) for r in want])
+
+
+def test_approximate_counts_are_near_the_exact_ones(spark):
+    root = data_dir("sf0.001")
+    lines, raw = kept_lines(root), rows_of_sql(duck(root), "SELECT courseid, COUNT(DISTINCT userid) FROM user_logs GROUP BY courseid")
+    near = lambda got, want: abs(got - want) <= max(1, 0.05 * want)
+    assert near(portal.approx_departments_count_job(spark, root).first()[0], len({x["depart"] for x in lines} - {None}))
+    per_grade = {g: len({x["userid"] for x in lines if x["namer_level"] == g}) for g in "2345"}
+    got = dict(rows_of_spark(portal.approx_students_per_grade_job(spark, root)))
+    assert set(got) == {g for g, n in per_grade.items() if n} and all(near(n, per_grade[g]) for g, n in got.items())
+    got = dict(rows_of_spark(portal.approx_students_per_course_job(spark, root)))
+    assert set(got) == {c for c, _ in raw} and all(near(got[c], n) for c, n in raw)
+
+
+def test_previews_and_samples_hold_rows_of_the_log(spark):
+    root = data_dir("sf0.001")
+    logs = rows_of_spark(loading.kept_logs_job(spark, root))
+    preview = rows_of_spark(portal.clean_logs_preview_job(spark, root))
+    assert len(preview) == 10 and all(r in logs for r in preview)
+    raw = read_table(spark, root, "user_logs")
+    sample = rows_of_spark(portal.sample_logs_job(spark, root))
+    assert len(sample) == 5 and sample == rows_of_spark(portal.sample_rows(raw.repartition(5), 5, 42).select("courseid", "userid", "num_week", "s_all", "depart"))
+    assert sample != rows_of_spark(portal.sample_rows(raw, 5, 43).select("courseid", "userid", "num_week", "s_all", "depart"))
+    assert_same_rows(rows_of_spark(loading.read_portal_table_job(spark, root).select("courseid", "depart")), rows_of_sql(duck(root), "SELECT courseid, depart FROM user_logs"))
+
+
+def test_load_writes_typed_columns_and_counts(spark, tmp_path):
+    raw = spark.createDataFrame([
+        raw_line(courseid=1, userid=1, num_week=40, depart='"1"', s_all_avg=" 3,5 "), raw_line(courseid=2, userid=1, num_week=40, depart=""),
+        raw_line(courseid=3, userid=1, num_week=40, depart="x"), raw_line(courseid=4, userid=1, num_week=40, depart="7")], USER_LOGS_RAW)
+    report = loading.load_user_logs(raw, spark.createDataFrame([(1, "a")], DEPARTMENTS), str(tmp_path / "logs"))
+    assert (report.read, report.kept, report.quarantined) == (4, 2, 2)
+    files = spark.read.parquet(str(tmp_path / "logs" / "load_status=kept"))
+    assert dict(files.dtypes)["depart"] == "int" and dict(files.dtypes)["s_all_avg"] == "float"
+    assert {(r.courseid, r.depart, r.s_all_avg) for r in files.collect()} == {(1, 1, 3.5), (2, None, None)}
+    assert {(r.courseid, r.depart, r.reason) for r in report.quarantine.collect()} == {(3, "x", "bad_depart"), (4, "7", "unknown_depart")}
+
+
+def test_csv_exports(spark, tmp_path):
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    columns = USER_LOGS_RAW.fieldNames()[:-1]
+    line = lambda **v: ",".join(v.get(c, "") for c in columns)
+    (exports / "user_logs.csv").write_text("\n".join([
+        ",".join(columns), line(courseid="1", userid="1", num_week="40", depart='"""1"""', leveled='"2\n"', s_all_avg='"3,5"', name_vatt='""'),
+        line(courseid="2", userid="1", num_week="40", depart="9"), ""]))
+    (exports / "departments.csv").write_text('id,name\n1," Кафедра, ""А"""\n')
+    for name, text in {"knowledge": "knowledge_id,knowledge_name\n1,a\n", "competencies": "competency_id,competency_name\n1,b\n",
+                       "positions": "position_id,position_name\n1,c\n", "competency_knowledge": "competency_id,knowledge_id\n1,5\n",
+                       "position_competency": "position_id,competency_id\n1,1\n", "staff_knowledge": "employee_id,full_name,knowledge_id\n1,d,\n"}.items():
+        (exports / f"{name}.csv").write_text(text)
+    report = loading.load_csv_exports(spark, str(exports), str(tmp_path / "store"))
+    row = report.logs.first()
+    assert (row.depart, row.leveled, row.s_all_avg, row.name_vatt, row.name_formopril) == (1, "2\n", 3.5, "", None)
+    assert (report.kept, report.quarantined) == (1, 1)
+    assert spark.read.parquet(str(tmp_path / "store/departments")).first().name == ' Кафедра, "А"'
+    with pytest.raises(ValueError, match="unknown knowledge_id"):
+        loading.load_csv_exports(spark, str(exports), str(tmp_path / "strict"), strict=True)
+    (exports / "departments.csv").write_text("id,name\n1,a,too many\n")
+    with pytest.raises(Exception):
+        read_csv_table(spark, str(exports / "departments.csv"), "departments").collect()

@@ -37,12 +37,15 @@ def test_students_get_every_subject(spark):
     assert t["students"].count() == 250
     assert t["grades"].count() == 250 * 30
     assert t["grades"].select("student_id", "subject_id").distinct().count() == 250 * 30
+    assert t["group_subjects"].count() == 10 * 30
 
 
 def test_support_desk_exact_comment_total(spark):
     t = ts.gen_set_support_desk(spark, 1.0)
     total = sum(len(json.loads(r.comments)) for r in t["tickets"].select("comments").collect())
     assert total == 15000
+    solved = t["tickets"].filter("status IN ('решена', 'закрыта')").count()
+    assert t["agents"].agg(F.sum("solved_tickets")).first()[0] == solved
 
 
 def test_food_delivery_dishes_come_from_the_order_restaurant(spark):
