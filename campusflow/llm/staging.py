@@ -1,25 +1,11 @@
-"""Helpers shared by the text operators: written stages and functions over text batches."""
+"""Functions over batches of whole texts."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-
-from campusflow.session import new_run_folder
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
-
-    Later steps then start from files that every executor can read, so a lost
-    executor never costs more than the step that was running.
-    """
-    spark = df.sparkSession
-    folder = new_run_folder(spark, purpose)
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+from pyspark.sql import DataFrame
 
 
 def map_texts(df: DataFrame, key: str, text: str, schema: str,
@@ -43,8 +29,3 @@ def map_texts(df: DataFrame, key: str, text: str, schema: str,
 
     chosen = df.select(df[key].alias(key), df[text].cast("binary").alias("_text"))
     return chosen.mapInArrow(apply, f"`{key}` {key_type}, {schema}")
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of the folder."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
