@@ -20,6 +20,7 @@ from campusflow.functions.cleaning import (
 )
 from campusflow.operators.joins import require_known
 from campusflow.session import new_run_folder
+from campusflow.sources import catalog
 from campusflow.sources.tables import ONTOLOGY_TABLES, USER_LOGS_RAW, read_csv_table, read_portal_table, read_table
 
 # Column order of the cleaned log: the export's columns with the department id
@@ -159,6 +160,36 @@ def load_user_logs_job(spark: SparkSession, root: str) -> DataFrame:
                           new_run_folder(spark, "load_user_logs")).logs
 
 
+LOG_KEYS = ("courseid", "userid", "num_week")
+
+
+def newest_lines(logs: DataFrame) -> DataFrame:
+    """One whole line per (course, student, week): the latest to arrive, ties to the greater values."""
+    values = [c for c in logs.columns if c not in (*LOG_KEYS, "loaded_at")]
+    newest = logs.groupBy(*LOG_KEYS).agg(F.max(F.struct("loaded_at", *values)).alias("line"))
+    return newest.select(*[F.col(c if c in LOG_KEYS else f"line.{c}").alias(c) for c in logs.columns])
+
+
+def merge_log_delivery(spark: SparkSession, qualified: str, delivery: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """Merge cleaned lines into the stored log and publish it as a new version.
+
+    The order and number of deliveries don't matter, and merging one again
+    changes nothing. ``current`` stands in for the log as stored by earlier runs.
+    """
+    catalog.ensure_schema(spark, qualified.split(".")[0])
+    catalog.ensure_table(spark, qualified, delivery.schema)
+    current = catalog.read_current(spark, qualified, delivery.schema) if current is None else current
+    path = catalog.write_version(spark, qualified, newest_lines(current.unionByName(delivery)))
+    catalog.publish_version(spark, qualified, path)
+    return catalog.read_current(spark, qualified, delivery.schema)
+
+
+def merge_log_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
+    """The log as one delivery into an empty store."""
+    delivery = kept_logs_job(spark, root)
+    return merge_log_delivery(spark, "dmr.user_logs", delivery, spark.createDataFrame([], delivery.schema))
+
+
 def load_csv_exports(spark: SparkSession, exports: str, out_dir: str, strict: bool = False) -> LoadReport:
     """Fill the portal's store from the CSV exports in a folder, one folder or file per table.
 
