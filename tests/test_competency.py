@@ -70,3 +70,27 @@ def test_training_plan_follows_from_the_rules(spark, folder):
         useful = {k for e, p, _ in violations if e == who for x, c in pc if x == p and c in competencies for y, k in ck if y == c} & known
         want.append((who, tuple(sorted(useful - knows)), tuple(sorted(opened(knows | useful) - opened(knows)))))
     assert want and sorted(rows_of_spark(cp.training_plan_job(spark, data_dir(folder)))) == sorted(want)
+
+
+def test_small_graph_with_known_answers(spark):
+    """Seven employees, eight competencies and five positions, worked out by hand."""
+    needs = {1: [1, 2, 3], 2: [4, 5], 3: [1, 4, 5], 4: [5, 6, 7], 5: [1, 9], 6: [8, 9], 7: [4, 10], 8: [4, 5]}
+    asks = {1: [2, 3], 2: [2, 3], 3: [5], 4: [2], 5: [3]}
+    knows = {1: [1, 4, 5], 2: [1, 4, 5], 3: [1, 2, 9], 4: [5, 6, 7], 5: [5, 6, 7], 6: [4, 5, 10], 7: [1, 2, 3]}
+    edges = lambda of: [(a, b) for a, bs in of.items() for b in bs]
+    nodes = lambda n, name: spark.createDataFrame([(i, f"{name} {i}") for i in range(1, n + 1)], f"{name}_id bigint, {name}_name string")
+    g = cp.CompetencyGraph(
+        nodes(10, "knowledge"), nodes(8, "competency"), nodes(5, "position"),
+        spark.createDataFrame(edges(needs), "competency_id bigint, knowledge_id bigint"),
+        spark.createDataFrame(edges(asks), "position_id bigint, competency_id bigint"),
+        spark.createDataFrame([(e, str(e), k) for e, k in edges(knows)], "employee_id bigint, full_name string, knowledge_id bigint"),
+        spark.createDataFrame([(1, 1), (5, 5), (5, 5), (7, 4)], "employee_id bigint, position_id bigint"))
+    competencies = {1: [2, 3, 8], 2: [2, 3, 8], 3: [5], 4: [4], 5: [4], 6: [2, 7, 8], 7: [1]}
+    assert sorted(rows_of_spark(cp.employee_competencies(g))) == edges(competencies)
+    assert sorted(rows_of_spark(cp.employee_positions(g))) == edges({1: [1, 2, 4, 5], 2: [1, 2, 4, 5], 3: [3], 6: [4]})
+    # Once position 4 also asks for competency 4, nobody may take it.
+    assert sorted(rows_of_spark(cp.requirements_changed(g, [(4, 4)]))) == edges({1: [1, 2, 5], 2: [1, 2, 5], 3: [3]})
+    assert sorted(rows_of_spark(cp.assignment_violations(g))) == [(5, 5, 1), (7, 4, 1)]
+    assert {k for e, p, k in rows_of_spark(cp.knowledge_to_position(g)) if (e, p) == (5, 5)} == {1, 4}
+    assert cp.competency_gaps(g).count() == 79 and cp.position_gaps(g).count() == 33
+    assert sorted(rows_of_spark(cp.training_plan(g))) == [(5, (1, 4), (1, 2, 4, 5)), (7, (4, 5), (1, 2, 4, 5))]
