@@ -56,11 +56,6 @@ def parse_int_text(text: str | Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
 
 
-def clean_int(c: str | Column) -> Column:
-    """Quoted integer text -> int; NULL when empty or not a whole number in range."""
-    return parse_int_text(department_text(c))
-
-
 def present_but_unparsed(text: str | Column, parsed: str | Column) -> Column:
     """True where normalised text is non-blank but did not parse (never NULL)."""
     text, parsed = _col(text), _col(parsed)
@@ -78,11 +73,6 @@ def parse_decimal_text(text: str | Column) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("float"))
 
 
-def decimal_comma_float(c: str | Column) -> Column:
-    """Decimal-comma text -> float; NULL when empty or not a number."""
-    return parse_decimal_text(average_text(c))
-
-
 def digits_only(c: str | Column) -> Column:
     """Guard: the text is one or more digits and nothing else."""
     return _col(c).rlike(DIGITS_ONLY)

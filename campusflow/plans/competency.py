@@ -484,7 +484,7 @@ def load_ontology_job(spark, root):
     return load_ontology(_graph(spark, root), new_run_folder(spark, "load_ontology"))
 
 
-# Reference SQL (DuckDB): the rules as double NOT EXISTS ------------------------
+# The same in DuckDB SQL, with the rules as double NOT EXISTS, for tests ----------
 
 GRAPH_CTES = """
 WITH emp AS (SELECT DISTINCT employee_id FROM staff_knowledge),

@@ -37,10 +37,6 @@ CHANGE_WEIGHTS = (0.2, 0.3, 0.3, 0.1, 0.1)
 HISTORY_BLOCK = 100_000
 
 
-def _arr(values) -> F.Column:
-    return F.array(*[F.lit(v) for v in values])
-
-
 def _pick_names(names: DataFrame, n: int, seed: int, column: str, id_col: str) -> DataFrame:
     """``n`` names in seeded hash order, numbered 1..n; raises when there are fewer."""
     available = names.count()

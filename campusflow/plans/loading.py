@@ -21,7 +21,7 @@ from campusflow.functions.cleaning import (
 from campusflow.operators.joins import require_known
 from campusflow.session import new_run_folder
 from campusflow.sources import catalog
-from campusflow.sources.tables import ONTOLOGY_TABLES, USER_LOGS_RAW, read_csv_table, read_portal_table, read_table
+from campusflow.sources.tables import ONTOLOGY_TABLES, read_csv_table, read_portal_table, read_table
 
 # Column order of the cleaned log: the export's columns with the department id
 # moved to the end, as the retyping step leaves it.
@@ -310,7 +310,7 @@ def late_log_rows_job(spark: SparkSession, root: str) -> DataFrame:
     return late_log_rows(read_table(spark, root, "user_logs"))
 
 
-# Reference SQL (DuckDB) for the cleaned log: the same rules written as one
+# DuckDB SQL for the cleaned log: the same rules written as one
 # query, used by the tests as an independent formulation.
 KEPT_LOGS_SQL = r"""
 WITH typed AS (

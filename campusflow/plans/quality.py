@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from campusflow.functions.cleaning import INTEGER_TEXT, department_text
 from campusflow.operators.quality import dq_domain, dq_duplicates, dq_nulls, dq_orphans
@@ -52,7 +51,7 @@ def dq_domain_job(spark: SparkSession, root: str) -> DataFrame:
                                    "analytics_student_performance")))
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------
+# The same in DuckDB SQL, for tests ----------------------------------------------
 
 DQ_DUPLICATES_SQL = """
 SELECT 'analytics_student' AS table_name,

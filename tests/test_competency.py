@@ -1,4 +1,4 @@
-"""Competency rules and reports against their reference SQL (double NOT EXISTS)."""
+"""Competency rules and reports against SQL over the same tables (double NOT EXISTS)."""
 
 import pytest
 
@@ -30,7 +30,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, sql):
+def test_matches_sql(spark, folder, job, sql):
     root = data_dir(folder)
     assert_same_rows(rows_of_spark(job(spark, root)), rows_of_sql(duck(root), sql))
 

@@ -1,4 +1,4 @@
-"""Portal questions and log loading against reference SQL or plain Python over the same lines."""
+"""Portal questions and log loading against SQL or plain Python over the same lines."""
 
 from collections import defaultdict
 from statistics import mean
@@ -33,7 +33,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, sql):
+def test_matches_sql(spark, folder, job, sql):
     root = data_dir(folder)
     assert_same_rows(rows_of_spark(job(spark, root)), rows_of_sql(duck(root), sql), tol=1e-5)
 

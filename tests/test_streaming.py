@@ -1,7 +1,5 @@
 """Streaming jobs: the same tables as in one batch, after a stop and restart, late and repeated lines included."""
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
