@@ -10,7 +10,7 @@ is carried as two bitmaps, so a conflict is one bit operation.
 from __future__ import annotations
 
 import re
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Hashable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
