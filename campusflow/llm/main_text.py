@@ -24,7 +24,10 @@ SURGE_CHARS = 60
 #: Share of the longest stretch's text that another stretch must reach.
 FAIR_SHARE = 0.25
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+# A tag ends at the first ">" outside a quoted value. Whatever a page leaves open ends with the page, and nothing is
+# tried twice, so the time stays proportional to the page however broken it is.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|"""
+                   r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)""", re.S)
 # Elements whose content is never text, up to their own end tag.
 RAW = frozenset("script style noscript template textarea title svg math iframe object canvas select".split())
 # Elements that stand around the main text.
@@ -35,19 +38,29 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Words in a class, id or role that mark furniture.
 NAMED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
+    r"(?:^|[\s_-])(?:ads?|adbox|adslot|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
     r"footer|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|promotion|related|replies|respond|search|share|"
     r"sharing|sidebar|signup|social|sponsored|sponsor|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# The same for elements that hold an article: only names of comments and teasers.
+OTHER_ARTICLE = re.compile(r"(?:^|[\s_-])(?:comments?|repl(?:y|ies)|related|teaser|promo|sponsored)(?=$|[\s_-])", re.I)
+# Names of the head of a site, where they stand outside the article.
+SITE_HEAD = re.compile(r"(?:^|\s)(?:(?:site|top|global)[_-])?(?:header|masthead)(?=$|\s)", re.I)
+# Names that only tell what stands elsewhere, such as has-sidebar.
+MODIFIER = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[_-]\S*|comments?[_-](?:open|closed))(?!\S)", re.I)
+HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HOLDERS = frozenset(("article", "main"))
 
 
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in FURNITURE or tag == "header" and not in_article:
         return True
-    if not attributes or tag in ("html", "body", "article", "main"):
+    if not attributes or tag in ("html", "body", "main"):
         return False
-    return any(NAMED.search(a or b or c) for a, b, c in NAMES.findall(attributes))
+    names = [MODIFIER.sub("", HUMP.sub("-", a or b or c)) for a, b, c in NAMES.findall(attributes)]
+    if tag == "article":
+        return any(map(OTHER_ARTICLE.search, names))
+    return any(NAMED.search(name) or not in_article and SITE_HEAD.search(name) for name in names)
 
 
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
@@ -56,6 +69,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
     parts: list[str] = []
     linked = at = article = 0
     skipped, depth, in_link = "", 0, False  # the furniture element being skipped, and how deep it is nested in itself
+    begun = False  # whether an article has begun
 
     def end_line() -> None:
         nonlocal linked
@@ -79,15 +93,15 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             continue
         closing = bool(match[1])
         if tag in RAW and not closing:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
+            end = re.compile(rf"</{tag}(?=[\s/>])[^>]*+(?:>|\Z)", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif skipped:
             if tag == skipped:
                 depth += -1 if closing else 1
                 if not depth:
                     skipped = ""
-            elif tag in HOLDERS and not closing and article == 0:
-                skipped, article = "", 1  # furniture that was never closed ends where an article begins
+            elif tag in HOLDERS and not closing and not begun and not _is_furniture(tag, match[3], False):
+                skipped, article, begun = "", 1, True  # furniture that was never closed ends where the article begins
         elif not closing and _is_furniture(tag, match[3], article > 0):
             if tag not in VOID and not match[3].endswith("/"):
                 if tag not in INLINE:
@@ -100,6 +114,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             end_line()
             if tag in HOLDERS:
                 article = max(0, article + (-1 if closing else 1))
+                begun = True
     add(page[at:])
     end_line()
     return lines

@@ -1,5 +1,9 @@
 """Main text of pages: made-up pages with known articles."""
 
+import time
+
+import pytest
+
 from campusflow.llm.main_text import extract_main_text, main_text, stretches
 
 STORY = ["The river rose in the night and took the lower bridge with it.", "By morning the square was dry again &amp; the market opened.",
@@ -28,6 +32,26 @@ def test_white_space_and_inline_tags():
     assert main_text("<article><p>A <b>bold</b>\n\n word&nbsp;here.</p><p></p><p>x</p></article>") == "A bold word here. x"
 
 
+def test_names_in_any_spelling():
+    told = f"<div class='articleBody has-sidebar comments-open'><p>{'</p><p>'.join(STORY)}</p></div>"
+    around = ("<div class='site-header'>The river paper, printed every day of the week.</div>"
+              "<div class='siteNav'>All the places where this paper is sold today.</div>")
+    assert main_text(page(f"{around}{told}<div class='commentList'><p>{'I saw the boats, too! ' * 9}</p></div>")) == TOLD
+
+
+def test_comments_marked_as_articles():
+    comment = "<article class='comment'><p>I was there and saw it all.</p></article>"
+    assert main_text(f"<article><p>The story.</p></article><section id='comments'>{comment}</section>") == "The story."
+    assert main_text(f"<main><p>The story.</p></main>{comment}") == "The story."
+
+
+@pytest.mark.parametrize("broken", ["<a href=\"", "<p title='x", "<a b", "<!", "<!--", "<script>", "<", "a\"b", "</script "])
+def test_time_grows_with_the_page_however_broken(broken):
+    begin = time.process_time()
+    main_text("<p>" + broken * 100_000)
+    assert time.process_time() - begin < 10
+
+
 def test_stretches_lie_between_surge_and_dive():
     assert stretches([0, 10, 0, 50, 60, 0, 0, 0, 5, 0, 0, 0, 80], 3, 60) == [(0, 5), (10, 13)]
 
