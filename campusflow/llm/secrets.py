@@ -96,7 +96,8 @@ def labelled_strings(docs: DataFrame, key: str = "doc_id", text: str = "text",
                      documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Training samples (sample, is_random): words of about ``documents`` texts, and random strings.
 
-    Texts are chosen by their keys, so copies of one text don't crowd the sample. Words with a digit are left out, as they may be secrets. Pairs of words are
+    Texts are chosen by their keys, so copies of one text don't crowd the sample.
+    Words with a digit are left out, as they may be secrets. Pairs of words are
     joined the way identifiers are, some with a number at the end.
     """
     share = min(1.0, documents / max(docs.count(), 1))
@@ -132,9 +133,13 @@ def find_secrets(text: str, ratios: np.ndarray) -> list[tuple[int, int, int, int
         if any(len(m[0]) >= HEX_CHARS for m in strings):
             found += [(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text) if m.end() - m.start() >= HEX_CHARS]
     known = sorted((s, e) for s, _, e, _ in found)
+    begun = reach = 0  # findings that begin before the string ends, and how far they reach
     for m in strings:
         s, e = m.span()
-        if any(c.isdigit() for c in m[0]) and not m[0].isdigit() and not any(a < e and s < b for a, b in known):
+        while begun < len(known) and known[begun][0] < e:
+            reach = max(reach, known[begun][1])
+            begun += 1
+        if reach <= s and any(c.isdigit() for c in m[0]) and not m[0].isdigit():
             ratio = randomness(m[0], ratios)
             if ratio > MARGIN and ratio > MARGIN_PER_CHAR * (e - s):
                 found.append((s, 3, e, s))
