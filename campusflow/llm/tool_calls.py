@@ -1,14 +1,13 @@
 """Tool calls in chats: link results, order calls by what they need, check and serialise them.
 
 An argument may name the result of another call as ``$result:<call id>``; that
-call then has to come first. The order is found in rounds, each over the links
-that are still open, so their number is that of the longest chain of calls.
+call then has to come first. The order is found in rounds over the links that
+are still open. Each round also halves the chains of calls that need one other
+call, so long chains take few rounds.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,20 +28,25 @@ def call_steps(links: DataFrame) -> DataFrame:
     that need nothing are at step 0 and aren't returned. Calls on a cycle, or
     behind one, get no step.
     """
-    waiting, found, step = stored(links.distinct(), "call-links"), [], 0
-    left = waiting.count()
-    while left:
-        step += 1
-        blocked = waiting.select(*CALL).distinct()
-        still = stored(waiting.join(blocked.withColumnRenamed("call_id", "needs"), ["conv_id", "needs"], "left_semi")
-                       .select(*CALL, "needs"), "call-links")
-        before, left = left, still.count()
-        if left == before:
-            found.append(blocked.withColumn("step", F.lit(None).cast("int")))
-            break
-        found.append(blocked.join(still.select(*CALL).distinct(), CALL, "left_anti").withColumn("step", F.lit(step)))
-        waiting = still
-    return reduce(DataFrame.union, found) if found else waiting.select(*CALL, F.lit(0).alias("step"))
+    # A row says that a call comes at least ``above`` steps after the one it needs or, if that is null, after the start.
+    waiting = stored(links.select(*CALL, "needs").distinct().withColumn("above", F.lit(1).cast("long")), "call-links")
+    blocked = lambda: waiting.where("needs IS NOT NULL").select(*CALL).distinct().count()
+    longest, left, before = waiting.count(), blocked(), None
+    needs, above = F.col("needs"), F.col("above")
+    while left and left != before:
+        needed = waiting.groupBy("conv_id", F.col("call_id").alias("needs")).agg(
+            F.count("needs").alias("open"), F.max("needs").alias("next"), F.max(F.when(needs.isNotNull(), above)).alias("to_next"),
+            F.max(F.when(needs.isNull(), above)).alias("to_start"))
+        # What needs only one other call is skipped: the link goes on to that one. No chain is longer than there are links.
+        start = F.struct(F.lit(None).cast(links.schema["needs"].dataType).alias("needs"), (above + F.coalesce("to_start", F.lit(0))).alias("above"))
+        onward = F.struct(F.col("next").alias("needs"), F.least(above + F.col("to_next"), F.lit(longest)).alias("above"))
+        same = F.struct(needs, above)
+        ways = (F.when(needs.isNull() | (F.col("open") > 1), F.array(same))
+                .when(F.col("open") == 1, F.array(onward, start)).otherwise(F.array(start)))
+        waiting = stored(waiting.join(needed, ["conv_id", "needs"], "left").select(*CALL, F.explode(ways).alias("way"))
+                         .groupBy(*CALL, "way.needs").agg(F.max("way.above").alias("above")), "call-links")
+        before, left = left, blocked()
+    return waiting.groupBy(*CALL).agg(F.when(F.count("needs") == 0, F.max("above")).cast("int").alias("step"))
 
 
 def _problems(given: Column, expected: Column) -> Column:
@@ -59,7 +63,7 @@ def _problems(given: Column, expected: Column) -> Column:
                     F.transform(unknown, lambda a: F.concat(F.lit("unknown "), a)))
 
 
-def format_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
+def format_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame, turns: DataFrame | None = None) -> DataFrame:
     """One canonical JSON message per call, in an order that (conv_id, step, turn, call_id) gives.
 
     ``calls`` has conv_id, turn, call_id, name and arguments (JSON text);
@@ -69,6 +73,10 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame)
     several results the smallest text counts. Results without a call, calls
     without a result, with faulty arguments or on a cycle are returned too, with
     ``problems`` that say so. Rows without a conversation or call id are left out.
+
+    ``turns`` (conv_id, turn, role, text) are what else was said, such as the
+    opening of a chat. Each gives a message with its role and text, without a
+    call id and at step 0.
     """
     known = [F.col(c).isNotNull() for c in CALL]
     once = stored(calls.where(known[0] & known[1]).groupBy(*CALL)
@@ -96,6 +104,12 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame)
     content = F.coalesce(F.try_parse_json("content"), F.to_variant_object(F.array("content")))
     message = F.to_json(F.to_variant_object(F.struct(
         F.col("call_id").alias("id"), "name", F.col("parsed").alias("arguments"), content.alias("result"))))
-    return rows.select(
+    messages = rows.select(
         *CALL, "turn", F.when(F.col("linked").isNull(), F.lit(0)).otherwise(F.col("step")).alias("step"),
         (F.size(problems) == 0).alias("valid"), F.array_join(problems, "; ").alias("problems"), message.alias("message"))
+    if turns is None:
+        return messages
+    said = F.to_json(F.to_variant_object(F.struct("role", "text")))
+    return messages.unionByName(turns.select(
+        "conv_id", F.lit(None).cast("string").alias("call_id"), "turn", F.lit(0).alias("step"), F.lit(True).alias("valid"),
+        F.lit("").alias("problems"), said.alias("message")))

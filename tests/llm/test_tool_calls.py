@@ -1,10 +1,11 @@
 """Tool calls in chats: order, checks and canonical JSON of made-up calls."""
 
 import json
+import random
 
 import pytest
 
-from campusflow.llm.tool_calls import format_tool_calls
+from campusflow.llm.tool_calls import call_steps, format_tool_calls
 
 SCHEMAS = [("add", "a", "integer", True), ("add", "b", "number", True), ("find", "text", "string", True), ("find", "in", "object", False)]
 
@@ -52,3 +53,25 @@ def test_long_chains_and_empty_tables(spark):
         spark.createDataFrame(SCHEMAS, "name string, argument string, type string, required boolean"))
     assert {r.call_id: r.step for r in make(calls).collect()} == {f"c{i}": i for i in range(12)}
     assert make([]).count() == 0
+
+
+def test_steps_of_tangled_calls(spark):
+    draw = random.Random(3)
+    needs = {i: set(draw.choices(range(i), k=draw.choice([0, 1, 1, 1, 2, 3]))) if i else set() for i in range(80)}
+    needs |= {90: {91}, 91: {92}, 92: {90}, 93: {92, 5}, 94: {94}}  # two cycles, and a call behind one
+    steps = {}
+    for i in range(80):
+        steps[i] = 1 + max((steps[j] for j in needs[i]), default=-1)
+    links = spark.createDataFrame([(1, f"c{i}", f"c{j}") for i, js in needs.items() for j in js], "conv_id int, call_id string, needs string")
+    expected = {f"c{i}": steps.get(i) for i, js in needs.items() if js}
+    assert {r.call_id: r.step for r in call_steps(links).collect()} == expected
+
+
+def test_other_turns_stay_messages(spark):
+    calls = spark.createDataFrame([(1, 2, "x", "find", '{"text": "a"}')], "conv_id int, turn int, call_id string, name string, arguments string")
+    results = spark.createDataFrame([(1, "x", "1")], "conv_id int, call_id string, content string")
+    turns = spark.createDataFrame([(1, 0, "system", "Be brief."), (1, 1, "user", "Find \"a\".")], "conv_id int, turn int, role string, text string")
+    schemas = spark.createDataFrame(SCHEMAS, "name string, argument string, type string, required boolean")
+    rows = format_tool_calls(calls, results, schemas, turns).orderBy("conv_id", "step", "turn", "call_id").collect()
+    assert [r.message for r in rows[:2]] == ['{"role":"system","text":"Be brief."}', '{"role":"user","text":"Find \\"a\\"."}']
+    assert [r.call_id for r in rows] == [None, None, "x"] and all(r.valid for r in rows)
