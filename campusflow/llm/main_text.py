@@ -4,7 +4,8 @@ Markup is stripped so that every block of the page becomes a line; lines of
 menus, notices, forms and other furniture count as empty. Text lengths are
 summed over sliding windows of lines. Where the sum surges, a stretch of text
 begins; where it dives to nothing, the stretch ends. The article is the longest
-stretch, together with others that hold a fair share of text.
+stretch, together with others that hold a fair share of text. If that stretch
+stands in an element marked as an article, the rest of the marked text joins it.
 """
 
 from __future__ import annotations
@@ -64,7 +65,10 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """(text, characters inside links, whether in an article) of every line; furniture gives empty lines."""
+    """(text, characters inside links, whether in an article) of every line.
+
+    Furniture outside articles and the borders of articles give empty lines.
+    """
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     linked = at = article = 0
@@ -79,6 +83,9 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             parts.clear()
         linked = 0
 
+    def gap() -> None:
+        lines.extend([("", 0, False)] * WINDOW_LINES)
+
     def add(text: str) -> None:
         nonlocal linked
         if not skipped and text:
@@ -102,17 +109,21 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
                     skipped = ""
             elif tag in HOLDERS and not closing and not begun and not _is_furniture(tag, match[3], False):
                 skipped, article, begun = "", 1, True  # furniture that was never closed ends where the article begins
+                gap()
         elif not closing and _is_furniture(tag, match[3], article > 0):
             if tag not in VOID and not match[3].endswith("/"):
                 if tag not in INLINE:
                     end_line()
-                    lines.extend([("", 0, article > 0)] * WINDOW_LINES)
+                    if not article:
+                        gap()
                 skipped, depth = tag, 1
         elif tag == "a":
             in_link = not closing
         elif tag not in INLINE:
             end_line()
             if tag in HOLDERS:
+                if article == closing:  # the first one opens, or the last one closes
+                    gap()
                 article = max(0, article + (-1 if closing else 1))
                 begun = True
     add(page[at:])
@@ -146,21 +157,22 @@ def stretches(lengths: list[int], window: int = WINDOW_LINES, surge: int = SURGE
 def main_text(page: str) -> str:
     """The article of a page, its lines joined by one space; empty if there is none.
 
-    A page that marks its article is only read inside it, and there every line
-    that isn't furniture counts as a surge, so short articles stay whole.
+    The longest stretch of the whole page decides. If the page marks it as an
+    article, all marked text is taken, so short parts of it stay; a marked
+    teaser beside a longer story doesn't hide the story.
     """
     lines = page_lines(page)
-    marked = any(inside and text for text, _, inside in lines)
-    if marked:
-        lines = [(text, 0, inside) if inside else ("", 0, inside) for text, _, inside in lines]
     # A line that is mostly links is a menu, whatever element it stands in.
     lengths = [len(text) if 2 * linked <= len(text) else 0 for text, linked, _ in lines]
-    found = stretches(lengths, surge=1 if marked else SURGE_CHARS)
-    if not found and not marked:
-        found = stretches(lengths, surge=1)
+    found = stretches(lengths) or stretches(lengths, surge=1)
+    if not found:
+        return ""
     sizes = [sum(lengths[a:b]) for a, b in found]
-    least = 0 if marked else FAIR_SHARE * max(sizes, default=0)
-    return " ".join(lines[i][0] for (a, b), size in zip(found, sizes) if size >= least for i in range(a, b) if lengths[i])
+    begin, end = found[sizes.index(max(sizes))]
+    if any(lengths[i] and lines[i][2] for i in range(begin, end)):
+        return " ".join(text for (text, _, inside), length in zip(lines, lengths) if inside and length)
+    return " ".join(lines[i][0] for (a, b), size in zip(found, sizes) if size >= FAIR_SHARE * max(sizes)
+                    for i in range(a, b) if lengths[i])
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:

@@ -52,6 +52,13 @@ def test_time_grows_with_the_page_however_broken(broken):
     assert time.process_time() - begin < 10
 
 
+def test_marked_teaser_does_not_hide_the_story():
+    told = "".join(f"<p>{s}</p>" for s in STORY)
+    card = "<article><p>Read about the new bridge.</p></article>"
+    assert main_text(page(f"<div>{told}</div>{card}")) == TOLD
+    assert main_text(page(f"{card}<div>{told}</div>")) == TOLD
+
+
 def test_stretches_lie_between_surge_and_dive():
     assert stretches([0, 10, 0, 50, 60, 0, 0, 0, 5, 0, 0, 0, 80], 3, 60) == [(0, 5), (10, 13)]
 
