@@ -3,9 +3,9 @@
 Markup is stripped so that every block of the page becomes a line; lines of
 menus, notices, forms and other furniture count as empty. Text lengths are
 summed over sliding windows of lines. Where the sum surges, a stretch of text
-begins; where it dives to nothing, the stretch ends. The article is the longest
-stretch, together with others that hold a fair share of text. If that stretch
-stands in an element marked as an article, the rest of the marked text joins it.
+begins; where it dives to nothing, the stretch ends. The article runs from the
+first to the last stretch that holds a fair share of text. If the longest one
+stands in an element marked as an article, all marked text is taken instead.
 """
 
 from __future__ import annotations
@@ -51,6 +51,8 @@ MODIFIER = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[_-]\S*|comments?[_-](?
 HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HOLDERS = frozenset(("article", "main"))
+# Elements that hold parts of a page.
+BOXES = frozenset("div section td".split())
 
 
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
@@ -67,24 +69,36 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
     """(text, characters inside links, whether in an article) of every line.
 
-    Furniture outside articles and the borders of articles give empty lines.
+    Furniture outside articles and the borders of articles give empty lines, but
+    not furniture after which text goes on in the same element.
     """
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     linked = at = article = 0
     skipped, depth, in_link = "", 0, False  # the furniture element being skipped, and how deep it is nested in itself
     begun = False  # whether an article has begun
+    # Open boxes: how many lines of text came before each. The page itself is the first.
+    boxes, told = [0], 0
+    last = lowest = 0  # the box of the last text, and the outermost one reached since
+    resumed: list[int] = []  # boxes of the furniture since the last text; -1 where nothing can go on
+    after = 0  # lines up to the last text
 
     def end_line() -> None:
-        nonlocal linked
+        nonlocal linked, told, last, lowest, after
         if parts:
             if text := " ".join(unescape("".join(parts)).split()):
+                here = len(boxes) - 1
+                if resumed and all(0 < box <= lowest or box == 0 and 0 in (last, here) for box in resumed):
+                    del lines[after:]
+                resumed.clear()
                 lines.append((text, linked, article > 0))
+                told, last, lowest, after = told + 1, here, here, len(lines)
             parts.clear()
         linked = 0
 
-    def gap() -> None:
+    def gap(box: int = -1) -> None:
         lines.extend([("", 0, False)] * WINDOW_LINES)
+        resumed.append(box if told > boxes[box] else -1)
 
     def add(text: str) -> None:
         nonlocal linked
@@ -115,7 +129,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
                 if tag not in INLINE:
                     end_line()
                     if not article:
-                        gap()
+                        gap(len(boxes) - 1)
                 skipped, depth = tag, 1
         elif tag == "a":
             in_link = not closing
@@ -126,6 +140,12 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
                     gap()
                 article = max(0, article + (-1 if closing else 1))
                 begun = True
+            if tag in BOXES:
+                if not closing:
+                    boxes.append(told)
+                elif len(boxes) > 1:
+                    boxes.pop()
+                    lowest = min(lowest, len(boxes) - 1)
     add(page[at:])
     end_line()
     return lines
@@ -171,8 +191,8 @@ def main_text(page: str) -> str:
     begin, end = found[sizes.index(max(sizes))]
     if any(lengths[i] and lines[i][2] for i in range(begin, end)):
         return " ".join(text for (text, _, inside), length in zip(lines, lengths) if inside and length)
-    return " ".join(lines[i][0] for (a, b), size in zip(found, sizes) if size >= FAIR_SHARE * max(sizes)
-                    for i in range(a, b) if lengths[i])
+    fair = [span for span, size in zip(found, sizes) if size >= FAIR_SHARE * max(sizes)]
+    return " ".join(lines[i][0] for i in range(fair[0][0], fair[-1][1]) if lengths[i])
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:

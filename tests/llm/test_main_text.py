@@ -59,6 +59,18 @@ def test_marked_teaser_does_not_hide_the_story():
     assert main_text(page(f"{card}<div>{told}</div>")) == TOLD
 
 
+@pytest.mark.parametrize(("around", "part"), [
+    ("{}", "<p>{}</p>"), ("<div>{}</div>", "<p>{}</p>"), ("<section><div>{}</div></section>", "<div><p>{}</p></div>")])
+def test_adverts_inside_the_text_end_nothing(around, part):
+    told = part.format("</p><p>".join(STORY * 4)) + "<div class='ad'><div>Buy boats!</div></div>" + part.format("The end.")
+    assert main_text(page(around.format(told))) == " ".join([TOLD] * 4 + ["The end."])
+
+
+def test_short_parts_between_long_ones_stay():
+    long = f"<div>{'<br>'.join(STORY)}</div><form>Write to us</form>"
+    assert main_text(page(f"{long}<div>A short word.</div><form>Vote</form>{long}")) == f"{TOLD} A short word. {TOLD}"
+
+
 def test_stretches_lie_between_surge_and_dive():
     assert stretches([0, 10, 0, 50, 60, 0, 0, 0, 5, 0, 0, 0, 80], 3, 60) == [(0, 5), (10, 13)]
 
