@@ -2,9 +2,9 @@
 
 Every pair of neighbouring words in a text is looked up among the pairs of the
 licence templates. If a text holds a template, the matches lie on one diagonal:
-position in the text minus position in the template stays the same. Matches are
-counted by diagonal, neighbouring diagonals are merged to allow for words put in
-or left out, and a span counts if it covers enough of its template.
+position in the text minus position in the template stays the same. Neighbouring
+diagonals are merged into spans to allow for words put in or left out, and a span
+counts if the pairs met on it cover enough of the template.
 """
 
 from __future__ import annotations
@@ -93,16 +93,15 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text",
     same = (pairs["gram_here"] == grams["gram"]) & (pairs["a"] == grams["first"]) & (pairs["b"] == grams["second"])
     met = pairs.join(grams, same, "left").where("template IS NOT NULL OR i IS NULL OR i = 0")
 
-    diagonals = met.withColumn("diagonal", F.col("i") - F.col("at")).groupBy("key", "template", "label", "is_name", "coverage", "pairs", "diagonal").agg(
-        F.max("n_words").alias("n_words"), F.countDistinct("at").alias("votes"))
     # A name counts only where it stands whole, so its diagonals stay apart.
     reach = F.when(F.col("is_name"), 0).otherwise(SHIFT)
     line = Window.partitionBy("key", "template").orderBy("diagonal")
     begins = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(line) > reach, F.lit(True)).cast("int")
-    spans = (diagonals.withColumn("begins", begins).withColumn("span", F.sum("begins").over(line))
+    # A place in the template votes once for a span, on however many diagonals it is met.
+    spans = (met.withColumn("diagonal", F.col("i") - F.col("at")).withColumn("begins", begins).withColumn("span", F.sum("begins").over(line))
              .groupBy("key", "template", "label", "is_name", "coverage", "pairs", "span")
-             .agg(F.max("n_words").alias("n_words"), F.sum("votes").alias("votes"), F.min("diagonal").alias("start")))
-    share = F.least(F.col("votes") / F.col("pairs"), F.lit(1.0))
+             .agg(F.max("n_words").alias("n_words"), F.countDistinct("at").alias("votes"), F.min("diagonal").alias("start")))
+    share = F.col("votes") / F.col("pairs")
     counts, named = share >= F.col("coverage"), (share >= F.col("coverage")) & F.col("is_name")
     joined = lambda of: F.array_join(F.array_sort(F.collect_set(F.when(of, F.col("label")))), ",")
     return spans.groupBy("key").agg(

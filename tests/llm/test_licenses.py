@@ -36,5 +36,12 @@ def test_notices_survive_small_changes(spark):
     assert {r.doc_id: r.labels for r in scan_licenses(documents(spark, rows)).collect()} == {1: "bsd", 2: "", 3: "", 4: "cc-by"}
 
 
+def test_repeated_phrases_do_not_fill_a_notice(spark):
+    rows = [(1, "CC BY or CC BY-SA", "a"), (2, "the software license is here and " * 9 + "free of charge to any person or " * 9, "a"),
+            (3, "cc by, cc by, cc by", "a"), (4, "cc by-nc", "a")]
+    found = {r.doc_id: (r.labels, r.score) for r in scan_licenses(documents(spark, rows)).collect()}
+    assert found == {1: ("cc-by-sa", 1.0), 2: ("", 0.0), 3: ("", 0.0), 4: ("cc-by-nc", 1.0)}
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
