@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.llm.mixing import word_count
+from campusflow.llm.near_duplicates import near_duplicate_groups
 from campusflow.session import stored
 
 #: Words in a sequence.
@@ -105,15 +106,21 @@ def _shard(df: DataFrame, chars: str) -> DataFrame:
 
 
 def place_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-                    cluster: str | None = None, room: int = ROOM, per_source: int = PER_SOURCE) -> DataFrame:
+                    cluster: str | None = None, room: int = ROOM, per_source: int = PER_SOURCE,
+                    groups: DataFrame | None = None) -> DataFrame:
     """(key, bin_id, start, words): the run of every document's words that each bin holds.
 
-    Without a cluster column, equal texts form a cluster. Null or empty texts
-    have one row without a bin. Null sources and clusters count as values.
+    The cluster column stands in ``docs`` or, if given, in ``groups``, beside
+    the key; so whole texts needn't be joined. Without a cluster column,
+    equal texts form a cluster. Null or empty texts have one row without a bin.
+    Null sources and clusters count as values.
     """
     same = F.col(cluster).cast("string") if cluster else F.xxhash64(text)
-    items = stored(docs.select(F.col(key).alias("key"), F.col(source).cast("string").alias("source"),
-                               same.alias("cluster"), word_count(text).alias("size")), "packing-items")
+    sized = docs.select(F.col(key).alias("key"), F.col(source).cast("string").alias("source"),
+                        *([] if groups is not None else [same.alias("cluster")]), word_count(text).alias("size"))
+    if groups is not None:
+        sized = sized.join(groups.groupBy(F.col(key).alias("key")).agg(F.min(same).alias("cluster")), "key", "left")
+    items = stored(sized.select("key", "source", "cluster", "size"), "packing-items")
 
     def pack(table: pa.Table) -> pa.Table:
         key_column, sources, clusters, sizes, shards = table.columns
@@ -132,11 +139,28 @@ def place_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", so
             .withColumnRenamed("key", key))
 
 
+def shared_clusters(keys: Sequence[Hashable], texts: Sequence[str]) -> list[Hashable]:
+    """One label for all rows that share a key or a text, directly or through other rows. Null keys aren't shared."""
+    parent: dict[Hashable, Hashable] = {}
+
+    def root(node: Hashable) -> Hashable:
+        while parent.setdefault(node, node) != node:
+            parent[node] = node = parent[parent[node]]
+        return node
+
+    for key, text in zip(keys, texts):
+        if key is not None:
+            parent[root(("text", text))] = root(("key", key))
+    return [root(("text", text)) for text in texts]
+
+
 def pack_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
                room: int = ROOM, per_source: int = PER_SOURCE) -> DataFrame:
     """(bin_id, n_words, keys, text): the packed sequences, documents parted by an empty line.
 
     ``docs`` is read from files. Texts without words add nothing to a sequence.
+    Rows with one key are copies of one document, whole or cut short; they and
+    equal texts never share a sequence.
     """
     key_type = docs.schema[key].dataType.simpleString()
     word = re.compile(r"[^\x20\x09-\x0D]+")
@@ -152,7 +176,7 @@ def pack_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", source:
         texts = [t or "" for t in texts]
         sizes = [len(t.encode().split()) for t in texts]
         bins: dict[int, list[Piece]] = {}
-        for piece in best_fit(sizes, sources, texts, room, per_source):
+        for piece in best_fit(sizes, sources, shared_clusters(keys, texts), room, per_source):
             bins.setdefault(piece.bin, []).append(piece)
         return pa.table({
             "bin_id": pa.array([(shards[0] << 32) + b for b in bins], pa.int64()),
@@ -167,5 +191,6 @@ def pack_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", source:
 
 
 def packing_job(spark, folder: str) -> DataFrame:
-    """The sequence, and the place in it, of every run of words of all documents."""
-    return place_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    """The sequence, and the place in it, of every run of words of all documents; near copies are kept apart."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return place_documents(docs, cluster="component_id", groups=near_duplicate_groups(docs))

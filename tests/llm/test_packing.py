@@ -2,7 +2,8 @@
 
 import random
 
-from campusflow.llm.packing import best_fit, pack_texts, place_documents
+from campusflow.llm.near_duplicates import near_duplicate_groups
+from campusflow.llm.packing import best_fit, pack_texts, packing_job, place_documents
 from text_rows import ODD, documents
 
 
@@ -72,5 +73,24 @@ def test_places_and_texts_cover_every_word_once(spark, tmp_path):
     assert all(r.n_words == len(r.text.encode().split()) <= 500 for r in packed)
 
 
+def test_near_copies_are_kept_apart(spark, tmp_path):
+    words = [f"word{i}" for i in range(600)]
+    rows = [(i, " ".join([*words[:i * 40], "changed", *words[i * 40 + 1:]]), f"s{i}") for i in range(12)]
+    rows.append((20, "one key on two rows", "a"))
+    rows.append(rows[-1])
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    group = {r.doc_id: r.component_id for r in near_duplicate_groups(spark.read.parquet(str(tmp_path / "documents.parquet"))).collect()}
+    assert len(set(group.values())) < len(group)
+    placed = [(r.bin_id, group[r.doc_id]) for r in packing_job(spark, str(tmp_path)).collect()]
+    assert len(placed) == len(rows) == len(set(placed))
+
+
+def test_cut_copies_are_kept_apart(spark, tmp_path):
+    rows = [(1, "one two three four", "a"), (1, "one two", "b"), (2, "one two", "c"), (3, "five", "d")]
+    documents(spark, rows).write.parquet(str(tmp_path / "docs"))
+    packed = [sorted(r["keys"]) for r in pack_texts(spark.read.parquet(str(tmp_path / "docs"))).collect()]
+    assert len(packed) == 3 and sorted(k for keys in packed for k in keys) == [1, 1, 2, 3]
+
+
 def test_empty_table(spark):
     assert place_documents(documents(spark, [])).count() == pack_texts(documents(spark, [])).count() == 0
