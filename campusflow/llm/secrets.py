@@ -1,8 +1,8 @@
 """Secrets in texts: fixed patterns, and strings that look random to a character model.
 
 Two first-order Markov models of characters are trained from labelled strings,
-one from random strings, one from ordinary identifiers and words. A long string
-is taken for a secret if the first explains it better by a clear margin.
+one from random strings, one from ordinary identifiers and words. A long string, or a
+stretch of it, is taken for a secret if the first explains it better by a clear margin.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ ASSIGN_CHARS, ACCESS_CHARS, HEX_CHARS = 6, 20, 24
 #: What the character models judge: unbroken strings of at least this length.
 STRING_CHARS = 16
 STRING = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % STRING_CHARS)
+WORD_REST = re.compile(r"[A-Za-z0-9]*")
 #: Log-likelihood ratio that a secret exceeds, in nats, in all and per character.
 MARGIN, MARGIN_PER_CHAR = 20.0, 1.5
 
@@ -112,10 +113,44 @@ def labelled_strings(docs: DataFrame, key: str = "doc_id", text: str = "text",
     return ordinary.union(rand)
 
 
-def randomness(candidate: str, ratios: np.ndarray) -> float:
-    """Log-likelihood ratio of a string: positive if it looks more random than ordinary."""
+def randomness(candidate: str, ratios: np.ndarray) -> np.ndarray:
+    """Log-likelihood ratio of every character: positive if it looks more random than ordinary."""
     codes = _INDEX[np.frombuffer(candidate.encode("ascii"), np.uint8)]
-    return float(ratios[np.concatenate(([START], codes[:-1])), codes].sum())
+    return ratios[np.concatenate(([START], codes[:-1])), codes]
+
+
+def _word_start(string: str, at: int, least: int) -> int:
+    while at > least and string[at - 1].isalnum():
+        at -= 1
+    return at
+
+
+def random_stretches(candidate: str, ratios: np.ndarray) -> list[tuple[int, int]]:
+    """(start, end) of what looks random in an unbroken string: all of it, or the words that hold such a stretch.
+
+    Stretches of the largest sum are found in one pass. One ends where the sum
+    has fallen by the margin, so several secrets in a string are told apart.
+    """
+    scores = randomness(candidate, ratios)
+    if scores.sum() > max(MARGIN, MARGIN_PER_CHAR * len(candidate)):
+        return [(0, len(candidate))]
+    found: list[tuple[int, int]] = []
+    start = end = judged = 0  # words up to ``judged`` are done
+    total = best = 0.0
+    for i, score in enumerate([*scores.tolist(), -np.inf]):
+        total += score
+        if total > best:
+            best, end = total, i + 1
+        elif total <= 0 or total < best - MARGIN:
+            if end > judged and best > max(MARGIN, MARGIN_PER_CHAR * (end - start)):
+                # The ends of a secret may look ordinary, so whole words are taken.
+                begin = _word_start(candidate, start, judged)
+                judged = WORD_REST.match(candidate, end).end()
+                held = candidate[begin:judged]
+                if len(held) >= STRING_CHARS and any(c.isdigit() for c in held) and not held.isdigit():
+                    found.append((begin, judged))
+            start, total, best = i + 1, 0.0, 0.0
+    return found
 
 
 def find_secrets(text: str, ratios: np.ndarray) -> list[tuple[int, int, int, int]]:
@@ -140,9 +175,7 @@ def find_secrets(text: str, ratios: np.ndarray) -> list[tuple[int, int, int, int
             reach = max(reach, known[begun][1])
             begun += 1
         if reach <= s and any(c.isdigit() for c in m[0]) and not m[0].isdigit():
-            ratio = randomness(m[0], ratios)
-            if ratio > MARGIN and ratio > MARGIN_PER_CHAR * (e - s):
-                found.append((s, 3, e, s))
+            found += [(s + a, 3, s + b, s + a) for a, b in random_stretches(m[0], ratios)]
     return sorted(found)
 
 
