@@ -23,61 +23,86 @@ def _dec(v: int) -> Column:
     return F.lit(decimal.Decimal(v)).cast("decimal(38,0)")
 
 
-def arg_max_nulls_first(value: str | Column, by: str | Column) -> Column:
-    """Value of the row with the largest ``by``; a NULL ``by`` ranks above all.
+def peak_key(value: str | Column, by: str | Column) -> Column:
+    """A number that is largest for the row with the largest ``by``; a NULL ``by`` ranks above all.
 
     Both columns are 32-bit integers. Ties go to the smallest ``value``, and a
     NULL ``value`` loses every tie. The ranking (``by`` NULL, then ``by``,
-    then the negated ``value``) is packed into one ``decimal(38,0)`` key whose
-    order is the ranking's order, so the aggregate is a plain MAX over a
-    fixed-width buffer: it runs in hash aggregation, partial map-side, with no
-    sort of the group's rows. The value is decoded from the key's low part.
+    then the negated ``value``) is packed into one ``decimal(38,0)``, so picking
+    a row is a plain MAX over a fixed-width buffer, which runs in hash
+    aggregation, partial map-side, and can be carried on with later rows.
     """
     value, by = _col(value), _col(by)
     value_part = F.when(value.isNull(), F.lit(0)).otherwise(
         F.lit(_INT_OFFSET).cast("bigint") - value.cast("bigint"))
     by_part = F.coalesce(by.cast("bigint"), F.lit(0).cast("bigint")) + F.lit(_INT_OFFSET)
     null_part = by.isNull().cast("int")
-    key = (null_part.cast("decimal(38,0)") * _dec(_BY_PART * _VALUE_PART)
-           + by_part.cast("decimal(38,0)") * _dec(_VALUE_PART)
-           + value_part.cast("decimal(38,0)"))
-    low = F.pmod(F.max(key), _dec(_VALUE_PART)).cast("bigint")
+    return (null_part.cast("decimal(38,0)") * _dec(_BY_PART * _VALUE_PART)
+            + by_part.cast("decimal(38,0)") * _dec(_VALUE_PART)
+            + value_part.cast("decimal(38,0)"))
+
+
+def value_of_peak(key: str | Column) -> Column:
+    """The ``value`` that :func:`peak_key` packed into the key's low part."""
+    low = F.pmod(_col(key), _dec(_VALUE_PART)).cast("bigint")
     return F.when(low > 0, (F.lit(_INT_OFFSET).cast("bigint") - low).cast("int"))
 
 
+def arg_max_nulls_first(value: str | Column, by: str | Column) -> Column:
+    """Value of the row with the largest ``by``, ranked as in :func:`peak_key`."""
+    return value_of_peak(F.max(peak_key(value, by)))
+
+
 # Room for a time in microseconds beside a value in one key.
 _TIME_PART = 2 ** 53
 
 
-def max_since(value: str | Column, at: str | Column) -> Column:
-    """The earliest time at which a group's largest ``value`` was there.
+def since_key(value: str | Column, at: str | Column) -> Column:
+    """A number that is largest for the largest ``value``, and among equal ones for the earliest time.
 
-    The value is a 32-bit integer. Value and time are packed into one
-    fixed-width key, the earlier time ranking higher, as in
-    :func:`arg_max_nulls_first`. NULL when all values are.
+    The value is a 32-bit integer; NULL gives NULL. Value and time share one
+    fixed-width key, as in :func:`peak_key`.
     """
     early = _dec(_TIME_PART - 1) - F.unix_micros(_col(at)).cast("decimal(38,0)")
-    place = (_col(value).cast("bigint") + F.lit(_INT_OFFSET)).cast("decimal(38,0)")
-    low = F.pmod(F.max(place * _dec(_TIME_PART) + early), _dec(_TIME_PART)).cast("bigint")
-    return F.timestamp_micros(F.lit(_TIME_PART - 1) - low)
+    return (_col(value).cast("bigint") + F.lit(_INT_OFFSET)).cast("decimal(38,0)") * _dec(_TIME_PART) + early
+
+
+def value_of_since(key: str | Column) -> Column:
+    """The value packed by :func:`since_key`."""
+    key = _col(key)
+    place = (key - F.pmod(key, _dec(_TIME_PART))) / _dec(_TIME_PART)
+    return (place.cast("bigint") - F.lit(_INT_OFFSET)).cast("int")
+
+
+def time_of_since(key: str | Column) -> Column:
+    """The time packed by :func:`since_key`."""
+    return F.timestamp_micros(F.lit(_TIME_PART - 1) - F.pmod(_col(key), _dec(_TIME_PART)).cast("bigint"))
+
+
+def square_sum(c: str | Column) -> Column:
+    """Exact sum of the squares of an integer column."""
+    c = _col(c).cast("decimal(19,0)")
+    return F.sum((c * c).cast("decimal(28,0)"))
 
 
-def exact_mean(c: str | Column, scale: int = 2) -> Column:
-    """Mean of an integer column in exact decimal arithmetic, rounded half up."""
-    c = _col(c)
-    total = F.sum(c).cast("decimal(38,0)")
-    return F.round(total / F.count(c), scale)
+def exact_mean(total: str | Column, count: str | Column, scale: int = 2) -> Column:
+    """Mean from an integer sum and a count in exact decimal arithmetic, rounded half up."""
+    return F.round(_col(total).cast("decimal(38,0)") / F.nullif(_col(count), F.lit(0)), scale)
 
 
-def consistency_score(c: str | Column) -> Column:
-    """Stability of weekly activity: ``1 - least(1, coalesce(sd / nullif(mean, 0), 0))``.
+def consistency_score(total: str | Column, count: str | Column, squares: str | Column) -> Column:
+    """Stability of weekly activity: ``1 - least(1, coalesce(sd / nullif(mean, 0), 0))``, rounded half up to 2.
 
-    One observation (sd NULL) or a zero mean gives 1.
+    The sample standard deviation follows from exact sums, so the score doesn't
+    depend on the order or grouping of the rows. One observation or a zero mean
+    gives 1. Rounding to 10 places first takes off what the root adds to scores
+    that lie exactly between two results.
     """
-    c = _col(c)
-    mean = F.avg(c)
-    ratio = F.stddev_samp(c) / F.nullif(mean, F.lit(0.0))
-    return F.lit(1.0) - F.least(F.lit(1.0), F.coalesce(ratio, F.lit(0.0)))
+    total, count, squares = _col(total), _col(count), _col(squares)
+    n, whole = count.cast("decimal(18,0)"), total.cast("decimal(19,0)")
+    spread = (n * squares - whole * whole).cast("double") / F.nullif((count * (count - 1)).cast("double"), F.lit(0.0))
+    ratio = F.sqrt(spread) * count / F.nullif(total.cast("double"), F.lit(0.0))
+    return F.round(F.round(F.lit(1.0) - F.least(F.lit(1.0), F.coalesce(ratio, F.lit(0.0))), 10), 2)
 
 
 def sorted_distinct_text(c: str | Column, sep: str = ", ") -> Column:

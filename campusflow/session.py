@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,18 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}/run-{uuid.uuid4().hex[:12]}"
 
 
+def source_folder(spark: SparkSession, purpose: str, sources: Sequence[str]) -> str:
+    """The folder under the work root that a job finds again whenever it runs over the same sources.
+
+    A source is the same as long as its path and its oldest file stay, so it may
+    grow; whoever replaces its files starts anew.
+    """
+    oldest = [spark.read.format("binaryFile").load(path).select("modificationTime", "path").orderBy("modificationTime", "path").first()
+              for path in sources]
+    told = hashlib.sha256(repr([(path, *file) for path, file in zip(sources, oldest)]).encode()).hexdigest()
+    return f"{work_root(spark)}/{purpose}/source-{told[:12]}"
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 

@@ -9,7 +9,9 @@ place. No path that is being read is ever overwritten.
 
 from __future__ import annotations
 
+import posixpath
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -28,6 +30,10 @@ def table_exists(spark: SparkSession, qualified: str) -> bool:
     return spark.catalog.tableExists(qualified)
 
 
+def is_view(spark: SparkSession, qualified: str) -> bool:
+    return table_exists(spark, qualified) and spark.catalog.getTable(qualified).tableType == "VIEW"
+
+
 def table_location(spark: SparkSession, qualified: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").filter("col_name = 'Location'")
     return rows.first()["data_type"]
@@ -63,12 +69,29 @@ def write_version(spark: SparkSession, qualified: str, df: DataFrame) -> str:
 
 def publish_version(spark: SparkSession, qualified: str, path: str) -> None:
     """Point the table at a written version with one catalog update."""
+    if is_view(spark, qualified):
+        spark.sql(f"DROP VIEW {qualified}")
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
     spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
     spark.catalog.refreshTable(qualified)
 
 
+def publish_files(spark: SparkSession, qualified: str, folders: Sequence[str], columns: str = "*", condition: str = "true") -> None:
+    """Show the Parquet rows of several folders, all under one parent, under a table's name.
+
+    The name becomes a view; a table of that name leaves the catalog, not its files.
+    """
+    if table_exists(spark, qualified) and not is_view(spark, qualified):
+        spark.sql(f"DROP TABLE {qualified}")
+    parent = posixpath.commonprefix(folders).rpartition("/")[0]
+    inside = ",".join(folder[len(parent) + 1:] for folder in folders)
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS SELECT {columns} FROM parquet.`{parent}/{{{inside}}}` WHERE {condition}")
+
+
 def read_current(spark: SparkSession, qualified: str, schema: T.StructType) -> DataFrame:
     """The published version of the table with its declared schema."""
+    if is_view(spark, qualified):
+        return spark.table(qualified).select(*schema.fieldNames())
     return spark.read.schema(schema).parquet(table_location(spark, qualified))
 
 

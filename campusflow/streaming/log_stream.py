@@ -4,33 +4,31 @@ Log lines land as Parquet files. The jobs read them as a file stream (declared
 schema, a bounded number of files per micro-batch) and keep their outputs
 current:
 
-* ``start_log_load`` cleans, checks and appends every micro-batch to the
-  cleaned log and the quarantine;
-* ``start_weekly_average`` keeps per-week sums and counts in state;
-* ``start_student_mart`` and ``start_performance_mart`` keep the mart
-  aggregates per (student, course) in state and append the changed pairs
-  after every micro-batch.
-
-No watermark is set: a late line updates its week or pair whenever it
-arrives, and the state is bounded by the number of weeks or pairs, not by
-time. Progress is checkpointed, and every micro-batch writes a folder of its
-own, which a replay of the batch writes again. So a restart neither loses nor
-repeats a line, and a batch costs what it changes, not what a mart holds.
+* ``start_store`` cleans, checks and logs every micro-batch, quarantines what
+  fails and merges the rest into both student marts;
+* ``start_weekly_average`` keeps per-week sums and counts in state.
+
+No watermark is set: a late line updates its week or pair whenever it arrives.
+Progress is checkpointed. A micro-batch is published with its number as one
+version of the store, so a restart neither loses nor repeats a line, and a batch
+costs what it changes, not what a mart holds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.readwriter import DataStreamWriter
 
-from campusflow.plans import marts
-from campusflow.plans.loading import classify_logs, kept_logs, load_table, quarantine_columns
-from campusflow.session import new_run_folder
-from campusflow.sources.tables import PERFORMANCE_MART, STUDENT_MART, USER_LOGS_RAW, read_table, table_path
+from campusflow.plans import live
+from campusflow.plans.loading import kept_logs
+from campusflow.session import source_folder
+from campusflow.sources.store import Store
+from campusflow.sources.tables import USER_LOGS_RAW, read_table, table_path
 
 DEFAULT_FILES_PER_TRIGGER = 4
 
@@ -44,117 +42,78 @@ def log_stream(spark: SparkSession, files: str,
             .parquet(files))
 
 
-def _start(stream: DataFrame, mode: str, to: Callable[[DataFrame], DataFrame], out_dir: str, checkpoint: str,
-           available_now: bool) -> StreamingQuery:
-    """Write ``to(batch)`` of every micro-batch to its own folder under ``out_dir``."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        to(batch).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+def _started(writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
-def _read(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(out_dir)
-
-
-# Log load --------------------------------------------------------------------
-
-def start_log_load(lines: DataFrame, departments: DataFrame, out_dir: str, checkpoint: str,
-                   available_now: bool = True) -> StreamingQuery:
-    """Append each micro-batch, cleaned and typed, with rejected lines marked as such."""
-    return _start(lines, "append", lambda batch: load_table(classify_logs(batch, departments)), out_dir, checkpoint, available_now)
-
+def start_store(lines: DataFrame, departments: DataFrame, store: Store, checkpoint: str,
+                names: Sequence[live.LiveMart] = live.MARTS, available_now: bool = True) -> StreamingQuery:
+    """Keep the store's log, quarantine and marts current, and the marts' tables for SQL users."""
+    def add(batch: DataFrame, number: int) -> None:
+        version = live.add_lines(store, batch, departments, names, marks={"batch": str(number)})
+        live.publish_marts(store, version, names)
 
-def read_stream_load(spark: SparkSession, out_dir: str, kept: bool = True) -> DataFrame:
-    """The cleaned log (or the quarantine) written by :func:`start_log_load`."""
-    columns = load_table(classify_logs(spark.createDataFrame([], USER_LOGS_RAW), spark.createDataFrame([], "id bigint")))
-    table = _read(spark, out_dir, columns.schema)
-    if not kept:
-        return quarantine_columns(table)
-    return table.filter("load_status = 'kept'").drop("reason", "rejected", "load_status", "batch_id")
+    return _started(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add), available_now)
 
 
-# Weekly average --------------------------------------------------------------
-
 def start_weekly_average(lines: DataFrame, departments: DataFrame, out_dir: str,
                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Per-week sum and count of all events in state, at most 53 rows, all written per batch."""
     weekly = (kept_logs(lines, departments).groupBy("num_week")
               .agg(F.sum("s_all").alias("total"), F.count("s_all").alias("n")))
-    return _start(weekly, "complete", lambda batch: batch, out_dir, checkpoint, available_now)
+
+    def write(batch: DataFrame, number: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={number}")
+
+    return _started(weekly.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write), available_now)
 
 
 def read_weekly_average(spark: SparkSession, out_dir: str) -> DataFrame:
     """Latest per-week averages (rounded to 2 places, ties to even)."""
-    table = _read(spark, out_dir, T.StructType.fromDDL("num_week int, total bigint, n bigint"))
+    table = spark.read.schema(T.StructType.fromDDL("num_week int, total bigint, n bigint, batch_id bigint")).parquet(out_dir)
     last = table.agg(F.max("batch_id")).scalar()
     return (table.filter(F.col("batch_id") == last)
             .select("num_week", F.bround(F.col("total") / F.nullif(F.col("n"), F.lit(0)), 2).alias("avg_events")))
 
 
-# Marts -----------------------------------------------------------------------
-
-def start_student_mart(lines: DataFrame, departments: DataFrame, out_dir: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Keep the small mart's pairs current; ``last_update`` is the arrival of the line that last changed one."""
-    state = marts.student_aggregates(kept_logs(lines, departments), with_change=True)
-
-    def rows(changed: DataFrame) -> DataFrame:
-        mart = marts.finish_student_mart(changed.withColumn("last_update", F.col("changed_at")), "last_update")
-        return mart.withColumn("passes", F.col("final_grade").isNotNull())
-
-    return _start(state, "update", rows, out_dir, checkpoint, available_now)
-
-
-def start_performance_mart(lines: DataFrame, departments: DataFrame, out_dir: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
-    """Keep the performance mart's pairs current; every line of a pair changes its row."""
-    state = marts.performance_aggregates(kept_logs(lines, departments))
-
-    def rows(changed: DataFrame) -> DataFrame:
-        mart = marts.finish_performance_mart(changed, departments, F.col("last_loaded"), only_passing=False)
-        return mart.withColumn("passes", F.coalesce(F.col("final_grade").isin(*marts.VALID_GRADES), F.lit(False)))
-
-    return _start(state, "update", rows, out_dir, checkpoint, available_now)
+# Jobs over the tables under a folder -------------------------------------------
 
+def _log_and_departments(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    # As a pattern, the path may be a single file.
+    return log_stream(spark, table_path(root, "user_logs") + "*"), read_table(spark, root, "departments")
 
-def read_mart(spark: SparkSession, out_dir: str, schema: T.StructType, base: DataFrame | None = None) -> DataFrame:
-    """The mart as it stands: of every pair the newest row, if it passes, else its row in ``base``, if any."""
-    changes = _read(spark, out_dir, T.StructType([*schema.fields, T.StructField("passes", T.BooleanType())]))
-    newest = (changes.groupBy(*marts.MART_KEYS).agg(F.max_by(F.struct(*changes.columns), "batch_id").alias("row"))
-              .select("row.*").filter("passes").select(*schema.fieldNames()))
-    if base is None:
-        return newest
-    return newest.unionByName(base.join(newest, list(marts.MART_KEYS), "left_anti"))
 
+def streamed_store(spark: SparkSession, root: str) -> Store:
+    """The store of a table folder after all log lines that lie there have streamed in.
 
-# Jobs over the tables under a folder -------------------------------------------
-
-def _drained(spark: SparkSession, root: str, start: Callable[..., StreamingQuery]) -> str:
-    """Stream the folder's log through a job until nothing is left; returns the job's output folder."""
-    run = new_run_folder(spark, start.__name__)
-    # As a pattern, the path may be a single file.
-    lines = log_stream(spark, table_path(root, "user_logs") + "*")
-    start(lines, read_table(spark, root, "departments"), f"{run}/out", f"{run}/checkpoint").awaitTermination()
-    return f"{run}/out"
+    Called again, it goes on from its checkpoint. The small mart starts from its earlier rows.
+    """
+    folder = source_folder(spark, "log_stream", [table_path(root, t) for t in ("user_logs", "departments", live.STUDENT.table)])
+    store = Store(spark, f"{folder}/store")
+    if not store.current().number:
+        live.seed_mart(store, live.STUDENT, read_table(spark, root, live.STUDENT.table))
+    start_store(*_log_and_departments(spark, root), store, f"{folder}/checkpoint").awaitTermination()
+    return store
 
 
 def streaming_log_load_job(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned log after the whole log has streamed in."""
-    return read_stream_load(spark, _drained(spark, root, start_log_load))
+    return live.read_log(streamed_store(spark, root)).select(
+        "courseid", "userid", "num_week", "s_all", "s_all_avg", "depart", "namer_level", "loaded_at")
 
 
 def streaming_weekly_average_job(spark: SparkSession, root: str) -> DataFrame:
     """The average per week after the whole log has streamed in."""
-    return read_weekly_average(spark, _drained(spark, root, start_weekly_average))
+    folder = source_folder(spark, "weekly_average_stream", [table_path(root, t) for t in ("user_logs", "departments")])
+    start_weekly_average(*_log_and_departments(spark, root), f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
+    return read_weekly_average(spark, f"{folder}/out")
 
 
 def streaming_student_mart_job(spark: SparkSession, root: str) -> DataFrame:
     """The earlier small mart, kept current by the streamed log."""
-    return read_mart(spark, _drained(spark, root, start_student_mart), STUDENT_MART, read_table(spark, root, "analytics_student"))
+    return live.read_mart(streamed_store(spark, root), live.STUDENT)
 
 
 def streaming_performance_mart_job(spark: SparkSession, root: str) -> DataFrame:
     """The performance mart, kept current by the streamed log."""
-    return read_mart(spark, _drained(spark, root, start_performance_mart), PERFORMANCE_MART)
+    return live.read_mart(streamed_store(spark, root), live.PERFORMANCE)

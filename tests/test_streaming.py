@@ -1,25 +1,28 @@
 """Streaming jobs: the same tables as in one batch, after a stop and restart, late and repeated lines included."""
 
+import os
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
-from campusflow.plans import loading
+from campusflow.plans import live, loading
 from campusflow.plans.loading import kept_logs, quarantined_logs
 from campusflow.plans.portal import weekly_average
-from campusflow.sources.tables import PERFORMANCE_MART, STUDENT_MART, read_table
+from campusflow.sources.store import Store
+from campusflow.sources.tables import read_table
 from campusflow.streaming import log_stream as ls
 from helpers import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
 from log_lines import by_pair, kept_lines, performance_mart, student_row
 
 
-def restarted(spark, root: str, start, folder: str) -> str:
+def restarted(spark, root: str, start, folder: str) -> None:
     """Run a job over the first half of the log, then again from its checkpoint after the rest has landed."""
     raw = read_table(spark, root, "user_logs")
     middle = raw.agg(F.percentile_approx("loaded_at", 0.5)).first()[0]
     for half in (F.col("loaded_at") <= middle, F.col("loaded_at") > middle):
         raw.filter(half).repartitionByRange(3, "loaded_at").write.mode("append").parquet(f"{folder}/inbox")
-        start(ls.log_stream(spark, f"{folder}/inbox", 2), read_table(spark, root, "departments"), f"{folder}/out", f"{folder}/state").awaitTermination()
-    return f"{folder}/out"
+        start(ls.log_stream(spark, f"{folder}/inbox", 2), read_table(spark, root, "departments")).awaitTermination()
 
 
 def last_changes(lines: list[dict]) -> dict[tuple, tuple]:
@@ -37,30 +40,61 @@ def last_changes(lines: list[dict]) -> dict[tuple, tuple]:
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_marts_after_a_restart(spark, folder, tmp_path):
+def test_store_after_a_restart(spark, folder, tmp_path):
     root, lines = data_dir(folder), kept_lines(data_dir(folder))
+    raw, departments = read_table(spark, root, "user_logs"), read_table(spark, root, "departments")
     want = last_changes(lines)
     old = rows_of_sql(duck(root), "SELECT * FROM analytics_student")
-    out = restarted(spark, root, ls.start_student_mart, str(tmp_path / "student"))
-    got = ls.read_mart(spark, out, STUDENT_MART, read_table(spark, root, "analytics_student"))
-    assert_same_rows(rows_of_spark(got), [(*k, *v) for k, v in want.items()] + [r for r in old if r[:2] not in want])
-
+    store = Store(spark, str(tmp_path / "store"))
+    live.seed_mart(store, live.STUDENT, read_table(spark, root, "analytics_student"))
+    restarted(spark, root, lambda lines, known: ls.start_store(lines, known, store, str(tmp_path / "state")), str(tmp_path))
+    student = [(*k, *v) for k, v in want.items()] + [r for r in old if r[:2] not in want]
+    assert_same_rows(rows_of_spark(live.read_mart(store, live.STUDENT)), student)
+    assert_same_rows(rows_of_spark(spark.table("dmr.analytics_student")), student)
     names = dict(rows_of_sql(duck(root), "SELECT id, name FROM departments"))
-    out = restarted(spark, root, ls.start_performance_mart, str(tmp_path / "performance"))
-    got = ls.read_mart(spark, out, PERFORMANCE_MART).drop("last_update")
-    assert_same_rows(rows_of_spark(got), [(*k, *v) for k, v in performance_mart(lines, names).items()], tol=1e-9)
+    performance = [(*k, *v) for k, v in performance_mart(lines, names).items()]
+    assert_same_rows(rows_of_spark(live.read_mart(store, live.PERFORMANCE).drop("last_update")), performance, tol=1e-9)
+    assert_same_rows(rows_of_spark(live.read_log(store)), rows_of_spark(kept_logs(raw, departments)))
+    assert_same_rows(rows_of_spark(live.read_quarantine(store)), rows_of_spark(quarantined_logs(raw, departments)))
+
+
+def test_a_batch_that_was_published_before_a_stop_counts_once(spark, tmp_path, monkeypatch):
+    raw, departments = (read_table(spark, data_dir("odd"), t) for t in ("user_logs", "departments"))
+    raw.coalesce(1).write.parquet(f"{tmp_path}/inbox")
+    store = Store(spark, f"{tmp_path}/store")
+
+    def run() -> None:
+        ls.start_store(ls.log_stream(spark, f"{tmp_path}/inbox"), departments, store, f"{tmp_path}/state", []).awaitTermination()
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped here"):
+        patch.setattr(live, "publish_marts", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped here")))
+        run()
+    published = store.current()
+    run()
+    assert published.number == 1 and store.current() == published
+    assert live.read_log(store).count() == kept_logs(raw, departments).count()
 
 
-def test_load_and_average_after_a_restart(spark, tmp_path):
+def test_weekly_average_after_a_restart(spark, tmp_path):
     root = data_dir("odd")
     raw, departments = read_table(spark, root, "user_logs"), read_table(spark, root, "departments")
-    out = restarted(spark, root, ls.start_log_load, str(tmp_path / "load"))
-    assert_same_rows(rows_of_spark(ls.read_stream_load(spark, out)), rows_of_spark(kept_logs(raw, departments)))
-    assert_same_rows(rows_of_spark(ls.read_stream_load(spark, out, kept=False)), rows_of_spark(quarantined_logs(raw, departments)))
-    out = restarted(spark, root, ls.start_weekly_average, str(tmp_path / "weekly"))
-    assert_same_rows(rows_of_spark(ls.read_weekly_average(spark, out)), rows_of_spark(weekly_average(kept_logs(raw, departments))))
+    restarted(spark, root, lambda *a: ls.start_weekly_average(*a, f"{tmp_path}/out", f"{tmp_path}/state"), str(tmp_path))
+    assert_same_rows(rows_of_spark(ls.read_weekly_average(spark, f"{tmp_path}/out")), rows_of_spark(weekly_average(kept_logs(raw, departments))))
 
 
-def test_jobs_stream_the_log_where_it_lies(spark):
-    root = data_dir("sf0.001")
-    assert_same_rows(rows_of_spark(ls.streaming_log_load_job(spark, root)), rows_of_sql(duck(root), loading.LOAD_USER_LOGS_SQL), tol=1e-5)
+def test_jobs_go_on_where_they_stopped(spark, tmp_path):
+    """The log's folder gets a file between two calls of the same job; a replaced log starts anew."""
+    root = str(tmp_path / "tables")
+    os.makedirs(f"{root}/user_logs.parquet")
+    for name in ("departments", "analytics_student"):
+        shutil.copy(f"{data_dir('odd')}/{name}.parquet", root)
+    raw = read_table(spark, data_dir("odd"), "user_logs")
+    store = None
+    for number in range(2):
+        raw.where(F.col("userid") % 2 == number).coalesce(1).write.mode("append").parquet(f"{root}/user_logs.parquet")
+        found = ls.streaming_log_load_job(spark, root)
+        now = ls.streamed_store(spark, root)
+        assert store in (None, now)
+        store = now
+    want = rows_of_spark(loading.kept_logs_job(spark, data_dir("odd")).select(*found.columns))
+    assert_same_rows(rows_of_spark(found), want)
