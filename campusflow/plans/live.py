@@ -18,15 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campusflow.functions.cleaning import AVERAGE_COLUMNS
+from campusflow.operators.joins import require_known
 from campusflow.operators.quality import dq_duplicates, require_empty
 from campusflow.plans import marts
 from campusflow.plans.loading import (
-    CLEAN_LOG_COLUMNS, check_departments, classify_logs, kept_logs, load_table, quarantine_columns,
+    CLEAN_LOG_COLUMNS, LOG_KEYS, check_departments, classify_logs, kept_logs, kept_logs_job, load_table, newest_lines, quarantine_columns,
 )
-from campusflow.session import new_run_folder, stored
+from campusflow.session import new_run_folder, source_folder, stored
 from campusflow.sources import catalog
 from campusflow.sources.store import Store, Version, changed_parts
-from campusflow.sources.tables import DEPARTMENTS, PERFORMANCE_MART, STUDENT_MART, USER_LOGS_RAW, read_table
+from campusflow.sources.tables import (
+    DEPARTMENTS, ONTOLOGY_TABLES, PERFORMANCE_MART, SCHEMAS, STUDENT_MART, USER_LOGS_RAW, read_csv_table, read_table, table_path,
+)
 
 LOG_TABLE, QUARANTINE, DEPARTMENT_TABLE = "user_logs", "quarantine", "departments"
 PAIR = ("userid", "courseid")
@@ -190,6 +193,48 @@ def changed_rows(store: Store, mart: LiveMart, before: Version, after: Version)
     return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(*marts.MART_KEYS, change.alias("change"), "new.*")
 
 
+# CSV exports and corrected deliveries ----------------------------------------
+
+def load_csv_exports(store: Store, exports: str, strict: bool = False) -> Version:
+    """Fill the store from the CSV exports in a folder, one folder or file per table, all tables or none.
+
+    Every file is read with its declared columns, and texts may hold line breaks.
+    A line that doesn't fit stops the load before anything is published. The log
+    is cleaned and quarantined like any other, the departments and competency
+    tables are taken as they are. With ``strict`` a requirement that names an
+    unknown id stops the load.
+    """
+    spark, before = store.spark, store.current()
+    read = lambda name, table: read_csv_table(spark, f"{exports}/{name}.csv", table)
+    names = (DEPARTMENT_TABLE, *ONTOLOGY_TABLES)
+    parts = {name: store.write_part(read(name, name), before) for name in names}
+    tables = {name: store.read(name, SCHEMAS[name], Version(tables=parts)) for name in names}
+    if strict:
+        require_known(tables["competency_knowledge"], tables["knowledge"], "knowledge_id", "knowledge_id")
+        require_known(tables["position_competency"], tables["competencies"], "competency_id", "competency_id")
+    return _add(store, before, read("user_logs", "user_logs_export"), tables[DEPARTMENT_TABLE], (),
+                tables=parts, replace=[*names, LOG_TABLE, QUARANTINE])
+
+
+def merge_log_delivery(store: Store, delivery: DataFrame) -> DataFrame:
+    """Merge cleaned lines into the log that keeps only the newest line of each course, student and week.
+
+    Only the parts with a delivered key are written. The order and number of
+    deliveries don't matter, and merging one again changes nothing.
+    """
+    before = store.current()
+    new = stored(newest_lines(delivery), "log_delivery")
+    held = store.read("newest_lines", new.schema, before, store.buckets_of(new, before, LOG_KEYS))
+    merged = store.write_buckets(newest_lines(held.unionByName(new)), before, LOG_KEYS)
+    return store.read("newest_lines", new.schema, store.publish(before, {"newest_lines": merged}))
+
+
+def merge_log_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
+    """The log in the folder merged into what earlier runs stored from there."""
+    folder = source_folder(spark, "merged_log", [table_path(root, "user_logs")], replaced_anew=False)
+    return merge_log_delivery(Store(spark, folder), kept_logs_job(spark, root))
+
+
 # Released lines --------------------------------------------------------------
 
 def release_quarantine(store: Store, new_departments: DataFrame, names: Sequence[LiveMart] = MARTS) -> DataFrame:

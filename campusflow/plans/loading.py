@@ -18,10 +18,8 @@ from campusflow.functions.cleaning import (
     AVERAGE_COLUMNS, average_text, department_text, parse_decimal_text, parse_int_text,
     present_but_unparsed,
 )
-from campusflow.operators.joins import require_known
 from campusflow.session import new_run_folder
-from campusflow.sources import catalog
-from campusflow.sources.tables import ONTOLOGY_TABLES, read_csv_table, read_portal_table, read_table
+from campusflow.sources.tables import read_portal_table, read_table
 
 # Column order of the cleaned log: the export's columns with the department id
 # moved to the end, as the retyping step leaves it.
@@ -170,46 +168,6 @@ def newest_lines(logs: DataFrame) -> DataFrame:
     return newest.select(*[F.col(c if c in LOG_KEYS else f"line.{c}").alias(c) for c in logs.columns])
 
 
-def merge_log_delivery(spark: SparkSession, qualified: str, delivery: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    """Merge cleaned lines into the stored log and publish it as a new version.
-
-    The order and number of deliveries don't matter, and merging one again
-    changes nothing. ``current`` stands in for the log as stored by earlier runs.
-    """
-    catalog.ensure_schema(spark, qualified.split(".")[0])
-    catalog.ensure_table(spark, qualified, delivery.schema)
-    current = catalog.read_current(spark, qualified, delivery.schema) if current is None else current
-    path = catalog.write_version(spark, qualified, newest_lines(current.unionByName(delivery)))
-    catalog.publish_version(spark, qualified, path)
-    return catalog.read_current(spark, qualified, delivery.schema)
-
-
-def merge_log_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
-    """The log as one delivery into an empty store."""
-    delivery = kept_logs_job(spark, root)
-    return merge_log_delivery(spark, "dmr.user_logs", delivery, spark.createDataFrame([], delivery.schema))
-
-
-def load_csv_exports(spark: SparkSession, exports: str, out_dir: str, strict: bool = False) -> LoadReport:
-    """Fill the portal's store from the CSV exports in a folder, one folder or file per table.
-
-    Every file is read with its declared columns; a line that doesn't fit them
-    stops the load before anything is written for its table. The log is loaded
-    like any other, the departments and competency tables are written as they
-    are. With ``strict`` a requirement that names an unknown id stops the load.
-    """
-    tables = {name: read_csv_table(spark, f"{exports}/{name}.csv", name) for name in ("departments", *ONTOLOGY_TABLES)}
-    if strict:
-        require_known(tables["competency_knowledge"], tables["knowledge"], "knowledge_id", "knowledge_id")
-        require_known(tables["position_competency"], tables["competencies"], "competency_id", "competency_id")
-    # Texts of the log may hold line breaks, so its files are read whole; they are many.
-    lines = read_csv_table(spark, f"{exports}/user_logs.csv", "user_logs_export", multi_line=True)
-    report = load_user_logs(lines, tables["departments"], f"{out_dir}/user_logs")
-    for name, table in tables.items():
-        table.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
-    return report
-
-
 def check_departments(departments: DataFrame) -> None:
     """Fail when an id is NULL or repeated or a name is NULL."""
     problems = departments.agg(

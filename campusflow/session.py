@@ -31,16 +31,15 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}/run-{uuid.uuid4().hex[:12]}"
 
 
-def source_folder(spark: SparkSession, purpose: str, sources: Sequence[str]) -> str:
+def source_folder(spark: SparkSession, purpose: str, sources: Sequence[str], replaced_anew: bool = True) -> str:
     """The folder under the work root that a job finds again whenever it runs over the same sources.
 
     A source is the same as long as its path and its oldest file stay, so it may
-    grow; whoever replaces its files starts anew.
+    grow; whoever replaces its files starts anew, unless ``replaced_anew`` is off.
     """
-    oldest = [spark.read.format("binaryFile").load(path).select("modificationTime", "path").orderBy("modificationTime", "path").first()
-              for path in sources]
-    told = hashlib.sha256(repr([(path, *file) for path, file in zip(sources, oldest)]).encode()).hexdigest()
-    return f"{work_root(spark)}/{purpose}/source-{told[:12]}"
+    known = [(path, replaced_anew and tuple(spark.read.format("binaryFile").load(path).select("modificationTime", "path")
+                                            .orderBy("modificationTime", "path").head(1))) for path in sources]
+    return f"{work_root(spark)}/{purpose}/source-{hashlib.sha256(repr(known).encode()).hexdigest()[:12]}"
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

@@ -95,20 +95,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a headed CSV export of table ``name`` with its declared schema.
 
     An unquoted empty field is NULL and a quoted empty field ``""`` is the
     empty string, as a relational bulk loader reads them. Rows that do not fit
-    the schema, and headers with other names, fail the read. Only exports whose
-    texts hold line breaks need ``multi_line``: their files can't be split.
+    the schema, and headers with other names, fail the read. Texts may hold line
+    breaks, so a file can't be split: a large export should come in many files.
     """
     return (spark.read.schema(SCHEMAS[name])
             .option("header", True)
             .option("enforceSchema", False)
             .option("mode", "FAILFAST")
             .option("escape", '"')
-            .option("multiLine", multi_line)
+            .option("multiLine", True)
             .option("nullValue", None)
             .option("emptyValue", "")
             .csv(path))

@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from campusflow.plans import forecast, loading, marts
-from campusflow.sources.tables import USER_LOGS_RAW
+from campusflow.plans import forecast, live, loading, marts
+from campusflow.sources.store import Store
+from campusflow.sources.tables import USER_LOGS_RAW, read_table
 from helpers import data_dir, rows_of_spark
 from log_lines import by_pair, kept_lines, raw_line, student_row
 
@@ -22,19 +23,29 @@ def test_newest_line_of_each_week_stays(spark, folder):
         if key not in best or (line["loaded_at"], ranked(line)) > (best[key]["loaded_at"], ranked(best[key])):
             best[key] = line
     exact = [c for c in next(iter(best.values())) if not c.endswith("_avg")]
-    found = rows_of_spark(loading.merge_log_deliveries_job(spark, data_dir(folder)).select(*exact))
+    found = rows_of_spark(live.merge_log_deliveries_job(spark, data_dir(folder)).select(*exact))
     assert sorted(found, key=str) == sorted((tuple(line[c] for c in exact) for line in best.values()), key=str)
 
 
-def test_deliveries_merge_in_any_order(spark):
+def test_deliveries_merge_in_any_order(spark, tmp_path):
     logs = loading.kept_logs_job(spark, data_dir("odd"))
     parts = [logs.filter(F.pmod(F.xxhash64(*logs.columns), F.lit(3)) == i) for i in range(3)]
     for name, order in (("one", (0, 1, 2)), ("two", (2, 0, 1, 0))):
         for i in order:
-            merged = loading.merge_log_delivery(spark, f"merge_test.{name}", parts[i])
+            merged = live.merge_log_delivery(Store(spark, f"{tmp_path}/{name}"), parts[i])
         assert sorted(rows_of_spark(merged), key=str) == sorted(rows_of_spark(loading.newest_lines(logs)), key=str)
 
 
+def test_job_merges_into_what_earlier_runs_stored(spark, tmp_path):
+    """The folder first holds one half of the log, then only the other."""
+    raw = read_table(spark, data_dir("odd"), "user_logs")
+    read_table(spark, data_dir("odd"), "departments").write.parquet(f"{tmp_path}/departments.parquet")
+    for half in range(2):
+        raw.where(F.col("userid") % 2 == half).write.mode("overwrite").parquet(f"{tmp_path}/user_logs.parquet")
+        merged = live.merge_log_deliveries_job(spark, str(tmp_path))
+    assert merged.count() == loading.newest_lines(loading.kept_logs_job(spark, data_dir("odd"))).count()
+
+
 @FOLDERS
 def test_history_replays_the_mart(spark, folder):
     want = []

@@ -6,7 +6,7 @@ from statistics import mean
 import pytest
 
 from campusflow.plans import loading, portal
-from campusflow.sources.tables import DEPARTMENTS, USER_LOGS_RAW, read_csv_table, read_table
+from campusflow.sources.tables import DEPARTMENTS, USER_LOGS_RAW, read_table
 from helpers import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
 from log_lines import kept_lines, raw_line
 
@@ -113,28 +113,3 @@ def test_load_writes_typed_columns_and_counts(spark, tmp_path):
     assert dict(files.dtypes)["depart"] == "int" and dict(files.dtypes)["s_all_avg"] == "float"
     assert {(r.courseid, r.depart, r.s_all_avg) for r in files.collect()} == {(1, 1, 3.5), (2, None, None)}
     assert {(r.courseid, r.depart, r.reason) for r in report.quarantine.collect()} == {(3, "x", "bad_depart"), (4, "7", "unknown_depart")}
-
-
-def test_csv_exports(spark, tmp_path):
-    exports = tmp_path / "exports"
-    exports.mkdir()
-    columns = USER_LOGS_RAW.fieldNames()[:-1]
-    line = lambda **v: ",".join(v.get(c, "") for c in columns)
-    (exports / "user_logs.csv").write_text("\n".join([
-        ",".join(columns), line(courseid="1", userid="1", num_week="40", depart='"""1"""', leveled='"2\n"', s_all_avg='"3,5"', name_vatt='""'),
-        line(courseid="2", userid="1", num_week="40", depart="9"), ""]))
-    (exports / "departments.csv").write_text('id,name\n1," Кафедра, ""А"""\n')
-    for name, text in {"knowledge": "knowledge_id,knowledge_name\n1,a\n", "competencies": "competency_id,competency_name\n1,b\n",
-                       "positions": "position_id,position_name\n1,c\n", "competency_knowledge": "competency_id,knowledge_id\n1,5\n",
-                       "position_competency": "position_id,competency_id\n1,1\n", "staff_knowledge": "employee_id,full_name,knowledge_id\n1,d,\n"}.items():
-        (exports / f"{name}.csv").write_text(text)
-    report = loading.load_csv_exports(spark, str(exports), str(tmp_path / "store"))
-    row = report.logs.first()
-    assert (row.depart, row.leveled, row.s_all_avg, row.name_vatt, row.name_formopril) == (1, "2\n", 3.5, "", None)
-    assert (report.kept, report.quarantined) == (1, 1)
-    assert spark.read.parquet(str(tmp_path / "store/departments")).first().name == ' Кафедра, "А"'
-    with pytest.raises(ValueError, match="unknown knowledge_id"):
-        loading.load_csv_exports(spark, str(exports), str(tmp_path / "strict"), strict=True)
-    (exports / "departments.csv").write_text("id,name\n1,a,too many\n")
-    with pytest.raises(Exception):
-        read_csv_table(spark, str(exports / "departments.csv"), "departments").collect()
