@@ -73,10 +73,13 @@ class Store:
         """The parts that hold any of the rows' keys: at most as many as the table has."""
         return [r[0] for r in rows.select(self.bucket(version, keys)).distinct().collect()]
 
-    def write_buckets(self, rows: DataFrame, version: Version, keys: Sequence[str]) -> dict[int, str]:
-        """Write rows to the parts of their keys; returns the folder of every part that has rows."""
+    def write_buckets(self, rows: DataFrame, version: Version, keys: Sequence[str], spread: Sequence[str] = ()) -> dict[int, str]:
+        """Write rows to the parts of their keys; returns the folder of every part that has rows.
+
+        Where many rows can share a key, ``spread`` names columns that deal them to several tasks.
+        """
         folder = self.new_folder()
-        rows.withColumn(PART, self.bucket(version, keys)).repartition(PART).write.partitionBy(PART).parquet(folder)
+        rows.withColumn(PART, self.bucket(version, keys)).repartition(PART, *spread).write.partitionBy(PART).parquet(folder)
         filled = self.spark.read.schema(f"{PART} int").parquet(folder).distinct().collect()
         return {r[0]: f"{folder}/{PART}={r[0]}" for r in filled}
 
