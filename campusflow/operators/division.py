@@ -45,13 +45,13 @@ def contains_all(have: DataFrame, requires: DataFrame, subjects: DataFrame, targ
             .filter(F.col("__met") == F.col("__size")).select(who, target))
 
 
-def missing_elements(have: DataFrame, requires: DataFrame, subjects: DataFrame,
-                     targets: DataFrame, who: str, target: str, element: str) -> DataFrame:
-    """(who, target, element) for every required element the subject lacks.
+def missing_sets(have: DataFrame, requires: DataFrame, subjects: DataFrame,
+                 targets: DataFrame, who: str, target: str, element: str) -> DataFrame:
+    """(who, target, missing): the required elements that the subject lacks, for targets that require any.
 
-    The result itself has a row per subject and unmet requirement, so every
-    subject has to meet every target that requires something. The targets are
-    dealt to blocks and the subjects go to each block.
+    The result has a row per subject and target, so every subject has to meet
+    every such target. The targets are dealt to blocks and the subjects go to
+    each block.
     """
     lists = (requires.filter(F.col(element).isNotNull())
              .join(targets.select(target), target, "left_semi")
@@ -59,5 +59,11 @@ def missing_elements(have: DataFrame, requires: DataFrame, subjects: DataFrame,
              .withColumn("__block", F.pmod(F.xxhash64(target), F.lit(BLOCKS)).cast("int")))
     sets = element_sets(have, subjects, who, element).withColumn(
         "__block", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))))
-    return sets.join(lists, "__block").select(
-        who, target, F.explode(F.array_except("__needed", "__held")).alias(element))
+    return sets.join(lists, "__block").select(who, target, F.array_except("__needed", "__held").alias("missing"))
+
+
+def missing_elements(have: DataFrame, requires: DataFrame, subjects: DataFrame,
+                     targets: DataFrame, who: str, target: str, element: str) -> DataFrame:
+    """(who, target, element) for every required element the subject lacks."""
+    return missing_sets(have, requires, subjects, targets, who, target, element).select(
+        who, target, F.explode("missing").alias(element))

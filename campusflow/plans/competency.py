@@ -18,10 +18,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from campusflow.operators.division import contains_all, missing_elements
+from campusflow.operators.division import contains_all, missing_elements, missing_sets
 from campusflow.operators.joins import keep_known, unknown_ends
 from campusflow.operators.ranking import text_extreme_by_key
 from campusflow.session import new_run_folder, stored
@@ -226,6 +226,31 @@ def training_plan(g: CompetencyGraph) -> DataFrame:
                                         for c in ("to_learn", "newly_open")])
 
 
+def teaching_priorities(g: CompetencyGraph) -> DataFrame:
+    """What teaching one piece of knowledge alone would open to staff, the most useful first.
+
+    A competency is gained by the one piece that an employee lacks for it, and a
+    position if that same piece is all they lack for each competency they miss.
+    Only what opens something has a row.
+    """
+    lacking = missing_sets(g.held_knowledge(), g.knowledge_requirements(), g.employees(), g.competencies,
+                           "employee_id", "competency_id", "knowledge_id").where(F.size("missing") == 1)
+    one_short = stored(keep_known(lacking.select("employee_id", "competency_id", F.get("missing", F.lit(0)).alias("knowledge_id")),
+                                  g.knowledge, "knowledge_id", "knowledge_id"), "one_short")
+    by_employee = one_short.groupBy("employee_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("competency_id", "knowledge_id"))).alias("lesson"))
+    blocked = missing_sets(employee_competencies(g), g.competency_requirements(), g.employees(), g.positions,
+                           "employee_id", "position_id", "competency_id").where(F.size("missing") > 0)
+    lesson = F.col("lesson")[F.get("missing", F.lit(0))]
+    opened = (blocked.join(by_employee, "employee_id")
+              .where(F.forall("missing", lambda c: F.col("lesson")[c].eqNullSafe(lesson)) & lesson.isNotNull())
+              .groupBy(lesson.alias("knowledge_id")).agg(F.count("*").alias("new_positions")))
+    gained = one_short.groupBy("knowledge_id").agg(F.count_distinct("employee_id").alias("learners"), F.count("*").alias("new_competencies"))
+    order = Window.orderBy(F.desc("new_positions"), F.desc("new_competencies"), "knowledge_id")
+    return (gained.join(opened, "knowledge_id", "left").join(g.knowledge, "knowledge_id").fillna(0, ["new_positions"])
+            .select("knowledge_id", "knowledge_name", "learners", "new_competencies", "new_positions", F.row_number().over(order).alias("priority")))
+
+
 def _names_in_id_order(sep: str = ", ") -> Column:
     """Names of the known (``__id``, ``__name``) rows in ascending id order, joined."""
     known = F.when(F.col("__id").isNotNull(), F.struct("__id", "__name"))
@@ -448,6 +473,10 @@ def run_competency_rules_job(spark, root):
     return run_competency_rules(_graph(spark, root))
 
 
+def teaching_priorities_job(spark: SparkSession, root: str) -> DataFrame:
+    return teaching_priorities(CompetencyGraph.read(spark, root, with_positions=False))
+
+
 def training_plan_job(spark, root):
     return training_plan(_graph(spark, root))
 
