@@ -139,6 +139,8 @@ def generate_tables(spark: SparkSession, spec: Mapping[str, Mapping], scale: flo
         for column, how in table.get("columns", {}).items():
             tag = f"{name}.{column}"
             value = _value(tag, how, seed, tag, [F.col(key)], rows)
+            if "after" in how:
+                value = value.cast(made.schema[how["after"]].dataType)  # a date stays a date
             if share := how.get("missing", 0):
                 value = F.when(~chance(seed, f"{tag}.missing", [F.col(key)], share), value)
             made = made.withColumn(column, value)
