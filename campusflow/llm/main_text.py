@@ -30,18 +30,24 @@ FAIR_SHARE = 0.25
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|"""
                    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)""", re.S)
 # Elements whose content is never text, up to their own end tag.
-RAW = frozenset("script style noscript template textarea title svg math iframe object canvas select".split())
+RAW = frozenset("script style noscript template textarea title svg iframe object canvas select "
+                "annotation annotation-xml".split())
 # Elements that stand around the main text.
 FURNITURE = frozenset("nav footer aside form menu dialog button head".split())
 # Elements inside a line; all others begin a new one.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+                   "small span strike strong sub sup time tt u var wbr "
+                   "math semantics menclose merror mfrac mi mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle "
+                   "msub msubsup msup mtable mtd mtext mtr munder munderover".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Words in a class, id or role that mark furniture.
 NAMED = re.compile(
     r"(?:^|[\s_-])(?:ads?|adbox|adslot|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
     r"footer|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|promotion|related|replies|respond|search|share|"
     r"sharing|sidebar|signup|social|sponsored|sponsor|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+# Elements that hold text themselves. Their ids are often made from their own words, such as search-and-rescue, so only a
+# class that is nothing but a furniture word counts there.
+TEXT = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre figcaption caption td th".split())
 # The same for elements that hold an article: only names of comments and teasers.
 OTHER_ARTICLE = re.compile(r"(?:^|[\s_-])(?:comments?|repl(?:y|ies)|related|teaser|promo|sponsored)(?=$|[\s_-])", re.I)
 # Names of the head of a site, where they stand outside the article.
@@ -49,7 +55,10 @@ SITE_HEAD = re.compile(r"(?:^|\s)(?:(?:site|top|global)[_-])?(?:header|masthead)
 # Names that only tell what stands elsewhere, such as has-sidebar.
 MODIFIER = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[_-]\S*|comments?[_-](?:open|closed))(?!\S)", re.I)
 HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
+ANCHOR = re.compile(r"<(/?)a(?=[\s/>])", re.I)
+LINKS = re.compile(r"(?<![\w-])href\s*=", re.I)
 NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+CLASS = re.compile(NAMES.pattern.replace("class|id|role", "class|role"), re.I)
 HOLDERS = frozenset(("article", "main"))
 # Elements that hold parts of a page.
 BOXES = frozenset("div section td".split())
@@ -60,6 +69,8 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
+    if tag in TEXT:
+        return any(NAMED.fullmatch(word) for a, b, c in CLASS.findall(attributes) for word in (a or b or c).split())
     names = [MODIFIER.sub("", HUMP.sub("-", a or b or c)) for a, b, c in NAMES.findall(attributes)]
     if tag == "article":
         return any(map(OTHER_ARTICLE.search, names))
@@ -67,7 +78,7 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """(text, characters inside links, whether in an article) of every line.
+    """(text, characters inside links without white space, whether in an article) of every line.
 
     Furniture outside articles and the borders of articles give empty lines, but
     not furniture after which text goes on in the same element.
@@ -75,7 +86,8 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     linked = at = article = 0
-    skipped, depth, in_link = "", 0, False  # the furniture element being skipped, and how deep it is nested in itself
+    skipped, depth = "", 0  # the furniture element being skipped, and how deep it is nested in itself
+    in_link = open_link = False  # an open link, one without an end, ends with its line
     begun = False  # whether an article has begun
     # Open boxes: how many lines of text came before each. The page itself is the first.
     boxes, told = [0], 0
@@ -84,7 +96,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
     after = 0  # lines up to the last text
 
     def end_line() -> None:
-        nonlocal linked, told, last, lowest, after
+        nonlocal linked, told, last, lowest, after, in_link, open_link
         if parts:
             if text := " ".join(unescape("".join(parts)).split()):
                 here = len(boxes) - 1
@@ -95,6 +107,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
                 told, last, lowest, after = told + 1, here, here, len(lines)
             parts.clear()
         linked = 0
+        in_link, open_link = in_link and not open_link, False
 
     def gap(box: int = -1) -> None:
         lines.extend([("", 0, False)] * WINDOW_LINES)
@@ -104,7 +117,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         nonlocal linked
         if not skipped and text:
             parts.append(text)
-            linked += len(text) * in_link
+            linked += in_link and len("".join(unescape(text).split()))
 
     while match := TOKEN.search(page, at):
         add(page[at:match.start()])
@@ -132,7 +145,10 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
                         gap(len(boxes) - 1)
                 skipped, depth = tag, 1
         elif tag == "a":
-            in_link = not closing
+            in_link = not closing and not match[3].endswith("/") and bool(LINKS.search(match[3]))
+            if in_link:
+                end = ANCHOR.search(page, at)
+                open_link = not (end and end[1])
         elif tag not in INLINE:
             end_line()
             if tag in HOLDERS:
@@ -182,8 +198,8 @@ def main_text(page: str) -> str:
     teaser beside a longer story doesn't hide the story.
     """
     lines = page_lines(page)
-    # A line that is mostly links is a menu, whatever element it stands in.
-    lengths = [len(text) if 2 * linked <= len(text) else 0 for text, linked, _ in lines]
+    # A line that is mostly links is a menu, unless the page marks it as part of an article.
+    lengths = [len(text) if inside or 2 * linked <= len(text) - text.count(" ") else 0 for text, linked, inside in lines]
     found = stretches(lengths) or stretches(lengths, surge=1)
     if not found:
         return ""

@@ -1,5 +1,6 @@
 """Main text of pages: made-up pages with known articles."""
 
+import random
 import time
 
 import pytest
@@ -71,6 +72,47 @@ def test_short_parts_between_long_ones_stay():
     assert main_text(page(f"{long}<div>A short word.</div><form>Vote</form>{long}")) == f"{TOLD} A short word. {TOLD}"
 
 
+@pytest.mark.parametrize("anchor", ["<a name='top'>", "<a name='top'/>", "<a id=top href='#top'>", "<a href='/x'/>"])
+def test_open_anchors_link_nothing_after_them(anchor):
+    told = "".join(f"<p>{s}</p>" for s in STORY)
+    assert main_text(page(f"<article>{anchor}{told}</article>")) == TOLD
+    assert main_text(page(f"<div><p>{anchor}</p>{told}</div>")) == TOLD
+
+
+@pytest.mark.parametrize("part", [
+    "<h2 id='social-policy'>{}</h2>", "<h2 class='search-and-rescue'>{}</h2>", "<p id='comments-on-the-bridge'>{}</p>",
+    "<ul><li><a href='/s'>{}</a></li></ul>", "<p>\n\t\t<a href='/s'>\n\t\t\t{}\n\t\t</a>\n</p>"])
+def test_parts_of_an_article_stay_whatever_they_are_named_or_linked_to(part):
+    told = f"<p>{STORY[0]}</p>{part.format('Who was saved')}<p>{STORY[2]}</p>"
+    assert main_text(page(f"<article>{told}<p class='ad'>Buy boats!</p></article>")) == f"{STORY[0]} Who was saved {STORY[2]}"
+
+
+def test_indented_markup_does_not_make_a_sentence_a_link():
+    line = "<p>It was <a href='/m'>\n" + " " * 80 + "the market</a> that opened first on that day.</p>"
+    assert main_text(page(f"<div>{line}</div>")) == "It was the market that opened first on that day."
+
+
+def test_formulas_stay_in_their_sentence():
+    formula = "<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow><annotation>E=m</annotation></semantics></math>"
+    assert main_text(page(f"<article><p>So {formula} holds.</p></article>")) == "So E=m holds."
+
+
+def test_stretches_match_plain_counting():
+    draw = random.Random(5)
+    for _ in range(300):
+        lengths = [draw.choice([0, 0, 0, draw.randint(1, 90)]) for _ in range(draw.randint(0, 40))]
+        window, surge = draw.randint(1, 4), draw.randint(1, 120)
+        full = [sum(lengths[i:i + window]) for i in range(len(lengths))]
+        runs, begin = [], None
+        for i, value in enumerate([*full, 0]):
+            if value and begin is None:
+                begin = i
+            elif not value and begin is not None:
+                runs += [(begin, i)] if max(full[begin:i]) >= surge else []
+                begin = None
+        assert stretches(lengths, window, surge) == runs
+
+
 def test_stretches_lie_between_surge_and_dive():
     assert stretches([0, 10, 0, 50, 60, 0, 0, 0, 5, 0, 0, 0, 80], 3, 60) == [(0, 5), (10, 13)]
 
