@@ -27,8 +27,8 @@ CAPITALS_FROM_LETTERS = 20
 UNPUNCTUATED_WORDS = 40
 ENDING = re.compile(r"[.!?…。！？:;,\"'”»)\]]")
 # Phrases of site furniture; a short line that holds one is no text.
-FURNITURE = re.compile(r"(?i)accept (?:all )?cookies|cookie policy|privacy policy|terms of (?:use|service)|enable javascript"
-                       r"|sign in|log ?in|subscribe now|skip to content|back to top|read more|share this|all rights reserved")
+FURNITURE = re.compile(r"(?i)\b(?:accept (?:all )?cookies|cookie policy|privacy policy|terms of (?:use|service)|enable javascript"
+                       r"|sign in|log ?in|subscribe now|skip to content|back to top|read more|share this|all rights reserved)\b")
 FURNITURE_WORDS = 12
 
 _CAPITALS = bytes(range(65, 91))

@@ -8,6 +8,7 @@ stretch of it, is taken for a secret if the first explains it better by a clear
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 import string
@@ -35,6 +36,10 @@ ASSIGN_CHARS, ACCESS_CHARS, HEX_CHARS = 6, 20, 24
 #: What the character models judge: unbroken strings of at least this length.
 STRING_CHARS = 16
 STRING = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % STRING_CHARS)
+# Without digits, names such as WebGLRenderer come close to random strings, so more is asked for.
+LETTERS_MARGIN = 2.2
+CASE_CHANGE = re.compile(r"[a-z](?=[A-Z])")
+CASE_CHANGES = 3
 WORD_REST = re.compile(r"[A-Za-z0-9]*")
 #: Log-likelihood ratio that a secret exceeds, in nats, in all and per character.
 MARGIN, MARGIN_PER_CHAR = 20.0, 1.5
@@ -119,6 +124,13 @@ def randomness(candidate: str, ratios: np.ndarray) -> np.ndarray:
     return ratios[np.concatenate(([START], codes[:-1])), codes]
 
 
+def _margin(string: str) -> float:
+    """Nats per character that a random string exceeds. Only digits, or letters that hardly change their case, are never random."""
+    if any(c.isdigit() for c in string):
+        return math.inf if string.isdigit() else MARGIN_PER_CHAR
+    return LETTERS_MARGIN if len(CASE_CHANGE.findall(string)) >= CASE_CHANGES else math.inf
+
+
 def _word_start(string: str, at: int, least: int) -> int:
     while at > least and string[at - 1].isalnum():
         at -= 1
@@ -132,7 +144,7 @@ def random_stretches(candidate: str, ratios: np.ndarray) -> list[tuple[int, int]
     has fallen by the margin, so several secrets in a string are told apart.
     """
     scores = randomness(candidate, ratios)
-    if scores.sum() > max(MARGIN, MARGIN_PER_CHAR * len(candidate)):
+    if scores.sum() > max(MARGIN, _margin(candidate) * len(candidate)):
         return [(0, len(candidate))]
     found: list[tuple[int, int]] = []
     start = end = judged = 0  # words up to ``judged`` are done
@@ -147,7 +159,8 @@ def random_stretches(candidate: str, ratios: np.ndarray) -> list[tuple[int, int]
                 begin = _word_start(candidate, start, judged)
                 judged = WORD_REST.match(candidate, end).end()
                 held = candidate[begin:judged]
-                if len(held) >= STRING_CHARS and any(c.isdigit() for c in held) and not held.isdigit():
+                margin = _margin(held)
+                if len(held) >= STRING_CHARS and (margin == MARGIN_PER_CHAR or scores[begin:judged].mean() > margin):
                     found.append((begin, judged))
             start, total, best = i + 1, 0.0, 0.0
     return found
@@ -157,7 +170,7 @@ def find_secrets(text: str, ratios: np.ndarray) -> list[tuple[int, int, int, int
     """(start, index of kind, end, start of the value) of every finding, in text order.
 
     The patterns are matched from the left without overlap, each by itself. The
-    character models add strings with letters and digits that no pattern found.
+    character models add random strings, or parts of strings, that no pattern found.
     """
     found = []
     if "=" in text or ":" in text:
@@ -170,12 +183,15 @@ def find_secrets(text: str, ratios: np.ndarray) -> list[tuple[int, int, int, int
     known = sorted((s, e) for s, _, e, _ in found)
     begun = reach = 0  # findings that begin before the string ends, and how far they reach
     for m in strings:
-        s, e = m.span()
-        while begun < len(known) and known[begun][0] < e:
-            reach = max(reach, known[begun][1])
+        at, end = max(m.start(), reach), m.end()
+        pieces = []  # what the patterns left of the string
+        while begun < len(known) and known[begun][0] < end:
+            pieces.append((at, known[begun][0]))
+            at = reach = max(at, known[begun][1])
             begun += 1
-        if reach <= s and any(c.isdigit() for c in m[0]) and not m[0].isdigit():
-            found += [(s + a, 3, s + b, s + a) for a, b in random_stretches(m[0], ratios)]
+        for at, end in [*pieces, (at, end)]:
+            if end - at >= STRING_CHARS and _margin(text[at:end]) < math.inf:
+                found += [(at + a, 3, at + b, at + a) for a, b in random_stretches(text[at:end], ratios)]
     return sorted(found)
 
 

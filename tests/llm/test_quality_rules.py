@@ -40,3 +40,10 @@ def test_bad_lines_go_and_prose_stays(spark):
     assert kept[1].text == kept[2].text == PROSE and kept[1].n_chars == len(PROSE)
     assert qr.clean_documents(docs).columns == docs.columns
     assert qr.clean_documents(docs.limit(0)).count() == qr.judge_documents(docs.limit(0)).count() == 0
+
+
+def test_furniture_is_told_from_words_that_hold_it():
+    for line in (b"The new design in blue was loved by all.", b"I wrote a blog in May.", b"They catalog inks by colour."):
+        assert not qr.line_is_bad(line, len(line.split()))
+    for line in (b"Sign in", b"Log in or register", b"LOGIN", b"Home | log in"):
+        assert qr.line_is_bad(line, len(line.split()))
