@@ -1,10 +1,12 @@
 """Nearest neighbours by inner product, with a vantage-point tree in every shard.
 
-One added coordinate gives all vectors of a shard the same length, so the
-largest inner product is the smallest distance and the triangle inequality
-holds. A branch is skipped if its smallest possible distance exceeds ``factor``
-times the distance of the worst neighbour held so far: factor 1 skips only what
-cannot matter and so is exact, smaller factors skip more.
+A shard holds vectors of like length. One added coordinate gives them the same
+length, and queries are scaled to it, so the largest inner product is the
+smallest distance and the triangle inequality holds. A branch is skipped if its
+smallest possible distance exceeds ``factor`` times the distance of the worst
+neighbour held so far: factor 1 skips only what cannot matter and so is exact,
+smaller factors skip more. How small it may be depends on the vectors, so it is
+tuned in every shard on a few queries whose neighbours are known exactly.
 """
 
 from __future__ import annotations
@@ -25,8 +27,10 @@ SHARD_ROWS = 20_000
 BLOCK_QUERIES = 5_000
 #: Vectors in a leaf, which is compared as a whole.
 LEAF_ROWS = 256
-#: See the module's text. Recall on vectors of 64 components without structure is above 0.99.
-FACTOR = 0.3
+#: Factors tried, the share of the true neighbours that the chosen one must find, and the queries it is tried on.
+FACTORS = (0.1, 0.15, 0.2, 0.3, 0.5, 0.7, 0.85)
+RECALL = 0.98
+TRIAL_QUERIES = 48
 #: Neighbours held beyond those asked for, as sums of products may differ in their last bits.
 SPARE = 8
 
@@ -54,6 +58,20 @@ def build_tree(points: np.ndarray, rows: np.ndarray | None = None, leaf_rows: in
                 tuple(build_tree(points, rows[h], leaf_rows) for h in halves))
 
 
+def tuned_factor(points: np.ndarray, tree: Node, queries: np.ndarray, keep: int, recall: float = RECALL) -> float:
+    """The smallest factor that finds the wanted share of neighbours for some of the queries."""
+    trial = queries[:: max(1, len(queries) // TRIAL_QUERIES)]
+
+    def search(factor: float, node: Node) -> list[set[int]]:
+        tried = Search(points, trial, keep, factor)
+        tried.visit(node, np.arange(len(trial)))
+        return [set(rows.tolist()) for rows in tried.rows()]
+
+    exact = search(1.0, Node(np.arange(len(points))))
+    wanted = recall * sum(map(len, exact))
+    return next((f for f in FACTORS if sum(len(a & b) for a, b in zip(exact, search(f, tree))) >= wanted), 1.0)
+
+
 class Search:
     """The best rows found so far for a block of queries.
 
@@ -99,8 +117,14 @@ class Search:
         return np.maximum((q ** 2).sum(axis=1)[:, None] + (x ** 2).sum(axis=1)[None, :] - 2 * (q @ x.T), 0)
 
 
+def _scaled(vectors: np.ndarray, length: float) -> np.ndarray:
+    """Each vector times a power of two, which keeps its ties, so that it is about as long as wanted."""
+    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, initial=0))[1][:, None])  # squares stay in range
+    return np.ldexp(vectors, np.rint(np.log2(length / np.sqrt((vectors ** 2).sum(axis=1)))).astype(int)[:, None])
+
+
 def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
-            k: int = NEIGHBOURS, factor: float = FACTOR) -> list[tuple[int, int, float]]:
+            k: int = NEIGHBOURS, factor: float | None = None) -> list[tuple[int, int, float]]:
     """(query, id, inner product) of the ``k`` largest products of every query, itself left out.
 
     Equal vectors stand in the tree once, with the smallest ids that can be needed.
@@ -114,10 +138,14 @@ def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries
     ends = np.cumsum(np.bincount(member))
     members = [ids[by_vector[a:min(b, a + k + 1)]] for a, b in zip([0, *ends[:-1]], ends)]
 
-    squares = (distinct ** 2).sum(axis=1)
-    points = np.column_stack([distinct, np.sqrt(np.maximum(squares.max() - squares, 0))])
-    search = Search(points, np.column_stack([queries, np.zeros(len(queries))]), k + 1 + SPARE, factor)
-    search.visit(build_tree(points), np.arange(len(queries)))
+    # One power of two for all of them keeps their order.
+    small = np.ldexp(distinct, -int(np.frexp(np.abs(distinct).max())[1]))
+    squares = (small ** 2).sum(axis=1)
+    points = np.column_stack([small, np.sqrt(np.maximum(squares.max() - squares, 0))])
+    asked = np.column_stack([_scaled(queries, np.sqrt(squares.max())), np.zeros(len(queries))])
+    tree, keep = build_tree(points), k + 1 + SPARE
+    search = Search(points, asked, keep, tuned_factor(points, tree, asked, keep) if factor is None else factor)
+    search.visit(tree, np.arange(len(asked)))
     found = []
     for query, vector, rows in zip(query_ids.tolist(), queries, search.rows()):
         # Summed row by row in one order, so equal vectors have equal products.
@@ -128,12 +156,12 @@ def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries
 
 
 def search_neighbours(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding",
-                      k: int = NEIGHBOURS, factor: float = FACTOR) -> DataFrame:
+                      k: int = NEIGHBOURS, factor: float | None = None) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest rows of ``vectors`` to each query.
 
     Null vectors, and those with only zeros or with null or non-finite
     components, take no part. Vectors meet only queries of their own length.
-    Every block of queries searches every shard.
+    Every block of queries searches every shard. ``factor`` is tuned if not given.
     """
     def usable(df: DataFrame) -> DataFrame:
         v = F.col(vector).cast("array<double>")
@@ -141,13 +169,19 @@ def search_neighbours(vectors: DataFrame, queries: DataFrame, key: str = "vec_id
         return df.select(F.col(key).cast("long").alias("id"), v.alias("v")).where(
             F.col("id").isNotNull() & finite & F.exists("v", lambda x: x != 0)).withColumn("width", F.size("v"))
 
-    candidates, asked = stored(usable(vectors), "vectors"), stored(usable(queries), "vector-queries")
-    shards = math.ceil(max(candidates.count(), 1) / SHARD_ROWS)
+    # Vectors of one shard differ in length by a factor of two at most.
+    largest = F.array_max(F.transform("v", lambda x: F.abs(x)))
+    squares = F.aggregate("v", F.lit(0.0), lambda total, x: total + (x / F.col("largest")) * (x / F.col("largest")))
+    length = F.round(F.log2("largest") + F.log2(squares) / 2).cast("int")
+    candidates = stored(usable(vectors).withColumn("largest", largest).withColumn("length", length).drop("largest"), "vectors")
+    asked = stored(usable(queries), "vector-queries")
+    shards = candidates.groupBy("width", "length").agg(F.ceil(F.count("*") / SHARD_ROWS).cast("int").alias("shards"))
     blocks = math.ceil(max(asked.count(), 1) / BLOCK_QUERIES)
-    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    part = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-    left = candidates.withColumn("shard", part(shards)).withColumn("block", each(blocks))
-    right = asked.withColumn("block", part(blocks)).withColumn("shard", each(shards))
+    part = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    left = candidates.join(shards, ["width", "length"]).withColumn("shard", part(F.col("shards"))).withColumn("block", each(F.lit(blocks)))
+    right = asked.withColumn("block", part(F.lit(blocks))).join(shards, "width").withColumn("shard", each(F.col("shards")))
+    left, right = (df.select("width", "length", "shard", "block", "id", "v").toDF("width", "length", "shard", "block", "id", "v") for df in (left, right))
 
     def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         flat = table["v"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
@@ -158,7 +192,7 @@ def search_neighbours(vectors: DataFrame, queries: DataFrame, key: str = "vec_id
         return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.float64()))],
                         ["query_id", "vec_id", "score"])
 
-    keys = ("width", "shard", "block")
+    keys = ("width", "length", "shard", "block")
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

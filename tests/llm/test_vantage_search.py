@@ -36,13 +36,30 @@ def test_factor_one_is_exact_with_ties_and_copies(spark, small_shards):
     assert searched(df, 5, 1.0) == exact(rows, queries, 5)
 
 
-def test_recall_with_relaxed_pruning(spark, small_shards):
+def made_up_vectors(kind: str) -> np.ndarray:
     draw = np.random.default_rng(4)
-    rows = {i: v.tolist() for i, v in enumerate(draw.normal(size=(3_000, 32)))}
+    vectors = draw.normal(size=(2_000, 24))
+    if kind == "clustered":
+        vectors = vectors[draw.integers(0, 40, len(vectors))] + 0.1 * vectors
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    if kind == "log-normal lengths":
+        vectors *= draw.lognormal(sigma=1.5, size=len(vectors))[:, None]
+    if kind == "one very long":
+        vectors[7] *= 1e9
+    if kind == "one component near the limit":
+        vectors[7, 0] = 1e200
+    return vectors
+
+
+@pytest.mark.parametrize("kind", ["unit", "clustered", "log-normal lengths", "one very long", "one component near the limit"])
+def test_recall_with_tuned_pruning_and_exact_search(spark, small_shards, kind):
+    rows = {i: v.tolist() for i, v in enumerate(made_up_vectors(kind))}
     df = spark.createDataFrame(list(rows.items()), "vec_id bigint, embedding array<double>")
-    found, wanted = searched(df, 20, vs.FACTOR), exact(rows, [i for i in rows if i % 20 == 0], 20)
-    hits = sum(len({i for i, _ in found[q]} & {i for i, _ in wanted[q]}) for q in wanted)
-    assert hits >= 0.9 * 20 * len(wanted)
+    wanted = exact(rows, [i for i in rows if i % 20 == 0], 20)
+    for factor, least in ((None, 0.9), (1.0, 1.0)):
+        found = searched(df, 20, factor)
+        hits = sum(len({i for i, _ in found[q]} & {i for i, _ in wanted[q]}) for q in wanted)
+        assert hits >= least * 20 * len(wanted)
 
 
 def test_unusable_vectors_take_no_part(spark):
