@@ -20,6 +20,8 @@ from campusflow.llm.staging import map_texts
 TRAINING_DOCUMENTS = 4_000
 #: Lines in a training sequence; longer documents give several.
 TRAINING_LINES = 48
+#: Sequences that a document gives at most, spread evenly over it. So the driver never holds more than half a gigabyte.
+TRAINING_STRETCHES = 8
 STEPS, STEP_SIZE, SHRINKAGE = 150, 0.15, 1e-3
 #: Score from which a document is taken for good.
 THRESHOLD = 0.3
@@ -141,19 +143,27 @@ def score(text: bytes, model: Model) -> float:
     return float(np.clip(good @ lengths / lengths.sum(), 0, 1))
 
 
+def training_part(features: np.ndarray) -> np.ndarray:
+    """The lines of a document that the model learns from: all of them, or stretches spread over a long one."""
+    begins = np.arange(0, len(features), TRAINING_LINES)
+    if len(begins) > TRAINING_STRETCHES:
+        begins = begins[np.linspace(0, len(begins) - 1, TRAINING_STRETCHES).astype(int)]
+    return np.concatenate([features[i:i + TRAINING_LINES] for i in begins])
+
+
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
           documents: int = TRAINING_DOCUMENTS) -> Model:
     """Fit the model on about ``documents`` labelled documents, chosen by a hash of their keys.
 
-    Only the chosen documents' line features come to the driver. Rows with a
-    null label are left out.
+    Only line features of the chosen documents come to the driver, a bounded
+    number from each. Rows with a null label are left out.
     """
     known = labels.where(F.col(label).isNotNull()).select(key, F.col(label).cast("int").alias("label"))
     share = min(1.0, documents / max(known.count(), 1))
     chosen = known.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def of_batch(texts: list[bytes]) -> dict[str, object]:
-        return {"features": [document_features(t)[0].astype(np.float32).tobytes() for t in texts]}
+        return {"features": [training_part(document_features(t)[0]).astype(np.float32).tobytes() for t in texts]}
 
     rows = docs.select(key, text).join(chosen, key).select(F.struct(key, "label").alias("id"), text)
     found = map_texts(rows, "id", text, "features binary", of_batch).select("id.*", "features").toPandas()

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import zlib
 
 import numpy as np
 
@@ -44,3 +45,26 @@ def test_without_labels_or_documents(spark):
     docs = documents(spark)
     assert {r.score for r in lq.score_documents(docs, lq.train(docs, none)).collect()} == {0.5}
     assert lq.score_documents(documents(spark, []), lq.fit([])).count() == 0
+
+
+def test_long_texts_give_a_bounded_part_spread_over_them():
+    lines = np.arange(1_000_003)[:, None]
+    part = lq.training_part(lines)[:, 0]
+    assert len(part) <= lq.TRAINING_STRETCHES * lq.TRAINING_LINES and part[0] == 0 and part[-1] == 1_000_002
+    assert (lq.training_part(lines[:300]) == lines[:300]).all()
+
+
+def test_job_learns_nothing_from_held_out_labels(spark, tmp_path):
+    """Labels of held-out documents are turned round, which must not change any score."""
+    draw = random.Random(8)
+    truth = {i: draw.random() < 0.5 for i in range(200)}
+    documents(spark, [(i, made_up(draw, good), "a") for i, good in truth.items()]).write.parquet(f"{tmp_path}/documents.parquet")
+    outside = {i for i in truth if zlib.crc32(str(i).encode()) % 5 == 0}
+    found = []
+    for turned in (False, True):
+        labels = [(i, int(good != (turned and i in outside))) for i, good in truth.items()]
+        spark.createDataFrame(labels, "doc_id bigint, quality int").write.mode("overwrite").parquet(f"{tmp_path}/labels.parquet")
+        found.append(sorted(lq.line_quality_job(spark, str(tmp_path)).collect()))
+    assert found[0] == found[1] and {r.doc_id for r in found[0] if r.held_out} == outside
+    assert all(r.predicted == (r.score >= 0.3) for r in found[0])
+    assert sum(r.predicted == truth[r.doc_id] for r in found[0]) >= 0.95 * len(truth)

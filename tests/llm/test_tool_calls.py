@@ -59,12 +59,16 @@ def test_steps_of_tangled_calls(spark):
     draw = random.Random(3)
     needs = {i: set(draw.choices(range(i), k=draw.choice([0, 1, 1, 1, 2, 3]))) if i else set() for i in range(80)}
     needs |= {90: {91}, 91: {92}, 92: {90}, 93: {92, 5}, 94: {94}}  # two cycles, and a call behind one
-    steps = {}
+    steps, turns = {}, {i: draw.randrange(200) for i in needs}
     for i in range(80):
         steps[i] = 1 + max((steps[j] for j in needs[i]), default=-1)
-    links = spark.createDataFrame([(1, f"c{i}", f"c{j}") for i, js in needs.items() for j in js], "conv_id int, call_id string, needs string")
-    expected = {f"c{i}": steps.get(i) for i, js in needs.items() if js}
-    assert {r.call_id: r.step for r in call_steps(links).collect()} == expected
+    links = spark.createDataFrame([(1, f"c{i}", f"c{j}", turns[j]) for i, js in needs.items() for j in js], "conv_id int, call_id string, needs string, turn int")
+    latest = {}
+    for i in range(80):
+        latest[i] = max((max(turns[j], latest[j]) for j in needs[i]), default=-1)
+    found = call_steps(links).collect()
+    assert {r.call_id: r.step for r in found} == {f"c{i}": steps.get(i) for i, js in needs.items() if js}
+    assert {r.call_id: r.latest for r in found if r.step} == {f"c{i}": latest[i] for i, js in needs.items() if js and i < 80}
 
 
 def test_other_turns_stay_messages(spark):
@@ -75,3 +79,16 @@ def test_other_turns_stay_messages(spark):
     rows = format_tool_calls(calls, results, schemas, turns).orderBy("conv_id", "step", "turn", "call_id").collect()
     assert [r.message for r in rows[:2]] == ['{"role":"system","text":"Be brief."}', '{"role":"user","text":"Find \\"a\\"."}']
     assert [r.call_id for r in rows] == [None, None, "x"] and all(r.valid for r in rows)
+
+
+def test_turns_keep_their_order_and_calls_wait_for_what_they_need(spark):
+    calls = [(1, 1, "late", "find", '{"text": "$result:early"}'), (1, 3, "early", "find", '{"text": "a"}'),
+             (1, 5, "quote", "find", json.dumps({"text": 'Write "$result:abc" there, or \\', "in": {"$result:key": 1}}))]
+    turns = [(1, 0, "user", "Hello"), (1, 2, "user", "Go on"), (1, 4, "user", "More"), (1, 9, "user", "Thanks, bye")]
+    df = format_tool_calls(spark.createDataFrame(calls, "conv_id int, turn int, call_id string, name string, arguments string"),
+                           spark.createDataFrame([(1, c[2], "1") for c in calls], "conv_id int, call_id string, content string"),
+                           spark.createDataFrame(SCHEMAS, "name string, argument string, type string, required boolean"),
+                           spark.createDataFrame(turns, "conv_id int, turn int, role string, text string"))
+    rows = df.orderBy("conv_id", "place", "step", "turn", "call_id").collect()
+    assert [r.call_id or json.loads(r.message)["text"] for r in rows] == ["Hello", "Go on", "early", "late", "More", "quote", "Thanks, bye"]
+    assert all(r.valid for r in rows)
