@@ -50,7 +50,37 @@ NOTICES = (
     Template("cc-by-sa", "cc by sa", 1.0, False),
     Template("cc0", "cc0 1 0 universal", 1.0, False),
 )
-TEMPLATES = NAMES + NOTICES
+# What follows the opening words: conditions, disclaimers and notices, paragraph by paragraph, as texts often hold only some.
+PARAGRAPHS = tuple(Template(label, words, 0.7, False) for label, words in (
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("mit", "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties "
+            "of merchantability fitness for a particular purpose and noninfringement in no event shall the authors or copyright holders "
+            "be liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of "
+            "or in connection with the software or the use or other dealings in the software"),
+    ("apache", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an "
+               "as is basis without warranties or conditions of any kind either express or implied see the license for the specific "
+               "language governing permissions and limitations under the license"),
+    ("gpl", "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty "
+            "of merchantability or fitness for a particular purpose see the gnu general public license for more details"),
+    ("gpl", "you should have received a copy of the gnu general public license along with this program"),
+    ("bsd", "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"),
+    ("bsd", "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following "
+            "disclaimer in the documentation and or other materials provided with the distribution"),
+    ("bsd", "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+            "derived from this software without specific prior written permission"),
+    ("bsd", "this software is provided by the copyright holders and contributors as is and any express or implied warranties including "
+            "but not limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no "
+            "event shall the copyright holder or contributors be liable for any direct indirect incidental special exemplary or "
+            "consequential damages"),
+    ("isc", "the software is provided as is and the author disclaims all warranties with regard to this software including all implied "
+            "warranties of merchantability and fitness"),
+    ("mpl", "if a copy of the mpl was not distributed with this file you can obtain one at"),
+))
+# Identifiers in the first lines of source files.
+IDENTIFIERS = tuple(Template(label, f"spdx license identifier {name}", 1.0, False) for label, name in (
+    ("mit", "mit"), ("apache", "apache 2 0"), ("gpl", "gpl 2 0"), ("gpl", "gpl 3 0"), ("bsd", "bsd 2 clause"), ("bsd", "bsd 3 clause"),
+    ("isc", "isc"), ("mpl", "mpl 2 0"), ("cc0", "cc0 1 0")))
+TEMPLATES = NAMES + NOTICES + PARAGRAPHS + IDENTIFIERS
 
 # Pairs of these words stand in any text and cast no vote.
 COMMON = frozenset("a and any are by for in is it of or that the this to under with you".split())

@@ -2,7 +2,7 @@
 
 import re
 
-from campusflow.llm.licenses import NOTICES, scan_licenses
+from campusflow.llm.licenses import NOTICES, PARAGRAPHS, scan_licenses
 from text_rows import ODD, documents
 
 NAMES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
@@ -36,6 +36,14 @@ def test_notices_survive_small_changes(spark):
     assert {r.doc_id: r.labels for r in scan_licenses(documents(spark, rows)).collect()} == {1: "bsd", 2: "", 3: "", 4: "cc-by"}
 
 
+def test_each_paragraph_shows_its_licence(spark):
+    rows = [(i, f"Before that. {t.words.capitalize()}, and so on.", "a") for i, t in enumerate(PARAGRAPHS)]
+    rows += [(100, "// SPDX-License-Identifier: BSD-3-Clause\nint main;", "a"), (101, "# SPDX-License-Identifier: GPL-3.0-or-later", "a"),
+             (102, "The software is provided by the town, as is the use of the hall, without any charge.", "a")]
+    found = {r.doc_id: r.labels for r in scan_licenses(documents(spark, rows)).collect()}
+    assert found == {i: t.label for i, t in enumerate(PARAGRAPHS)} | {100: "bsd", 101: "gpl", 102: ""}
+
+
 def test_repeated_phrases_do_not_fill_a_notice(spark):
     rows = [(1, "CC BY or CC BY-SA", "a"), (2, "the software license is here and " * 9 + "free of charge to any person or " * 9, "a"),
             (3, "cc by, cc by, cc by", "a"), (4, "cc by-nc", "a")]

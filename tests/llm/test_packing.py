@@ -38,6 +38,24 @@ def test_best_fit_matches_a_search_over_all_bins():
         assert len(left) == bins and sorted(v for v in left.values() if v) == [r for r in rooms if r]
 
 
+def test_every_step_takes_the_tightest_bin_without_a_conflict():
+    """Replays the packing: no other open bin that could take the item had less room."""
+    for seed in range(40):
+        draw = random.Random(seed)
+        n, room, per_source = 150, 40, draw.randint(1, 3)
+        sizes = [draw.randint(0, 50) for _ in range(n)]
+        sources, clusters = draw.choices("aaab", k=n), [draw.choice([0, 1, i + 2]) for i in range(n)]
+        open_ = {}
+        for piece in best_fit(sizes, sources, clusters, room, per_source):
+            if piece.words == room:
+                continue  # a full bin of a long item
+            fits = {b: left for b, (left, held) in open_.items() if left >= piece.words and clusters[piece.item] not in [clusters[i] for i in held]
+                    and sum(sources[i] == sources[piece.item] for i in held) < per_source}
+            left, held = open_.get(piece.bin, (room, []))
+            assert left == min(fits.values(), default=room) and (piece.bin in fits or not fits)
+            open_[piece.bin] = left - piece.words, [*held, piece.item]
+
+
 def test_bins_keep_the_rules():
     draw = random.Random(8)
     sizes = [draw.randint(0, 90) for _ in range(2_000)]
