@@ -187,8 +187,7 @@ def gen_hr(spark: SparkSession, departments: DataFrame, positions: DataFrame,
            as_of: dt.date = DEFAULT_AS_OF) -> HrDataset:
     deps = gen_departments(departments, positions, sizes[0], seed)
     poss = gen_positions(departments, positions, sizes[1], seed)
-    n_deps, n_poss = deps.count(), poss.count()
-    emps = gen_employees(spark, sizes[2], n_deps, n_poss, seed, as_of)
+    emps = gen_employees(spark, sizes[2], sizes[0], sizes[1], seed, as_of)
     return HrDataset(deps, poss, emps, gen_salary_history(emps, seed, as_of))
 
 
