@@ -1,8 +1,7 @@
 """Structured Streaming jobs over the activity log as it arrives.
 
 Log lines land as Parquet files. The jobs read them as a file stream (declared
-schema, a bounded number of files per micro-batch) and keep their outputs
-current:
+schema) and keep their outputs current:
 
 * ``start_store`` cleans, checks and logs every micro-batch, quarantines what
   fails and merges the rest into both student marts;
@@ -10,12 +9,15 @@ current:
 
 No watermark is set: a late line updates its week or pair whenever it arrives.
 Progress is checkpointed. A micro-batch is published with its number as one
-version of the store, so a restart neither loses nor repeats a line, and a batch
-costs what it changes, not what a mart holds.
+version of the store, so a restart neither loses nor repeats a line. Beside its
+lines, a batch costs the parts of the marts that it changes, which are all of
+them as a rule. So a batch takes whatever has arrived, and the jobs catch up on
+any log in a few steps.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,16 +32,20 @@ from campusflow.session import source_folder
 from campusflow.sources.store import Store
 from campusflow.sources.tables import USER_LOGS_RAW, read_table, table_path
 
-DEFAULT_FILES_PER_TRIGGER = 4
+#: A log that lies there is caught up on in at most so many micro-batches, each a restart point.
+CATCH_UP_BATCHES = 4
 
 
 def log_stream(spark: SparkSession, files: str,
-               files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    """The raw log lines arriving in a folder, or in files of a pattern, oldest files first."""
-    return (spark.readStream.schema(USER_LOGS_RAW)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .option("latestFirst", False)
-            .parquet(files))
+               files_per_trigger: int | None = None) -> DataFrame:
+    """The raw log lines arriving in a folder, or in files of a pattern, oldest files first.
+
+    A micro-batch takes all files that have arrived, or at most so many.
+    """
+    reader = spark.readStream.schema(USER_LOGS_RAW).option("latestFirst", False)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(files)
 
 
 def _started(writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
@@ -79,8 +85,10 @@ def read_weekly_average(spark: SparkSession, out_dir: str) -> DataFrame:
 # Jobs over the tables under a folder -------------------------------------------
 
 def _log_and_departments(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    files = len(read_table(spark, root, "user_logs").inputFiles())
     # As a pattern, the path may be a single file.
-    return log_stream(spark, table_path(root, "user_logs") + "*"), read_table(spark, root, "departments")
+    lines = log_stream(spark, table_path(root, "user_logs") + "*", math.ceil(files / CATCH_UP_BATCHES))
+    return lines, read_table(spark, root, "departments")
 
 
 def streamed_store(spark: SparkSession, root: str) -> Store:

@@ -6,7 +6,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from campusflow.plans import live, loading
+from campusflow.plans import live, loading, marts
 from campusflow.plans.loading import kept_logs, quarantined_logs
 from campusflow.plans.portal import weekly_average
 from campusflow.sources.store import Store
@@ -82,6 +82,24 @@ def test_weekly_average_after_a_restart(spark, tmp_path):
     assert_same_rows(rows_of_spark(ls.read_weekly_average(spark, f"{tmp_path}/out")), rows_of_spark(weekly_average(kept_logs(raw, departments))))
 
 
+@pytest.fixture
+def many_files(spark, tmp_path):
+    """Tables whose log lies in 40 files."""
+    root = str(tmp_path / "tables")
+    os.makedirs(root)
+    for name in ("departments", "analytics_student"):
+        shutil.copy(f"{data_dir('odd')}/{name}.parquet", root)
+    read_table(spark, data_dir("odd"), "user_logs").repartition(40).write.parquet(f"{root}/user_logs.parquet")
+    return root
+
+
+def test_the_store_catches_up_on_many_files_in_few_steps(spark, many_files):
+    version = ls.streamed_store(spark, many_files).current()
+    assert 2 < version.number <= 1 + ls.CATCH_UP_BATCHES  # the first version holds the earlier mart
+    mart = lambda job: rows_of_spark(job(spark, many_files).drop("last_update"))
+    assert_same_rows(mart(ls.streaming_performance_mart_job), mart(marts.student_performance_mart_job), tol=1e-9)
+
+
 def test_jobs_go_on_where_they_stopped(spark, tmp_path):
     """The log's folder gets a file between two calls of the same job; a replaced log starts anew."""
     root = str(tmp_path / "tables")
