@@ -98,6 +98,7 @@ def test_the_store_catches_up_on_many_files_in_few_steps(spark, many_files):
     assert 2 < version.number <= 1 + ls.CATCH_UP_BATCHES  # the first version holds the earlier mart
     mart = lambda job: rows_of_spark(job(spark, many_files).drop("last_update"))
     assert_same_rows(mart(ls.streaming_performance_mart_job), mart(marts.student_performance_mart_job), tol=1e-9)
+    assert_same_rows(mart(ls.streaming_student_mart_job), mart(marts.mart_upsert_job))
 
 
 def test_jobs_go_on_where_they_stopped(spark, tmp_path):
