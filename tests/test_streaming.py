@@ -99,6 +99,8 @@ def test_the_store_catches_up_on_many_files_in_few_steps(spark, many_files):
     mart = lambda job: rows_of_spark(job(spark, many_files).drop("last_update"))
     assert_same_rows(mart(ls.streaming_performance_mart_job), mart(marts.student_performance_mart_job), tol=1e-9)
     assert_same_rows(mart(ls.streaming_student_mart_job), mart(marts.mart_upsert_job))
+    log = ls.streaming_log_load_job(spark, many_files)
+    assert_same_rows(rows_of_spark(log), rows_of_spark(loading.kept_logs_job(spark, many_files).select(*log.columns)))
 
 
 def test_jobs_go_on_where_they_stopped(spark, tmp_path):
