@@ -103,6 +103,15 @@ def test_the_store_catches_up_on_many_files_in_few_steps(spark, many_files):
     assert_same_rows(rows_of_spark(log), rows_of_spark(loading.kept_logs_job(spark, many_files).select(*log.columns)))
 
 
+def test_the_weekly_average_catches_up_on_many_files_in_few_steps(spark, many_files, monkeypatch):
+    folders = []
+    read = ls.read_weekly_average
+    monkeypatch.setattr(ls, "read_weekly_average", lambda spark, out: folders.append(out) or read(spark, out))
+    found = ls.streaming_weekly_average_job(spark, many_files)
+    assert_same_rows(rows_of_spark(found), rows_of_spark(weekly_average(loading.kept_logs_job(spark, many_files))))
+    assert 1 < len([name for name in os.listdir(folders[0]) if name.startswith("batch_id=")]) <= ls.CATCH_UP_BATCHES
+
+
 def test_jobs_go_on_where_they_stopped(spark, tmp_path):
     """The log's folder gets a file between two calls of the same job; a replaced log starts anew."""
     root = str(tmp_path / "tables")
