@@ -26,7 +26,7 @@ from campusflow.plans.loading import (
 )
 from campusflow.session import new_run_folder, source_folder, stored
 from campusflow.sources import catalog
-from campusflow.sources.store import Store, Version, changed_parts
+from campusflow.sources.store import PART, SLICE, Store, Version, changed_parts
 from campusflow.sources.tables import (
     DEPARTMENTS, ONTOLOGY_TABLES, PERFORMANCE_MART, SCHEMAS, STUDENT_MART, USER_LOGS_RAW, read_csv_table, read_table, table_path,
 )
@@ -220,13 +220,15 @@ def merge_log_delivery(store: Store, delivery: DataFrame) -> DataFrame:
     """Merge cleaned lines into the log that keeps only the newest line of each course, student and week.
 
     Only the parts with a delivered key are written. The order and number of
-    deliveries don't matter, and merging one again changes nothing.
+    deliveries don't matter, and merging one again changes nothing. Whole lines
+    move between tasks once.
     """
-    before = store.current()
-    new = stored(newest_lines(delivery), "log_delivery")
-    held = store.read("newest_lines", new.schema, before, store.buckets_of(new, before, LOG_KEYS))
-    merged = store.write_buckets(newest_lines(held.unionByName(new)), before, LOG_KEYS)
-    return store.read("newest_lines", new.schema, store.publish(before, {"newest_lines": merged}))
+    before, lines = store.current(), delivery
+    if before.tables.get("newest_lines"):
+        delivery = stored(delivery, "log_delivery")
+        lines = store.read("newest_lines", delivery.schema, before, store.buckets_of(delivery, before, LOG_KEYS)).unionByName(delivery)
+    newest = newest_lines(store.deal(lines, before, LOG_KEYS), (PART, SLICE)).drop(SLICE)
+    return store.read("newest_lines", delivery.schema, store.publish(before, {"newest_lines": store.write_dealt(newest)}))
 
 
 def merge_log_deliveries_job(spark: SparkSession, root: str) -> DataFrame:

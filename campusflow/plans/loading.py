@@ -9,6 +9,7 @@ reason per rejected line. Both come from one pass over the input.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -161,11 +162,15 @@ def load_user_logs_job(spark: SparkSession, root: str) -> DataFrame:
 LOG_KEYS = ("courseid", "userid", "num_week")
 
 
-def newest_lines(logs: DataFrame) -> DataFrame:
-    """One whole line per (course, student, week): the latest to arrive, ties to the greater values."""
-    values = [c for c in logs.columns if c not in (*LOG_KEYS, "loaded_at")]
-    newest = logs.groupBy(*LOG_KEYS).agg(F.max(F.struct("loaded_at", *values)).alias("line"))
-    return newest.select(*[F.col(c if c in LOG_KEYS else f"line.{c}").alias(c) for c in logs.columns])
+def newest_lines(logs: DataFrame, places: Sequence[str] = ()) -> DataFrame:
+    """One whole line per (course, student, week): the latest to arrive, ties to the greater values.
+
+    ``places`` are columns that follow from these keys and say where the lines already lie together.
+    """
+    keys = (*places, *LOG_KEYS)
+    values = [c for c in logs.columns if c not in (*keys, "loaded_at")]
+    newest = logs.groupBy(*keys).agg(F.max(F.struct("loaded_at", *values)).alias("line"))
+    return newest.select(*[F.col(c if c in keys else f"line.{c}").alias(c) for c in logs.columns])
 
 
 def check_departments(departments: DataFrame) -> None:

@@ -24,6 +24,9 @@ from pyspark.sql import types as T
 #: Parts of a keyed table. More parts make small updates cheaper, fewer parts make fuller files.
 BUCKETS = 32
 PART = "table_part"
+#: A part can be worked out by so many tasks at once.
+SLICES = 8
+SLICE = "part_slice"
 VERSION_SCHEMA = "tables map<string, map<int, string>>, marks map<string, string>, buckets int, version bigint"
 
 
@@ -78,8 +81,20 @@ class Store:
 
         Where many rows can share a key, ``spread`` names columns that deal them to several tasks.
         """
+        return self.write_dealt(rows.withColumn(PART, self.bucket(version, keys)).repartition(PART, *spread))
+
+    def deal(self, rows: DataFrame, version: Version, keys: Sequence[str]) -> DataFrame:
+        """Move rows to tasks that hold all rows of a key, each of them a few slices of a part.
+
+        Grouped by ``PART``, ``SLICE`` and the keys, they needn't move again before they are written.
+        """
+        return (rows.withColumns({PART: self.bucket(version, keys), SLICE: F.pmod(F.hash(*keys), F.lit(SLICES))})
+                .repartition(PART, SLICE))
+
+    def write_dealt(self, rows: DataFrame) -> dict[int, str]:
+        """Write rows that have their ``PART``, from the tasks where they are; returns the folder of every part that has rows."""
         folder = self.new_folder()
-        rows.withColumn(PART, self.bucket(version, keys)).repartition(PART, *spread).write.partitionBy(PART).parquet(folder)
+        rows.write.partitionBy(PART).parquet(folder)
         filled = self.spark.read.schema(f"{PART} int").parquet(folder).distinct().collect()
         return {r[0]: f"{folder}/{PART}={r[0]}" for r in filled}
 

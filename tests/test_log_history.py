@@ -10,6 +10,7 @@ from campusflow.sources.store import Store
 from campusflow.sources.tables import USER_LOGS_RAW, read_table
 from helpers import data_dir, rows_of_spark
 from log_lines import by_pair, kept_lines, raw_line, student_row
+from plans import plans_run
 
 FOLDERS = pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 
@@ -36,6 +37,13 @@ def test_deliveries_merge_in_any_order(spark, tmp_path):
         assert sorted(rows_of_spark(merged), key=str) == sorted(rows_of_spark(loading.newest_lines(logs)), key=str)
 
 
+def test_a_merge_moves_the_lines_between_tasks_once(spark, tmp_path):
+    logs, store = loading.kept_logs_job(spark, data_dir("odd")), Store(spark, str(tmp_path))
+    for _ in range(2):  # the second merge meets stored lines
+        merges = [plan for plan in plans_run(spark, lambda: live.merge_log_delivery(store, logs)) if "SortAggregate" in plan]
+        assert [plan.count("Exchange") for plan in merges] == [1]
+
+
 def test_job_merges_into_what_earlier_runs_stored(spark, tmp_path):
     """The folder first holds one half of the log, then only the other."""
     raw = read_table(spark, data_dir("odd"), "user_logs")
