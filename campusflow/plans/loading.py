@@ -19,7 +19,7 @@ from campusflow.functions.cleaning import (
     AVERAGE_COLUMNS, average_text, department_text, parse_decimal_text, parse_int_text,
     present_but_unparsed,
 )
-from campusflow.session import new_run_folder
+from campusflow.session import new_run_folder, open_files
 from campusflow.sources.tables import read_portal_table, read_table
 
 # Column order of the cleaned log: the export's columns with the department id
@@ -118,6 +118,18 @@ def load_table(classified: DataFrame) -> DataFrame:
         F.when(kept, "kept").otherwise("quarantine").alias("load_status"))
 
 
+def write_load(table: DataFrame, folder: str) -> tuple[int, int]:
+    """Write :func:`load_table` rows, parted by load status; returns how many lines were read and quarantined.
+
+    The lines are written as they come, so a task needs no more memory for more lines.
+    """
+    counts = Observation()
+    counted = table.observe(counts, F.count("*").alias("read"), F.count("reason").alias("quarantined"))
+    with open_files(table.sparkSession, 2):
+        counted.write.mode("errorifexists").partitionBy("load_status").parquet(folder)
+    return counts.get["read"], counts.get["quarantined"]
+
+
 def quarantine_columns(loaded: DataFrame) -> DataFrame:
     """The quarantine of a written load, with the texts as they arrived."""
     return loaded.filter("load_status = 'quarantine'").select(
@@ -142,11 +154,8 @@ def load_user_logs(raw: DataFrame, departments: DataFrame, out_path: str) -> Loa
     the folder ``load_status=kept``, the quarantine stands beside it. The counts
     are taken while writing.
     """
-    counts = Observation()
     table = load_table(classify_logs(raw, departments))
-    (table.observe(counts, F.count("*").alias("read"), F.count("reason").alias("quarantined"))
-     .write.mode("errorifexists").partitionBy("load_status").parquet(out_path))
-    read, quarantined = counts.get["read"], counts.get["quarantined"]
+    read, quarantined = write_load(table, out_path)
     LOG.info("log load: %d lines read, %d kept, %d quarantined", read, read - quarantined, quarantined)
     written = raw.sparkSession.read.schema(table.schema).parquet(out_path)
     logs = written.filter("load_status = 'kept'").drop("reason", "rejected", "load_status")

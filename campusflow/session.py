@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,21 @@ def source_folder(spark: SparkSession, purpose: str, sources: Sequence[str], rep
     return f"{work_root(spark)}/{purpose}/source-{hashlib.sha256(repr(known).encode()).hexdigest()[:12]}"
 
 
+@contextmanager
+def open_files(spark: SparkSession, most: int) -> Iterator[None]:
+    """Let a task that writes to several folders keep up to so many files open.
+
+    Otherwise it first sorts all its rows by folder in memory.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from campusflow.plans import live
-from campusflow.plans.loading import kept_logs, quarantined_logs
+from campusflow.plans.loading import kept_logs, load_user_logs_job, quarantined_logs
 from campusflow.sources.store import Store
 from campusflow.sources.tables import DEPARTMENTS, read_table
 from helpers import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
 from log_lines import kept_lines, performance_mart, student_mart
+from plans import plans_run
 
 FOLDERS = pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 
@@ -55,6 +56,15 @@ def test_many_deliveries_give_the_same_as_one(spark, tmp_path):
     assert live.changed_rows(store, live.PERFORMANCE, version, nothing).count() == 0
 
 
+@pytest.mark.parametrize("job", [
+    load_user_logs_job,
+])
+def test_loaded_lines_are_written_as_they_come(spark, job):
+    """No task sorts its lines by load status, which would take memory for all of them."""
+    loads = [plan for plan in plans_run(spark, lambda: job(spark, data_dir("odd"))) if "CollectMetrics" in plan]
+    assert loads and not any("Sort" in plan for plan in loads)
+
+
 def test_released_lines_enter_once(spark, tmp_path):
     root = data_dir("odd")
     raw, departments = read_table(spark, root, "user_logs"), read_table(spark, root, "departments")
