@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,7 @@ from campusflow.operators.quality import dq_duplicates, require_empty
 from campusflow.plans import marts
 from campusflow.plans.loading import (
     CLEAN_LOG_COLUMNS, LOG_KEYS, check_departments, classify_logs, kept_logs, kept_logs_job, load_table, newest_lines, quarantine_columns,
+    write_load,
 )
 from campusflow.session import new_run_folder, source_folder, stored
 from campusflow.sources import catalog
@@ -143,16 +144,13 @@ def _add(store: Store, before: Version, raw: DataFrame, departments: DataFrame,
          marks: Mapping[str, str] | None = None, tables: Mapping[str, Mapping[int, str]] | None = None,
          replace: Sequence[str] = ()) -> Version:
     """Load raw lines and merge them into the marts, with further ``tables`` in the same version."""
-    counts = Observation()
-    lines = load_table(classify_logs(raw, departments)).observe(
-        counts, F.count("*").alias("read"), F.count("reason").alias("quarantined"))
     folder = store.new_folder()
-    lines.write.partitionBy("load_status").parquet(folder)
+    read, quarantined = write_load(load_table(classify_logs(raw, departments)), folder)
     changes = dict(tables or {})
     number = before.number + 1
-    if counts.get["quarantined"]:
+    if quarantined:
         changes[QUARANTINE] = {number: f"{folder}/load_status=quarantine"}
-    if counts.get["read"] > counts.get["quarantined"]:
+    if read > quarantined:
         changes[LOG_TABLE] = {number: f"{folder}/load_status=kept"}
         logs = store.spark.read.schema(log_schema(store.spark)).parquet(changes[LOG_TABLE][number])
         changes |= {mart.table: merge_into_mart(store, before, mart, logs, departments) for mart in names}
