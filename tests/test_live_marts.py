@@ -59,6 +59,7 @@ def test_many_deliveries_give_the_same_as_one(spark, tmp_path):
 @pytest.mark.parametrize("job", [
     load_user_logs_job,
     live.release_quarantine_job,
+    live.performance_mart_increment_job,
 ])
 def test_loaded_lines_are_written_as_they_come(spark, job):
     """No task sorts its lines by load status, which would take memory for all of them."""
