@@ -17,6 +17,9 @@ def start_offsets(df: DataFrame, key: str, count_col: str, block: int = DEFAULT_
     ``count_col`` rows. Counts are summed per block of keys; block offsets
     come from a running sum over the blocks (a table of size keys/block); keys are then numbered inside their block by a window
     partitioned by block. No step sees more than one block of keys.
+
+    The keys are then dealt to all cores: they are few and small beside the rows
+    that they own, which would otherwise all be made where the keys were numbered.
     """
     blocked = df.withColumn("__block", F.floor(F.col(key) / block))
     blocks = blocked.groupBy("__block").agg(F.sum(count_col).alias("__block_rows"))
@@ -28,4 +31,5 @@ def start_offsets(df: DataFrame, key: str, count_col: str, block: int = DEFAULT_
     return (blocked.join(offsets, "__block")
             .withColumn(alias, F.col("__offset") + F.sum(count_col).over(inside)
                         - F.col(count_col))
-            .drop("__block", "__offset"))
+            .drop("__block", "__offset")
+            .repartition(df.sparkSession.sparkContext.defaultParallelism, key))

@@ -115,3 +115,9 @@ def test_numbering_goes_on_across_blocks(spark):
     counts = [(k, k % 3) for k in range(40)]
     rows = start_offsets(spark.createDataFrame(counts, "k bigint, n bigint"), "k", "n", block=7).collect()
     assert {r.k: r["__start"] for r in rows} == {k: sum(n for _, n in counts[:k]) for k, _ in counts}
+
+
+def test_numbered_keys_are_dealt_to_several_tasks(spark):
+    """The many rows that they own are made there."""
+    numbered = start_offsets(spark.range(1000).withColumn("n", F.lit(3)), "id", "n")
+    assert len({r.task for r in numbered.withColumn("task", F.spark_partition_id()).collect()}) > 1
