@@ -25,7 +25,7 @@ from campusflow.plans.loading import (
     CLEAN_LOG_COLUMNS, LOG_KEYS, check_departments, classify_logs, kept_logs, kept_logs_job, load_table, newest_lines, quarantine_columns,
     write_load,
 )
-from campusflow.session import new_run_folder, source_folder, stored
+from campusflow.session import new_run_folder, small_tasks, source_folder, stored
 from campusflow.sources import catalog
 from campusflow.sources.store import PART, SLICE, Store, Version, changed_parts
 from campusflow.sources.tables import (
@@ -310,8 +310,9 @@ def performance_mart_increment_job(spark: SparkSession, root: str, since: dt.dat
     """What the lines since a moment change in the performance mart, merged without reading earlier lines again."""
     raw, departments = read_table(spark, root, "user_logs"), read_table(spark, root, "departments")
     store = Store(spark, new_run_folder(spark, "performance_mart"))
-    before = add_lines(store, raw.where(F.col("loaded_at") < F.lit(since)), departments, [PERFORMANCE])
-    after = add_lines(store, raw.where(F.col("loaded_at") >= F.lit(since)), names=[PERFORMANCE])
+    with small_tasks(spark):
+        before = add_lines(store, raw.where(F.col("loaded_at") < F.lit(since)), departments, [PERFORMANCE])
+        after = add_lines(store, raw.where(F.col("loaded_at") >= F.lit(since)), names=[PERFORMANCE])
     return changed_rows(store, PERFORMANCE, before, after)
 
 

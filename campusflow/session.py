@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,18 +44,35 @@ def source_folder(spark: SparkSession, purpose: str, sources: Sequence[str], rep
 
 
 @contextmanager
-def open_files(spark: SparkSession, most: int) -> Iterator[None]:
-    """Let a task that writes to several folders keep up to so many files open.
-
-    Otherwise it first sorts all its rows by folder in memory.
-    """
-    setting = "spark.sql.maxConcurrentOutputFileWriters"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, most)
+def _settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def open_files(spark: SparkSession, most: int) -> AbstractContextManager[None]:
+    """Let a task that writes to several folders keep up to so many files open.
+
+    Otherwise it first sorts all its rows by folder in memory. Spark begins to
+    sort as soon as its own limit is reached, so that lies one higher.
+    """
+    return _settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": most + 1})
+
+
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Deal files and shuffled rows to many small tasks, for jobs that take a whole log.
+
+    No core then idles long beside the last tasks, and a task needs little
+    memory. Generated methods stay below 8,000 bytes, as Java only interprets
+    longer ones.
+    """
+    return _settings(spark, {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+                             "spark.sql.codegen.hugeMethodLimit": 8000})
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

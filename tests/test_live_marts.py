@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from campusflow.plans import live
-from campusflow.plans.loading import kept_logs, load_user_logs_job, quarantined_logs
+from campusflow.plans.loading import kept_logs, load_user_logs, load_user_logs_job, quarantined_logs
 from campusflow.sources.store import Store
-from campusflow.sources.tables import DEPARTMENTS, read_table
+from campusflow.sources.tables import DEPARTMENTS, USER_LOGS_RAW, read_table
 from helpers import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
-from log_lines import kept_lines, performance_mart, student_mart
-from plans import plans_run
+from log_lines import kept_lines, performance_mart, raw_line, student_mart
+from plans import bytes_spilled, plans_run
 
 FOLDERS = pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 
@@ -67,6 +67,17 @@ def test_loaded_lines_are_written_as_they_come(spark, job):
     assert loads and not any("Sort" in plan for plan in loads)
 
 
+def test_rejected_lines_among_others_are_written_as_they_come(spark, tmp_path):
+    """A task that meets both kinds of lines doesn't start to sort the rest of them."""
+    # Made-up lines; every second one names a department that is no number.
+    lines = [raw_line(courseid=1, userid=i, num_week=1, depart=("1", "none")[i % 2]) for i in range(1000)]
+    raw = spark.createDataFrame(lines, USER_LOGS_RAW).coalesce(1)
+    reports = []
+    load = lambda: reports.append(load_user_logs(raw, spark.createDataFrame([(1, "d1")], DEPARTMENTS), str(tmp_path / "load")))
+    assert bytes_spilled(spark, load) == 0
+    assert (reports[0].kept, reports[0].quarantined) == (500, 500)
+
+
 def test_released_lines_enter_once(spark, tmp_path):
     root = data_dir("odd")
     raw, departments = read_table(spark, root, "user_logs"), read_table(spark, root, "departments")
